@@ -60,4 +60,4 @@ def price_value(cell: Column) -> Column:
 
 def price_date(cell: Column, fmt: str = PRICE_DATE_FORMAT) -> Column:
     """A date cell as a date, or null when it is not a real date in that format."""
-    return F.try_to_date(cell, F.lit(fmt))
+    return F.try_to_date(cell, fmt)

@@ -153,20 +153,27 @@ PRICE_KEY = ["district", "market", "commodity", "variety", "grade", "price_date"
 PRICE_STORE_COLUMNS = [*PRICE_KEY, "min_price", "max_price", "modal_price", "page_id", "captured_at"]
 
 
-def reduce_price_records(dated: DataFrame) -> DataFrame:
-    """Keep the latest record per price key (input needs captured_at, page_id, row_no)."""
-    if "row_no" not in dated.columns:
-        dated = dated.withColumn("row_no", F.lit(None).cast("int"))
+def reduce_price_records_with_row(dated: DataFrame) -> DataFrame:
+    """Keep the latest record per price key, with its row number.
+
+    The input needs the store columns plus ``row_no``. ``max_by`` is a
+    partial aggregate, so repeated keys are folded before the shuffle.
+    """
     order = F.struct("captured_at", "page_id", "row_no")
     latest = F.max_by(
         F.struct("min_price", "max_price", "modal_price", "page_id", "captured_at", "row_no"), order
     )
     return dated.groupBy(*PRICE_KEY).agg(latest.alias("r")).select(
         *PRICE_KEY,
-        "r.min_price", "r.max_price", "r.modal_price", "r.page_id", "r.captured_at",
+        "r.min_price", "r.max_price", "r.modal_price", "r.page_id", "r.captured_at", "r.row_no",
     )
 
 
+def reduce_price_records(dated: DataFrame) -> DataFrame:
+    """Keep the latest record per price key (input needs captured_at, page_id, row_no)."""
+    return reduce_price_records_with_row(dated).select(*PRICE_STORE_COLUMNS)
+
+
 def commodity_daily_prices(store: DataFrame) -> DataFrame:
     """Per commodity and date: markets, records and price range across markets."""
     return (

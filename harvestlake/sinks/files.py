@@ -85,13 +85,13 @@ LOSSLESS_CSV = {
 
 
 def write_lossless_csv(df: DataFrame, path: str) -> None:
-    """A single headerless CSV that reads back to identical values.
+    """A headerless CSV dataset that reads back to identical values.
 
     Every value is quoted with doubled inner quotes, so commas, quotes and
     line breaks survive; nulls are unquoted empty fields and empty strings are
     quoted. Read back with :func:`read_lossless_csv`.
     """
-    writer = df.coalesce(1).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     for key, value in LOSSLESS_CSV.items():
         if value is not None:
             writer = writer.option(key, value)
