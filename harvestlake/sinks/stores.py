@@ -24,8 +24,18 @@ def append_counted(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     return int(obs.get["rows"])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """Read a store, or None when it does not exist yet."""
+    if not path_exists(spark, path):
+        return None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
