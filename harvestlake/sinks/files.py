@@ -73,13 +73,10 @@ def write_text_batches(records: DataFrame, path: str, partition_by: list[str],
 
 
 LOSSLESS_CSV = {
-    "header": False,
-    "quoteAll": True,
+    "header": "false",
     "escape": '"',
-    "nullValue": None,
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
@@ -87,21 +84,23 @@ LOSSLESS_CSV = {
 def write_lossless_csv(df: DataFrame, path: str) -> None:
     """A headerless CSV dataset that reads back to identical values.
 
-    Every value is quoted with doubled inner quotes, so commas, quotes and
-    line breaks survive; nulls are unquoted empty fields and empty strings are
-    quoted. Read back with :func:`read_lossless_csv`.
+    Values with commas, quotes or line breaks are quoted with doubled inner
+    quotes; white space is kept; a null is an empty field and an empty string
+    is written as two quotes. Read back with :func:`read_lossless_csv`.
     """
-    writer = df.write.mode("overwrite")
-    for key, value in LOSSLESS_CSV.items():
-        if value is not None:
-            writer = writer.option(key, value)
-    writer.csv(path)
+    df.write.mode("overwrite").options(**LOSSLESS_CSV).csv(path)
 
 
 def read_lossless_csv(spark, path: str, schema) -> DataFrame:
-    """Read a file written by :func:`write_lossless_csv` with its schema."""
-    reader = spark.read.schema(schema).option("multiLine", True)
-    for key, value in LOSSLESS_CSV.items():
-        if value is not None and key not in ("quoteAll", "emptyValue"):
-            reader = reader.option(key, value)
-    return reader.option("emptyValue", "").csv(path)
+    """Read a file written by :func:`write_lossless_csv` with its schema.
+
+    Only unquoted empty fields are null: the null marker is set to a NUL
+    character so that a quoted empty field reads as an empty string.
+    """
+    return (
+        spark.read.schema(schema)
+        .options(**LOSSLESS_CSV)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
