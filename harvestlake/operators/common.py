@@ -43,3 +43,28 @@ def dense_index(df: DataFrame, order: list, index_col: str = "index") -> DataFra
         .withColumn(index_col, (F.col("_offset") + local).cast("int"))
         .drop("_pid", "_mono", "_offset")
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread CPU-heavy rows over at least ``min_partitions`` tasks.
+
+    Large inputs already arrive in many file splits and are returned as they
+    are, with no shuffle. A small input that lands in fewer splits than the
+    cluster has cores (a few large pages in one Parquet row group, say) is
+    redistributed round-robin so per-row work such as regular expressions over
+    whole pages runs in parallel. Streaming frames are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def shuffle_width(df: DataFrame) -> int:
+    """Partition count for a shuffle of CPU-heavy rows: the configured shuffle
+    partitions, and at least one per core."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

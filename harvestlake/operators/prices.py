@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestlake.operators.common import shuffle_width, spread
 from harvestlake.functions.html import (
     clean_cell,
     is_header_row,
@@ -28,13 +29,22 @@ PRICE_RECORD_COLUMNS = [*PRICE_FIELDS, "min_price", "max_price", "modal_price",
 
 
 def html_table_rows(pages: DataFrame) -> DataFrame:
-    """Every table row of every page: (page_id, row_no, header, cells)."""
-    rows = pages.select("page_id", F.posexplode(table_rows(F.col("html"))).alias("pos", "row_html"))
+    """Every table row of every page: (page_id, row_no, header, cells).
+
+    Cells are parsed inside the generator's input, so each row's cells are
+    computed once and later filters and field reads refer to them instead of
+    re-running the cell expressions.
+    """
+    parsed = F.transform(
+        table_rows(F.col("html")),
+        lambda r: F.struct(is_header_row(r).alias("header"), row_cells(r).alias("cells")),
+    )
+    rows = spread(pages).select("page_id", F.posexplode(parsed).alias("pos", "row"))
     return rows.select(
         "page_id",
         (F.col("pos") + 1).cast("int").alias("row_no"),
-        is_header_row(F.col("row_html")).alias("header"),
-        row_cells(F.col("row_html")).alias("cells"),
+        F.col("row.header").alias("header"),
+        F.col("row.cells").alias("cells"),
     )
 
 
@@ -87,8 +97,16 @@ def price_row_rejects(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
 
 
 def page_lines(pages: DataFrame) -> DataFrame:
-    """One row per line of each page (split at LF, trailing CR dropped), numbered from 1."""
-    exploded = pages.select("page_id", F.posexplode(F.split(F.col("html"), "\n")).alias("pos", "line"))
+    """One row per line of each page (split at LF, trailing CR dropped), numbered from 1.
+
+    Pages are hash-partitioned by page id before they are split, so the
+    per-page windows and groupings downstream reuse that partitioning: whole
+    pages are shuffled once instead of their many line rows. The partition
+    count is fixed (not coalesced by size) because the work per page is CPU,
+    not bytes.
+    """
+    by_page = pages.repartition(shuffle_width(pages), "page_id")
+    exploded = by_page.select("page_id", F.posexplode(F.split(F.col("html"), "\n")).alias("pos", "line"))
     return exploded.select(
         "page_id",
         (F.col("pos") + 1).alias("line_no"),
