@@ -41,3 +41,15 @@ def escape_line_breaks(c: Column) -> Column:
     escaped = F.replace(c, F.lit("\\"), F.lit("\\\\"))
     escaped = F.replace(escaped, F.lit("\r"), F.lit("\\r"))
     return F.replace(escaped, F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_line_breaks(c: Column) -> Column:
+    """Undo :func:`escape_line_breaks`.
+
+    Escaped backslashes are set aside as NUL characters first, so an escaped
+    backslash followed by the letter n is not mistaken for a line break.
+    """
+    out = F.replace(c, F.lit("\\\\"), F.lit("\u0000"))
+    out = F.replace(out, F.lit("\\n"), F.lit("\n"))
+    out = F.replace(out, F.lit("\\r"), F.lit("\r"))
+    return F.replace(out, F.lit("\u0000"), F.lit("\\"))

@@ -77,3 +77,18 @@ def weekday_index(sales: DataFrame) -> DataFrame:
     return counts.select(
         "weekday", "sale_rows", (F.row_number().over(rank) - 1).cast("int").alias("weekday_index")
     )
+
+
+def late_sales_report(sales: DataFrame) -> DataFrame:
+    """Rows and source files per whole days between order time and arrival.
+
+    Shows how late sales rows arrive, which is what the watermark delay of
+    the streaming daily spend has to cover. Rows missing either time are left
+    out.
+    """
+    lag = F.floor((F.unix_micros("received_at") - F.unix_micros("order_date")) / F.lit(DAY_MICROS))
+    return (
+        sales.where(F.col("order_date").isNotNull() & F.col("received_at").isNotNull())
+        .groupBy(lag.cast("bigint").alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("sale_rows"), F.count_distinct("source_file").alias("source_files"))
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestlake.operators import mail
 from harvestlake.session import new_work_dir
 from harvestlake.sinks.files import write_lossless_csv, write_table, write_text_batches
+from harvestlake.sources.files import read_order_batches
 from harvestlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,17 @@ def order_mail_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return orders
 
 
+def order_batch_records_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the order-mail job and read every written batch file back in one scan.
+
+    The rows equal the order rows' records, which checks that the text
+    batches lost nothing and that their line-break escaping reverses.
+    """
+    out = out_dir or new_work_dir(spark, "order_batch_records")
+    order_mail_job(spark, data_dir, out_dir=out)
+    return read_order_batches(spark, f"{out}/batches")
+
+
 def order_mail_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           marker: str = mail.ORDER_MARKER) -> DataFrame:
     """All order messages as a headerless CSV that reads back losslessly."""

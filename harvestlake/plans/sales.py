@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestlake.operators import clustering, preview, sales
 from harvestlake.sources.tables import read_table
@@ -66,6 +67,27 @@ def order_clustering_job(spark: SparkSession, data_dir: str, k: int = 20, seed:
     return scored
 
 
+def order_cluster_centers_job(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1) -> DataFrame:
+    """The fitted centres with the number of test rows and the test cost in each cluster.
+
+    Summed over clusters, ``test_cost`` is the clustering's test cost.
+    """
+    features = clustering.sales_features(_sales(spark, data_dir)).checkpoint(eager=True)
+    result = clustering.order_clustering(features, k=k, seed=seed)
+    per_cluster = result.scored.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sum("sq_distance").alias("test_cost")
+    )
+    return result.centers.join(per_cluster, "cluster", "left").select(
+        "cluster", "center",
+        F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
+        F.coalesce("test_cost", F.lit(0.0)).alias("test_cost"),
+    )
+
+
+def late_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.late_sales_report(_sales(spark, data_dir))
+
+
 def table_preview_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` sales rows by sale id; the schema is logged."""
     feed = _sales(spark, data_dir)
