@@ -151,11 +151,16 @@ def latest_messages(messages: DataFrame, n: int = 1000) -> DataFrame:
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Message ids held by two or more rows: copies, folders and exact repeats.
 
-    Identical rows are first counted per full row (partial aggregation folds
-    exact repeats map-side), then rolled up per message id.
+    Only message ids held by more than one row are examined in full: a
+    narrow count per id finds them, and only their rows (bodies included)
+    are shuffled to count identical rows. Exact repeats fold map-side.
     """
     cols = messages.columns
-    per_row = messages.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated_ids = (
+        messages.groupBy("message_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("message_id")
+    )
+    candidates = messages.join(bounded_broadcast(repeated_ids), "message_id", "left_semi")
+    per_row = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy("message_id")
         .agg(

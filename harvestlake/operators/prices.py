@@ -28,8 +28,8 @@ PRICE_FIELDS = ["district", "market", "commodity", "variety", "grade"]
 PRICE_RECORD_COLUMNS = [*PRICE_FIELDS, "min_price", "max_price", "modal_price", "price_date"]
 
 
-def html_table_rows(pages: DataFrame) -> DataFrame:
-    """Every table row of every page: (page_id, row_no, header, cells).
+def html_table_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every table row of every page: (page_id, row_no, header, cells), plus ``keep`` page columns.
 
     Cells are parsed inside the generator's input, so each row's cells are
     computed once and later filters and field reads refer to them instead of
@@ -39,19 +39,20 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
         table_rows(F.col("html")),
         lambda r: F.struct(is_header_row(r).alias("header"), row_cells(r).alias("cells")),
     )
-    rows = spread(pages).select("page_id", F.posexplode(parsed).alias("pos", "row"))
+    rows = spread(pages).select("page_id", *keep, F.posexplode(parsed).alias("pos", "row"))
     return rows.select(
         "page_id",
+        *keep,
         (F.col("pos") + 1).cast("int").alias("row_no"),
         F.col("row.header").alias("header"),
         F.col("row.cells").alias("cells"),
     )
 
 
-def market_rows(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
+def market_rows(pages: DataFrame, feed: str = MARKET_FEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-header table rows of the market-report pages."""
-    market = pages.where(F.col("feed") == feed).select("page_id", "html")
-    return html_table_rows(market).where(~F.col("header"))
+    market = pages.where(F.col("feed") == feed).select("page_id", *keep, "html")
+    return html_table_rows(market, keep).where(~F.col("header"))
 
 
 def _record_fields(cells: F.Column) -> list:
@@ -68,14 +69,15 @@ def _record_fields(cells: F.Column) -> list:
     ]
 
 
-def market_prices(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
+def market_prices(pages: DataFrame, feed: str = MARKET_FEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed price records, one per table row with at least ten cells.
 
     Bad prices and dates become null; nothing is deduplicated, so a page
-    saved twice yields its records twice (under two page ids).
+    saved twice yields its records twice (under two page ids). ``keep``
+    names page columns to carry along (such as ``captured_at``).
     """
-    rows = market_rows(pages, feed).where(F.size("cells") >= RECORD_CELLS)
-    return rows.select("page_id", "row_no", *_record_fields(F.col("cells")))
+    rows = market_rows(pages, feed, keep).where(F.size("cells") >= RECORD_CELLS)
+    return rows.select("page_id", "row_no", *_record_fields(F.col("cells")), *keep)
 
 
 def price_row_rejects(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
@@ -155,16 +157,19 @@ def market_prices_line_blocks(pages: DataFrame, feed: str = MARKET_FEED) -> Data
     return kept.select("page_id", "block", *_record_fields(F.col("cells")))
 
 
-def price_history_merge(records: DataFrame, pages: DataFrame) -> DataFrame:
+def dated_records(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
+    """Price records with a date, carrying their page's capture time (no join needed)."""
+    return market_prices(pages, feed, keep=("captured_at",)).where(F.col("price_date").isNotNull())
+
+
+def price_history_merge(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
     """One current record per (district, market, commodity, variety, grade, price_date).
 
     The record from the latest capture wins; ties go to the higher page id,
     then the higher row number. The reduction is associative and idempotent,
     so merging in any order or any number of runs gives the same store.
     """
-    captured = pages.select("page_id", "captured_at")
-    dated = records.where(F.col("price_date").isNotNull()).join(captured, "page_id")
-    return reduce_price_records(dated)
+    return reduce_price_records(dated_records(pages, feed))
 
 
 PRICE_KEY = ["district", "market", "commodity", "variety", "grade", "price_date"]

@@ -60,9 +60,7 @@ def merge_into_price_store(spark: SparkSession, pages: DataFrame, store: str) ->
     row per price key; the result becomes the next version. Merging the same
     pages again yields the same rows.
     """
-    records = prices.market_prices(pages)
-    captured = pages.select("page_id", "captured_at")
-    fresh = records.where(F.col("price_date").isNotNull()).join(captured, "page_id")
+    fresh = prices.dated_records(pages)
     version, current = latest_version(spark, store)
     candidates = fresh.select(*prices.PRICE_STORE_COLUMNS, "row_no")
     if current is not None:
@@ -81,8 +79,7 @@ def price_history_merge_job(spark: SparkSession, data_dir: str, store: str | Non
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return prices.price_history_merge(prices.market_prices(pages), pages)
+    return prices.price_history_merge(_pages(spark, data_dir))
 
 
 def commodity_daily_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +106,9 @@ def store_page_snapshots(spark: SparkSession, pages: DataFrame, store: str) -> i
     existing = try_read(spark, store)
     if existing is not None:
         snap = snap.join(existing.select("page_id"), "page_id", "left_anti")
+    # Gather each (feed, day) into few files; adaptive execution splits a day
+    # that is too large for one task instead of funnelling it through one.
+    snap = snap.hint("rebalance", "feed", "capture_date")
     return append_counted(snap, store, partition_by=["feed", "capture_date"])
 
 

@@ -95,7 +95,7 @@ def test_merge_keeps_latest_capture(spark):
     changed[8] = "1111"
     late = spark.createDataFrame([(9, "market_report", "u", T0 + dt.timedelta(days=1), tr(changed))], PAGE_SCHEMA)
     both = early.unionByName(late)
-    merged = prices.price_history_merge(prices.market_prices(both), both).collect()
+    merged = prices.price_history_merge(both).collect()
     assert len(merged) == 1 and merged[0]["modal_price"] == 1111.0 and merged[0]["page_id"] == 9
 
 
