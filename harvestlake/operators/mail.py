@@ -33,16 +33,19 @@ def is_order(marker: str = ORDER_MARKER) -> F.Column:
     return subject.isNotNull() & (subject != "") & subject.contains(marker)
 
 
-def with_batches(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_id``: batch 0 holds each mailbox's newest ``size`` message numbers.
+def with_batches(messages: DataFrame, size: int = BATCH_SIZE, newest_first: bool = True) -> DataFrame:
+    """Add ``batch_id``: fixed-size runs of message numbers per mailbox.
 
-    The newest number per mailbox comes from a small aggregate joined back,
-    not from a window, so a large mailbox is never sorted in one task.
+    Newest first (the default), batch 0 holds each mailbox's newest ``size``
+    message numbers; otherwise batch 0 holds the oldest. The bound per
+    mailbox comes from a small aggregate joined back, not from a window, so a
+    large mailbox is never sorted in one task.
     """
-    newest = messages.groupBy("mailbox").agg(F.max("seq").alias("_max_seq"))
-    joined = messages.join(bounded_broadcast(newest), "mailbox")
-    batch = F.floor((F.col("_max_seq") - F.col("seq")) / F.lit(size)).cast("bigint")
-    return joined.withColumn("batch_id", batch).drop("_max_seq")
+    bound = F.max("seq") if newest_first else F.min("seq")
+    bounds = messages.groupBy("mailbox").agg(bound.alias("_bound"))
+    joined = messages.join(bounded_broadcast(bounds), "mailbox")
+    offset = (F.col("_bound") - F.col("seq")) if newest_first else (F.col("seq") - F.col("_bound"))
+    return joined.withColumn("batch_id", F.floor(offset / F.lit(size)).cast("bigint")).drop("_bound")
 
 
 def message_record(subject: F.Column, sent_at: F.Column, body: F.Column) -> F.Column:
@@ -114,6 +117,7 @@ def mail_labels(messages: DataFrame) -> DataFrame:
     """Labels in use with the number of messages carrying each (once per message)."""
     return (
         messages.select(F.explode(F.array_distinct("labels")).alias("label"))
+        .where(F.col("label").isNotNull())
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

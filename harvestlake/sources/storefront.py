@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlake.sources.tables import STOREFRONT_COLUMNS, schema_of
+from harvestlake.sources.tables import STOREFRONT_COLUMNS, conform, schema_of
 
 
 def read_storefront_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -28,4 +28,4 @@ def read_storefront_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def storefront_columns(export: DataFrame) -> DataFrame:
     """The 46 named columns, as text, in export order."""
-    return export.select(*[F.col(c).cast("string").alias(c) for c in STOREFRONT_COLUMNS])
+    return conform(export.select(*[F.col(c).cast("string").alias(c) for c in STOREFRONT_COLUMNS]), "storefront_export")

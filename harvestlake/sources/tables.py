@@ -69,3 +69,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder (``<data_dir>/<name>.parquet``) with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Reorder and cast a frame's columns to a table's declared schema (by name).
+
+    Fails when a column is missing or cannot be cast safely, so records built
+    elsewhere enter a job with exactly the table's types.
+    """
+    return df.to(schema_of(name))

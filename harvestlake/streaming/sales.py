@@ -41,20 +41,25 @@ def write_complete_snapshots(result: DataFrame, out: str):
     return write
 
 
-def daily_spend_stream(sales: DataFrame, out: str, checkpoint: str, query_name: str = "daily_spend"):
+def daily_spend_stream(sales: DataFrame, out: str | None, checkpoint: str, query_name: str = "daily_spend",
+                       sink: str = "snapshots"):
     """Complete-mode daily spend per first name; every late row updates its day.
 
     There is no watermark: state holds one running sum per (name, day) and is
-    never evicted, which is what keeps late rows counted. The complete result
-    of every trigger is written as one snapshot folder.
+    never evicted, which is what keeps late rows counted. With the default
+    ``snapshots`` sink the complete result of every trigger is written as one
+    snapshot folder under ``out``; ``memory`` keeps it in a table named after
+    the query and ``console`` prints it, both for small interactive runs.
     """
     result = daily_spend(sales)
-    return (
+    writer = (
         result.writeStream.outputMode("complete")
         .queryName(query_name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_complete_snapshots(result, out))
     )
+    if sink == "snapshots":
+        return writer.foreachBatch(write_complete_snapshots(result, out))
+    return writer.format(sink)
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:

@@ -87,3 +87,15 @@ def test_labels_filters_latest_and_duplicates(spark):
 def test_latest_messages_plan_limits_before_shuffle(spark):
     plan = mail.latest_messages(messages(spark), 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_oldest_first_batches(spark):
+    df = messages(spark)
+    got = {(r["mailbox"], r["seq"], r["batch_id"]) for r in mail.with_batches(df, 2, newest_first=False).collect()}
+    assert ("INBOX", 1, 0) in got and ("INBOX", 2, 0) in got and ("INBOX", 5, 2) in got
+    assert ("Archive/2019", 7, 0) in got
+
+
+def test_null_label_elements_are_not_labels(spark):
+    df = spark.createDataFrame([("INBOX", 1, "<1@x>", "s", None, None, None, ["A", None, "A"])], SCHEMA)
+    assert {r["label"]: r["messages"] for r in mail.mail_labels(df).collect()} == {"A": 1}

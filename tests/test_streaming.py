@@ -91,3 +91,11 @@ def test_order_mail_stream_resumes(spark, scratch):
                                                 marker="greenshop.example"), 300)
     expected = mail_ops.order_rows(df, "greenshop.example")
     assert sorted(spark.read.parquet(store).collect()) == sorted(expected.collect())
+
+
+def test_memory_sink_holds_complete_result(spark, scratch):
+    inbox, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    write_csv(inbox, "a.csv", [row(1, "A", "2018-12-01", 1.5, "a"), row(2, "A", "2018-12-01", 2.0, "a")], 1000)
+    stream = sales_stream.read_sales_stream(spark, inbox)
+    run_available(sales_stream.daily_spend_stream(stream, None, ckpt, query_name="spend_view", sink="memory"), 300)
+    assert [r["spend"] for r in spark.table("spend_view").collect()] == [3.5]
