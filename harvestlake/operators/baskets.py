@@ -93,9 +93,8 @@ def basket_members(foods: DataFrame, baskets: DataFrame, trim: bool = True) -> D
 
 def basket_member_counts(foods: DataFrame, baskets: DataFrame) -> DataFrame:
     """Members per basket, 0 for baskets with none."""
-    counts = basket_members(foods, baskets).groupBy("basket").agg(
-        F.count_distinct("food_id").alias("members")
-    )
+    # Members are already one row per (basket, food), so a plain count is distinct.
+    counts = basket_members(foods, baskets).groupBy("basket").agg(F.count(F.lit(1)).alias("members"))
     return (
         basket_names(baskets)
         .join(counts, "basket", "left")

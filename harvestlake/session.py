@@ -41,8 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only
-    when neither is set, as in local runs and tests, a fresh folder is created
-    and registered as the checkpoint directory.
+    when neither is set and Spark runs in local mode, as in tests, a fresh
+    local folder is created and registered. On a cluster an unset folder is an
+    error: a folder on one machine is not visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (HDFS, S3, ...)")
     local = tempfile.mkdtemp(prefix="harvestlake-")
     sc.setCheckpointDir(local)
     return local
