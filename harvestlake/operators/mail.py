@@ -137,18 +137,35 @@ def label_filtered_messages(messages: DataFrame, wanted: list[str] | tuple[str,
     return messages.where(cond).select("mailbox", "seq", "subject", "sender", "sent_at")
 
 
-def latest_messages(messages: DataFrame, n: int = 1000) -> DataFrame:
+def latest_messages(messages: DataFrame, n: int = 1000, slack: int = 2) -> DataFrame:
     """The ``n`` highest-numbered messages of each mailbox.
 
-    ``row_number() <= n`` lets Spark insert a partial per-partition top-n
-    before the shuffle, so only ``n`` rows per mailbox and task are exchanged.
+    Message numbers grow with arrival, so the newest ``n`` usually lie above
+    ``max_seq - slack * n``. Two small aggregates per mailbox find that
+    threshold and check that at least ``n`` rows lie above it (or that no row
+    lies below it); only those rows reach the final per-mailbox top-n. A
+    mailbox whose numbers are too sparse for the check keeps all its rows, so
+    the result is exact either way. ``row_number() <= n`` also lets Spark cut
+    each partition to ``n`` rows per mailbox before the shuffle.
     """
+    cols = messages.select("mailbox", "seq", "subject", "sent_at")
+    bounds = cols.groupBy("mailbox").agg(
+        F.max("seq").alias("_max"), F.min("seq").alias("_min")
+    ).withColumn("_cut", F.col("_max") - F.lit(slack * n))
+    bounds = bounded_broadcast(bounds)
+    marked = cols.join(bounds, "mailbox")
+    above = marked.groupBy("mailbox").agg(F.count_if(F.col("seq") > F.col("_cut")).alias("_above"))
+    settled = bounds.join(above, "mailbox").select(
+        "mailbox", "_cut", ((F.col("_above") >= n) | (F.col("_min") > F.col("_cut"))).alias("_settled")
+    )
+    candidates = cols.join(bounded_broadcast(settled), "mailbox").where(
+        ~F.col("_settled") | (F.col("seq") > F.col("_cut"))
+    )
     newest_first = Window.partitionBy("mailbox").orderBy(F.desc("seq"))
     return (
-        messages.select("mailbox", "seq", "subject", "sent_at")
-        .withColumn("_rn", F.row_number().over(newest_first))
+        candidates.withColumn("_rn", F.row_number().over(newest_first))
         .where(F.col("_rn") <= n)
-        .drop("_rn")
+        .select("mailbox", "seq", "subject", "sent_at")
     )
 
 

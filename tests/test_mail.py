@@ -99,3 +99,13 @@ def test_oldest_first_batches(spark):
 def test_null_label_elements_are_not_labels(spark):
     df = spark.createDataFrame([("INBOX", 1, "<1@x>", "s", None, None, None, ["A", None, "A"])], SCHEMA)
     assert {r["label"]: r["messages"] for r in mail.mail_labels(df).collect()} == {"A": 1}
+
+
+def test_latest_messages_with_sparse_and_dense_numbers(spark):
+    rows = [("dense", i, f"s{i}", None) for i in range(1, 301)] + [("dense", 300, "s300", None)]
+    rows += [("sparse", i * 1000, f"t{i}", None) for i in range(1, 51)]
+    df = spark.createDataFrame(rows, "mailbox string, seq bigint, subject string, sent_at timestamp")
+    got = sorted((r["mailbox"], r["seq"]) for r in mail.latest_messages(df, 10, slack=2).collect())
+    want = sorted([("dense", 300), ("dense", 300)] + [("dense", i) for i in range(292, 300)]
+                  + [("sparse", i * 1000) for i in range(41, 51)])
+    assert got == want
