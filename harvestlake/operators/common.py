@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestlake.session import checkpoint_root
+
 # Dimension tables below this many rows are shipped to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -31,6 +33,7 @@ def dense_index(df: DataFrame, order: list, index_col: str = "index") -> DataFra
     partition. The sorted frame is checkpointed so both passes see the same
     partitioning.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     ordered = ordered.withColumn("_mono", F.monotonically_increasing_id()).checkpoint(eager=True)
     # monotonically_increasing_id puts the partition id in the upper 31 bits.

@@ -30,7 +30,9 @@ def diet_baskets_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_basket_csv(members, f"{out}/csv")
     counts = members.groupBy("basket").agg(F.count(F.lit(1)).alias("members"))
     write_table(counts, f"{out}/counts")
-    log.info("diet baskets written to %s", out)
+    # One row per basket: the basket list is a small reference table.
+    per_basket = {r["basket"]: r["members"] for r in spark.read.parquet(f"{out}/counts").collect()}
+    log.info("diet baskets written to %s; members per basket: %s", out, per_basket)
     return members
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestlake.operators import mail
 from harvestlake.session import new_work_dir
@@ -35,7 +36,11 @@ def order_mail_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     orders = spark.read.parquet(f"{out}/orders")
     write_text_batches(orders, f"{out}/batches", ["mailbox", "batch_id"])
     write_table(mail.mail_batch_summary(messages, marker, size, seq_range), f"{out}/summary")
-    log.info("order mail: batches written to %s/batches, summary to %s/summary", out, out)
+    totals = spark.read.parquet(f"{out}/summary").agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("messages").alias("messages"), F.sum("orders").alias("orders")
+    ).first()
+    log.info("order mail: %s batches, %s messages, %s orders; batch files in %s/batches, summary in %s/summary",
+             totals["batches"], totals["messages"], totals["orders"], out, out)
     return orders
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.operators import clustering, preview, sales
+from harvestlake.session import checkpoint_root
 from harvestlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -59,11 +60,13 @@ def order_clustering_job(spark: SparkSession, data_dir: str, k: int = 20, seed:
     Features are checkpointed once and reused for fitting and scoring. The
     centres and the test cost (sum of squared distances) are logged.
     """
+    checkpoint_root(spark)
     features = clustering.sales_features(_sales(spark, data_dir)).checkpoint(eager=True)
     result = clustering.order_clustering(features, k=k, seed=seed)
     scored = result.scored.checkpoint(eager=True)
-    cost = scored.agg({"sq_distance": "sum"}).first()[0]
-    log.info("order clustering: %d centres, test cost %s", len(result.model.clusterCenters()), cost)
+    cost = scored.agg(F.sum("sq_distance")).first()[0]
+    centres = [list(c) for c in result.model.clusterCenters()]
+    log.info("order clustering: %d centres %s, test cost %s", len(centres), centres, cost)
     return scored
 
 
@@ -72,6 +75,7 @@ def order_cluster_centers_job(spark: SparkSession, data_dir: str, k: int = 20, s
 
     Summed over clusters, ``test_cost`` is the clustering's test cost.
     """
+    checkpoint_root(spark)
     features = clustering.sales_features(_sales(spark, data_dir)).checkpoint(eager=True)
     result = clustering.order_clustering(features, k=k, seed=seed)
     per_cluster = result.scored.groupBy("cluster").agg(
