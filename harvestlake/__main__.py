@@ -3,7 +3,7 @@
     python -m harvestlake <job> <data_dir> <output> [--format parquet] [--show 20]
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. The result is
-written to ``output`` in the given format (replacing earlier output there).
+written to ``output`` in the given format; ``output`` must not exist yet.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     result = JOBS[args.job](spark, args.data_dir)
-    result.write.mode("overwrite").format(args.format).save(args.output)
+    result.write.mode("errorifexists").format(args.format).save(args.output)
     if args.show:
         spark.read.format(args.format).load(args.output).show(args.show, truncate=False)
     spark.stop()

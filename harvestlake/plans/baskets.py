@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.operators import baskets
-from harvestlake.session import new_work_dir
+from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_basket_csv, write_table
 from harvestlake.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def diet_baskets_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     nulls as 'null'); member counts per basket are computed from the written
     table and logged.
     """
-    out = out_dir or new_work_dir(spark, "diet_baskets")
+    out = run_dir(spark, "diet_baskets", out_dir)
     foods = read_table(spark, data_dir, "foods")
     terms = read_table(spark, data_dir, "basket_terms")
     write_table(baskets.basket_members(foods, terms), f"{out}/table")

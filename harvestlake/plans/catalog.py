@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.operators import catalog
-from harvestlake.session import new_work_dir
+from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_table
 from harvestlake.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def price_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Nothing is fetched: the URLs are the job's output.
     """
-    out = out_dir or new_work_dir(spark, "price_requests")
+    out = run_dir(spark, "price_requests", out_dir)
     entries = _entries(spark, data_dir)
     products = _products(spark, data_dir)
     write_table(catalog.unmatched_products(products, entries), f"{out}/unmatched")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.operators import demand
-from harvestlake.session import new_work_dir
+from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_demand_csv, write_table
 from harvestlake.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def product_demand_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     The CSV holds product and total quantity only, headerless and unquoted,
     replacing earlier output, with padded names kept intact.
     """
-    out = out_dir or new_work_dir(spark, "product_demand")
+    out = run_dir(spark, "product_demand", out_dir)
     write_table(demand.product_demand(_orders(spark, data_dir)), f"{out}/table")
     result = spark.read.parquet(f"{out}/table")
     write_demand_csv(result, f"{out}/csv")
@@ -34,7 +34,7 @@ def product_demand_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def product_demand_legacy_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Demand under the legacy label rule; writes the table and the legacy CSV."""
-    out = out_dir or new_work_dir(spark, "product_demand_legacy")
+    out = run_dir(spark, "product_demand_legacy", out_dir)
     write_table(demand.product_demand_legacy(_orders(spark, data_dir)), f"{out}/table")
     result = spark.read.parquet(f"{out}/table")
     write_demand_csv(result, f"{out}/csv")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.operators import mail
-from harvestlake.session import new_work_dir
+from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_lossless_csv, write_table, write_text_batches
 from harvestlake.sources.files import read_order_batches
 from harvestlake.sources.tables import read_table
@@ -30,7 +30,13 @@ def order_mail_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Batches without orders are simply empty; every message in range lands in
     exactly one batch.
     """
-    out = out_dir or new_work_dir(spark, "order_mail")
+    out = run_dir(spark, "order_mail", out_dir)
+    return _write_order_mail(spark, data_dir, out, marker, size, seq_range)
+
+
+def _write_order_mail(spark: SparkSession, data_dir: str, out: str, marker: str = mail.ORDER_MARKER,
+                      size: int = mail.BATCH_SIZE, seq_range: tuple[int, int] | None = None) -> DataFrame:
+    """Write the order rows, batch files and summary into ``out`` (a new run folder)."""
     messages = _messages(spark, data_dir)
     write_table(mail.order_messages(messages, marker, size, seq_range), f"{out}/orders")
     orders = spark.read.parquet(f"{out}/orders")
@@ -50,15 +56,15 @@ def order_batch_records_job(spark: SparkSession, data_dir: str, out_dir: str | N
     The rows equal the order rows' records, which checks that the text
     batches lost nothing and that their line-break escaping reverses.
     """
-    out = out_dir or new_work_dir(spark, "order_batch_records")
-    order_mail_job(spark, data_dir, out_dir=out)
+    out = run_dir(spark, "order_batch_records", out_dir)
+    _write_order_mail(spark, data_dir, out)
     return read_order_batches(spark, f"{out}/batches")
 
 
 def order_mail_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           marker: str = mail.ORDER_MARKER) -> DataFrame:
     """All order messages as a headerless CSV that reads back losslessly."""
-    out = out_dir or new_work_dir(spark, "order_mail_export")
+    out = run_dir(spark, "order_mail_export", out_dir)
     rows = mail.order_rows(_messages(spark, data_dir), marker).drop("record")
     write_table(rows, f"{out}/table")
     exported = spark.read.parquet(f"{out}/table")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestlake.session import new_work_dir
+from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_table
 from harvestlake.sources.storefront import read_storefront_csv, storefront_columns
 from harvestlake.sources.tables import read_table
@@ -18,6 +18,6 @@ def storefront_export_load_job(spark: SparkSession, data_dir: str, csv_path: str
     the data folder; either way every column stays text, exactly as exported.
     """
     export = read_storefront_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "storefront_export")
-    out = out_dir or new_work_dir(spark, "storefront_export")
+    out = run_dir(spark, "storefront_export", out_dir)
     write_table(storefront_columns(export), f"{out}/table")
     return spark.read.parquet(f"{out}/table")

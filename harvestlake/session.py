@@ -66,3 +66,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     # The checkpoint root from SparkContext is a unique per-application subfolder
     # already; a run id keeps repeated runs of a job apart within it.
     return f"{root}/harvestlake/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def run_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """The folder one run of a job writes to.
+
+    Under ``out_dir`` when the caller gives one, else under the shared
+    checkpoint folder; either way a new ``run-<id>`` folder, so a run never
+    touches what earlier runs wrote.
+    """
+    if out_dir:
+        return f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    return new_work_dir(spark, name)

@@ -1,7 +1,8 @@
 """File writers used by the jobs.
 
 Writers never collect rows; every write is a distributed Spark write. Paths
-are always given by the caller.
+are always given by the caller, and no writer deletes anything: each fails
+if its target already exists, so jobs write every run into a fresh folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from harvestlake.functions.text import escape_line_breaks
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: list[str] | None = None, options: dict | None = None) -> None:
     """Write a DataFrame as a table in any Spark data source format."""
     writer = df.write.format(fmt).mode(mode).options(**(options or {}))
@@ -22,13 +23,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def write_demand_csv(demand: DataFrame, path: str) -> None:
-    """Product and total quantity as headerless, unquoted CSV, replacing earlier output.
+    """Product and total quantity as headerless, unquoted CSV.
 
     White space around names is kept (Spark's CSV writer trims by default).
+    Each run writes a new folder, which supersedes the files of earlier runs.
     """
     (
         demand.select("product", "sum_qty")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", False)
         .option("quote", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -52,7 +54,7 @@ def write_basket_csv(members: DataFrame, path: str, flatten_commas: bool = False
         ])
     (
         out.repartition("basket")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("basket")
         .option("header", True)
         .option("nullValue", "null")
@@ -66,7 +68,7 @@ def write_text_batches(records: DataFrame, path: str, partition_by: list[str],
     (
         records.select(*partition_by, escape_line_breaks(F.col(record_col)).alias("value"))
         .repartition(*partition_by)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(*partition_by)
         .text(path)
     )
@@ -88,7 +90,7 @@ def write_lossless_csv(df: DataFrame, path: str) -> None:
     quotes; white space is kept; a null is an empty field and an empty string
     is written as two quotes. Read back with :func:`read_lossless_csv`.
     """
-    df.write.mode("overwrite").options(**LOSSLESS_CSV).csv(path)
+    df.write.mode("errorifexists").options(**LOSSLESS_CSV).csv(path)
 
 
 def read_lossless_csv(spark, path: str, schema) -> DataFrame:

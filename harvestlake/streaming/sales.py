@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.operators.sales import daily_spend
+from harvestlake.sinks.stores import path_exists
 from harvestlake.sources.tables import schema_of
 
 # CSV options of the daily sales files: header line, ISO timestamps with offset.
@@ -34,9 +35,16 @@ def read_sales_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def write_complete_snapshots(result: DataFrame, out: str):
-    """A foreachBatch function writing each trigger's complete result to ``out/epoch=<id>``."""
+    """A foreachBatch function writing each trigger's complete result to ``out/epoch=<id>``.
+
+    A micro-batch replayed after a failure finds its committed folder and
+    writes nothing again, so each epoch is written exactly once.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        target = f"{out}/epoch={epoch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("errorifexists").parquet(target)
 
     return write
 

@@ -4,6 +4,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from harvestlake.sinks import files, stores
@@ -14,9 +16,27 @@ def test_demand_csv_keeps_padding_and_has_no_header(spark, scratch):
                                "product string, sum_qty double, unit_cost double, total_cost double")
     out = f"{scratch}/demand"
     files.write_demand_csv(df, out)
-    files.write_demand_csv(df.limit(1), out)  # a rerun replaces the earlier output
     text = "".join(open(p).read() for p in glob.glob(f"{out}/part-*"))
-    assert text.splitlines() == ["Onion ,1.5"] or sorted(text.splitlines()) == ["Onion ,1.5"]
+    assert sorted(text.splitlines()) == [" Mint,", "Onion ,1.5"]
+
+
+def test_writers_never_replace_existing_output(spark, scratch):
+    df = spark.range(3)
+    out = f"{scratch}/table"
+    files.write_table(df, out)
+    with pytest.raises(Exception):
+        files.write_table(df, out)
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_jobs_write_each_run_to_a_new_folder(spark, sf0001, scratch):
+    from harvestlake.plans import demand
+
+    first = demand.product_demand_job(spark, sf0001, out_dir=scratch)
+    second = demand.product_demand_job(spark, sf0001, out_dir=scratch)
+    assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
+    runs = [d for d in os.listdir(scratch) if d.startswith("run-")]
+    assert len(runs) == 2
 
 
 def test_basket_csv_one_file_per_basket(spark, scratch):
