@@ -150,11 +150,13 @@ def line_block_records(pages: DataFrame) -> DataFrame:
 def market_prices_line_blocks(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
     """Price records found by the line-block reading of the market pages."""
     blocks = line_block_records(pages.where(F.col("feed") == feed))
+    has_header = F.exists(F.col("lines"), lambda line: line.rlike("(?i)<th"))
+    # Every kept line after the first is one cell, so the count needs no parsing.
+    kept = blocks.where(~has_header & (F.size("lines") - 1 >= RECORD_CELLS))
     cells = F.transform(F.slice(F.col("lines"), 2, 1 << 30), clean_cell)
-    has_header = F.exists(F.col("lines"), lambda l: l.rlike("(?i)<th"))
-    kept = blocks.where(~has_header).select("page_id", "block", cells.alias("cells"))
-    kept = kept.where(F.size("cells") >= RECORD_CELLS)
-    return kept.select("page_id", "block", *_record_fields(F.col("cells")))
+    return kept.select("page_id", "block", cells.alias("cells")).select(
+        "page_id", "block", *_record_fields(F.col("cells"))
+    )
 
 
 def dated_records(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
