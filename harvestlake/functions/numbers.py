@@ -1,0 +1,37 @@
+"""Aggregates of doubles whose result does not depend on partitioning.
+
+Adding doubles in a different order changes the last bits of a sum, so the
+same job could report slightly different totals when the data is split
+differently. These aggregates add exactly in decimal and round to a double
+once, at the end. Groups holding NaN, an infinity or a magnitude beyond the
+decimal range fall back to the plain double sum, which gives the usual
+IEEE result (NaN or infinity) there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Ten decimal places cover prices, subtotals and pack sizes; 28 integer digits
+# leave room for ten billion values at the per-value limit below.
+EXACT = "decimal(38,10)"
+_EXACT_LIMIT = 1e18
+
+
+def _out_of_range(c: Column) -> Column:
+    return F.isnan(c) | (F.abs(c) >= _EXACT_LIMIT)
+
+
+def stable_sum(c: Column) -> Column:
+    """Sum of a double column, exact and independent of partitioning; null when all are null."""
+    c = c.cast("double")
+    exact = F.sum(F.when(~_out_of_range(c), c).cast(EXACT)).cast("double")
+    unusual = F.max(_out_of_range(c).cast("int")) == 1
+    return F.when(unusual, F.sum(c)).otherwise(exact)
+
+
+def stable_avg(c: Column) -> Column:
+    """Mean of the non-null values of a double column, independent of partitioning."""
+    c = c.cast("double")
+    return stable_sum(c) / F.count(c)

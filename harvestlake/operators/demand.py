@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.functions.labels import legacy_pack_size, legacy_product, parse_pack
+from harvestlake.functions.numbers import stable_avg, stable_sum
 from harvestlake.functions.text import trim_ws, whole_number
 
 
@@ -92,8 +93,8 @@ def _demand(lines: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.col("current_price").cast("double"), F.lit(0.0)),
     )
     agg = lines.groupBy(*keys).agg(
-        F.sum("quantity").alias("sum_qty"),
-        F.avg(priced).alias("unit_cost"),
+        stable_sum(F.col("quantity")).alias("sum_qty"),
+        stable_avg(priced).alias("unit_cost"),
     )
     return agg.withColumn("total_cost", F.col("sum_qty") * F.col("unit_cost"))
 
@@ -149,6 +150,6 @@ def storefront_product_demand(export: DataFrame) -> DataFrame:
         (pack.amount * items.cast("double")).alias("quantity"),
     )
     return lines.groupBy("product", "unit").agg(
-        F.sum("quantity").alias("sum_qty"),
+        stable_sum(F.col("quantity")).alias("sum_qty"),
         F.count(F.lit(1)).alias("lines"),
     )

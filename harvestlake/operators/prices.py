@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.operators.common import shuffle_width, spread
 from harvestlake.functions.html import (
     clean_cell,
     is_header_row,
@@ -21,6 +20,8 @@ from harvestlake.functions.html import (
     row_cells,
     table_rows,
 )
+from harvestlake.functions.numbers import stable_avg
+from harvestlake.operators.common import shuffle_width, spread
 
 MARKET_FEED = "market_report"
 RECORD_CELLS = 10
@@ -209,7 +210,7 @@ def commodity_daily_prices(store: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("records"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
-            F.avg("modal_price").alias("avg_modal"),
+            stable_avg(F.col("modal_price")).alias("avg_modal"),
         )
         .select("commodity", "price_date", "markets", "records", "min_price", "max_price", "avg_modal")
     )

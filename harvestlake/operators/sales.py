@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.dates import DAY_MICROS, utc_date, utc_day_start, weekday_name
+from harvestlake.functions.numbers import stable_sum
 
 
 def daily_spend(sales: DataFrame, keys: tuple[str, ...] = ("first_name",),
@@ -25,7 +26,7 @@ def daily_spend(sales: DataFrame, keys: tuple[str, ...] = ("first_name",),
     """
     start = utc_day_start(F.col(ts_col))
     rows = sales.select(*keys, start.alias("window_start"), F.col(amount_col).alias("_amount"))
-    aggs = [F.sum("_amount").alias("spend")]
+    aggs = [stable_sum(F.col("_amount")).alias("spend")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("sales"))
     out = rows.groupBy(*keys, "window_start").agg(*aggs)

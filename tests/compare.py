@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -27,6 +26,7 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    """A comparable, hashable form of a value; floats stay floats (compared with tolerance)."""
     if v is None:
         return None
     if isinstance(v, bool):
@@ -36,11 +36,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.9g}")
-    if isinstance(v, int):
-        return float(v)
+        return 0.0 if v == 0 else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -56,20 +52,70 @@ def norm(v):
     return v
 
 
-def rows_of_spark(df) -> tuple[list[str], Counter]:
-    return df.columns, Counter(tuple(norm(x) for x in r) for r in df.collect())
+def _exact_part(row):
+    """The row with every float replaced by a marker, for exact bucketing."""
+    if isinstance(row, float):
+        return "<float>"
+    if isinstance(row, tuple):
+        return tuple(_exact_part(x) for x in row)
+    return row
 
 
-def rows_of_duck(con, sql: str) -> tuple[list[str], Counter]:
+def _floats(row, out=None):
+    out = [] if out is None else out
+    if isinstance(row, float):
+        out.append(row)
+    elif isinstance(row, tuple):
+        for x in row:
+            _floats(x, out)
+    return out
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-9):
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) for x, y in zip(a, b))
+
+
+class Rows:
+    """A multiset of rows compared exactly except for floats, which match within 1e-9 (relative)."""
+
+    def __init__(self, rows):
+        self.rows = [tuple(norm(x) for x in r) for r in rows]
+
+    def __len__(self):
+        return len(self.rows)
+
+    def unmatched(self, other):
+        buckets = {}
+        for r in other.rows:
+            buckets.setdefault(_exact_part(r), []).append(_floats(r))
+        left = []
+        for r in self.rows:
+            candidates = buckets.get(_exact_part(r), [])
+            floats = _floats(r)
+            for i, c in enumerate(candidates):
+                if _close(floats, c):
+                    candidates.pop(i)
+                    break
+            else:
+                left.append(r)
+        return left
+
+    def __eq__(self, other):
+        return len(self) == len(other) and not self.unmatched(other)
+
+
+def rows_of_spark(df):
+    return df.columns, Rows(df.collect())
+
+
+def rows_of_duck(con, sql: str):
     rel = con.sql(sql)
-    cols = list(rel.columns)
-    return cols, Counter(tuple(norm(x) for x in r) for r in rel.fetchall())
+    return list(rel.columns), Rows(rel.fetchall())
 
 
-def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
-    only_spark = list((spark_rows - duck_rows).elements())[:limit]
-    only_duck = list((duck_rows - spark_rows).elements())[:limit]
+def diff(spark_rows: Rows, duck_rows: Rows, limit: int = 5) -> str:
     return (
-        f"spark={sum(spark_rows.values())} duck={sum(duck_rows.values())}\n"
-        f"only in spark: {only_spark}\nonly in duck: {only_duck}"
+        f"spark={len(spark_rows)} duck={len(duck_rows)}\n"
+        f"only in spark: {spark_rows.unmatched(duck_rows)[:limit]}\n"
+        f"only in duck: {duck_rows.unmatched(spark_rows)[:limit]}"
     )
