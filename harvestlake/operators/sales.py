@@ -93,3 +93,16 @@ def late_sales_report(sales: DataFrame) -> DataFrame:
         .groupBy(lag.cast("bigint").alias("lag_days"))
         .agg(F.count(F.lit(1)).alias("sale_rows"), F.count_distinct("source_file").alias("source_files"))
     )
+
+
+def sales_copies(sales: DataFrame) -> DataFrame:
+    """Sales rows exported more than once: copies per sale id and the files they came in.
+
+    Daily spend counts every copy, as the feed delivers it; this report shows
+    how much of a total comes from repeated exports.
+    """
+    return (
+        sales.groupBy("sale_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_set("source_file")).alias("source_files"))
+        .where(F.col("copies") >= 2)
+    )

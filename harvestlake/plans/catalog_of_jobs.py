@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_spend_by_customer": sales.daily_spend_by_customer_job,
     "daily_distinct_buyers_approx": sales.daily_distinct_buyers_approx_job,
     "late_sales_report": sales.late_sales_report_job,
+    "sales_copies": sales.sales_copies_job,
     "weekday_index": sales.weekday_index_job,
     "sales_features": sales.sales_features_job,
     "train_test_split": sales.train_test_split_job,

@@ -88,6 +88,10 @@ def order_cluster_centers_job(spark: SparkSession, data_dir: str, k: int = 20, s
     )
 
 
+def sales_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_copies(_sales(spark, data_dir))
+
+
 def late_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.late_sales_report(_sales(spark, data_dir))
 
