@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from harvestlake.plans.catalog_of_jobs import JOBS
 from harvestlake.session import build_session
 
@@ -24,12 +26,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="also print this many result rows")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session()
     result = JOBS[args.job](spark, args.data_dir)
     result.write.mode("errorifexists").format(args.format).save(args.output)
     if args.show:
         spark.read.format(args.format).load(args.output).show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
