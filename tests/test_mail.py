@@ -12,6 +12,7 @@ T = dt.datetime(2018, 12, 1)
 
 
 def messages(spark):
+    # Senders, subjects and message ids are made up for the test.
     rows = [
         ("INBOX", 1, "<1@x.example>", "Order 1 at greenshop.example", "a@x.example", None, "<p>x</p>", ["Orders"]),
         ("INBOX", 2, "<2@x.example>", "GREENSHOP sale", "b@x.example", T, "b", ["orders"]),

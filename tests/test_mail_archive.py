@@ -7,6 +7,7 @@ from harvestlake.sources.mail_archive import decode_message, read_mail_archive
 
 
 def eml(subject_header, body_html=None, body_text=None, seq=1, labels='["Orders"]'):
+    """A raw message with made-up headers and body, for the test."""
     msg = EmailMessage()
     msg["Subject"] = subject_header
     msg["From"] = "Orders <orders@shop.example>"
@@ -36,6 +37,7 @@ def test_decode_prefers_html_part_and_decodes_subject():
 
 def test_plain_only_and_malformed():
     assert decode_message(eml("s", body_text="line1\nline2"))["body"] == "line1\nline2\n"
+    # Deliberately corrupted bytes, made up for the test.
     bad = decode_message(b"\xff\xfe not a message at all")
     assert bad["error"] is None or bad["subject"] is None
 

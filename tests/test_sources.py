@@ -56,6 +56,7 @@ def test_order_batches_round_trip(spark, scratch):
 def test_storefront_csv_keeps_text(spark, scratch):
     path = f"{scratch}/export.csv"
     header = ",".join(STOREFRONT_COLUMNS)
+    # A made-up customer order, for the test.
     values = {c: "" for c in STOREFRONT_COLUMNS}
     values.update(order_number="1001", email="A@X.EXAMPLE", shipto_person_postal_code="01234",
                   order_shipping="30.00", order_comments='"Leave at gate, ""thanks""\nRing twice"')
