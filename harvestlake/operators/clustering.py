@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
@@ -46,7 +46,7 @@ def sales_features(sales: DataFrame) -> DataFrame:
     )
 
 
-def split_fraction(cols: list[str], seed: int) -> F.Column:
+def split_fraction(cols: list[str], seed: int) -> Column:
     """A uniform value in [0, 1) from a seeded hash of the row's columns.
 
     Unlike ``randomSplit``, the value depends only on the row's content and the
@@ -83,7 +83,7 @@ def centers_frame(spark: SparkSession, model: KMeansModel) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def squared_distance(a: F.Column, b: F.Column) -> F.Column:
+def squared_distance(a: Column, b: Column) -> Column:
     """Squared Euclidean distance of two equally long arrays."""
     diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)

@@ -7,7 +7,7 @@ joins rather than a cursor over a live mailbox.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.dates import java_date_text
@@ -27,7 +27,7 @@ def in_seq_range(messages: DataFrame, seq_range: tuple[int, int] | None) -> Data
     return messages.where(F.col("seq").between(lo, hi))
 
 
-def is_order(marker: str = ORDER_MARKER) -> F.Column:
+def is_order(marker: str = ORDER_MARKER) -> Column:
     """A non-empty subject that contains the marker, case-sensitively."""
     subject = F.col("subject")
     return subject.isNotNull() & (subject != "") & subject.contains(marker)
@@ -48,7 +48,7 @@ def with_batches(messages: DataFrame, size: int = BATCH_SIZE, newest_first: bool
     return joined.withColumn("batch_id", F.floor(offset / F.lit(size)).cast("bigint")).drop("_bound")
 
 
-def message_record(subject: F.Column, sent_at: F.Column, body: F.Column) -> F.Column:
+def message_record(subject: Column, sent_at: Column, body: Column) -> Column:
     """'subject!#sent date!#body' with nulls written as 'null'; bodies unchanged."""
     return F.concat_ws(
         RECORD_SEPARATOR, null_as_text(subject), null_as_text(java_date_text(sent_at)), null_as_text(body)

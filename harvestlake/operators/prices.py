@@ -9,7 +9,7 @@ extraction for reconciliation; it needs a per-page ordered window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.html import (
@@ -26,7 +26,6 @@ from harvestlake.operators.common import shuffle_width, spread
 MARKET_FEED = "market_report"
 RECORD_CELLS = 10
 PRICE_FIELDS = ["district", "market", "commodity", "variety", "grade"]
-PRICE_RECORD_COLUMNS = [*PRICE_FIELDS, "min_price", "max_price", "modal_price", "price_date"]
 
 
 def html_table_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -56,9 +55,9 @@ def market_rows(pages: DataFrame, feed: str = MARKET_FEED, keep: tuple[str, ...]
     return html_table_rows(market, keep).where(~F.col("header"))
 
 
-def _record_fields(cells: F.Column) -> list:
+def _record_fields(cells: Column) -> list:
     """The nine typed fields from cells 2-10 (1-based); cell 1 is a serial number."""
-    def cell(i: int) -> F.Column:
+    def cell(i: int) -> Column:
         return F.get(cells, i - 1)
 
     return [
@@ -87,7 +86,7 @@ def price_row_rejects(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:
     cells = F.col("cells")
     bad_price = F.exists(
         F.array(*[F.get(cells, i) for i in (6, 7, 8)]),
-        lambda c: c.isNull() | ~c.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"),
+        lambda c: price_value(c).isNull(),
     )
     reason = (
         F.when(F.size(cells) < RECORD_CELLS, F.lit("short_row"))
