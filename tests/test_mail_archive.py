@@ -55,3 +55,13 @@ def test_archive_scan_reads_mailboxes_from_folders(spark, scratch):
         ("INBOX", 1, "Order 1"), ("INBOX", 2, "Order 2"), ("Archive/2019", 3, "Order 3")]
     assert all(r["error"] is None for r in rows)
     assert rows[0]["sent_at"].hour == 4 and rows[0]["sent_at"].minute == 30
+
+
+def test_subject_marker_keeps_matching_messages_only(spark, scratch):
+    root = f"{scratch}/archive"
+    os.makedirs(f"{root}/INBOX", exist_ok=True)
+    for seq, subject in [(1, "Order 1 at shop.example"), (2, "Newsletter"), (3, "=?utf-8?q?Order_3_at_shop=2Eexample?=")]:
+        with open(f"{root}/INBOX/{seq}.eml", "wb") as fh:
+            fh.write(eml(subject, "<p>hi</p>", seq=seq))
+    rows = read_mail_archive(spark, root, subject_marker="shop.example").collect()
+    assert sorted(r["seq"] for r in rows) == [1, 3]

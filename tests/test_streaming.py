@@ -99,3 +99,17 @@ def test_memory_sink_holds_complete_result(spark, scratch):
     stream = sales_stream.read_sales_stream(spark, inbox)
     run_available(sales_stream.daily_spend_stream(stream, None, ckpt, query_name="spend_view", sink="memory"), 300)
     assert [r["spend"] for r in spark.table("spend_view").collect()] == [3.5]
+
+
+def test_started_stream_runs_until_stopped(spark, scratch):
+    from harvestlake.plans import streams
+
+    inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    write_csv(inbox, "a.csv", [row(1, "A", "2018-12-01", 1.5, "a")], 1000)
+    query = streams.start_daily_spend(spark, inbox, out, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert [r["spend"] for r in sales_stream.latest_snapshot(spark, out).collect()] == [1.5]
+    finally:
+        query.stop()
