@@ -11,7 +11,8 @@ from harvestlake.operators import mail
 from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_lossless_csv, write_table, write_text_batches
 from harvestlake.sources.files import read_order_batches
-from harvestlake.sources.tables import read_table
+from harvestlake.sources.mail_archive import read_mail_archive
+from harvestlake.sources.tables import conform, read_table
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,27 @@ def _write_order_mail(spark: SparkSession, data_dir: str, out: str, marker: str
     return orders
 
 
+def order_mail_from_archive_job(spark: SparkSession, archive_root: str, out_dir: str | None = None,
+                                marker: str = mail.ORDER_MARKER, size: int = mail.BATCH_SIZE,
+                                seq_range: tuple[int, int] | None = None) -> DataFrame:
+    """The order-mail job over a raw ``.eml`` archive instead of an exported table.
+
+    Messages are decoded once and written as a table (cutting the Python
+    decoding out of the lineage), then batched, filtered and written exactly
+    as :func:`order_mail_job` does. The message number comes from the archive
+    header named in :mod:`harvestlake.sources.mail_archive`.
+    """
+    out = run_dir(spark, "order_mail_archive", out_dir)
+    decoded = read_mail_archive(spark, archive_root).where(F.col("error").isNull())
+    write_table(conform(decoded.drop("path", "error"), "mail_messages"), f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    write_table(mail.order_messages(messages, marker, size, seq_range), f"{out}/orders")
+    orders = spark.read.parquet(f"{out}/orders")
+    write_text_batches(orders, f"{out}/batches", ["mailbox", "batch_id"])
+    write_table(mail.mail_batch_summary(messages, marker, size, seq_range), f"{out}/summary")
+    return orders
+
+
 def order_batch_records_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the order-mail job and read every written batch file back in one scan.
 

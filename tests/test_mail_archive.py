@@ -65,3 +65,16 @@ def test_subject_marker_keeps_matching_messages_only(spark, scratch):
             fh.write(eml(subject, "<p>hi</p>", seq=seq))
     rows = read_mail_archive(spark, root, subject_marker="shop.example").collect()
     assert sorted(r["seq"] for r in rows) == [1, 3]
+
+
+def test_order_mail_from_archive(spark, scratch):
+    from harvestlake.plans.mail import order_mail_from_archive_job
+
+    root = f"{scratch}/archive"
+    os.makedirs(f"{root}/INBOX", exist_ok=True)
+    for seq, subject in [(1, "Order 1 at shop.example"), (2, "Newsletter"), (3, "Order 3 at shop.example")]:
+        with open(f"{root}/INBOX/{seq}.eml", "wb") as fh:
+            fh.write(eml(subject, "<p>x</p>", seq=seq))
+    orders = order_mail_from_archive_job(spark, root, out_dir=f"{scratch}/out", marker="shop.example", size=2)
+    got = sorted((r["seq"], r["batch_id"], r["record"].split("!#")[1]) for r in orders.collect())
+    assert got == [(1, 1, "Sat Dec 01 04:30:00 UTC 2018"), (3, 0, "Sat Dec 01 04:30:00 UTC 2018")]
