@@ -11,7 +11,7 @@ from harvestlake.functions.dates import utc_date
 from harvestlake.operators import catalog, prices
 from harvestlake.session import new_work_dir
 from harvestlake.sinks.files import write_table
-from harvestlake.sinks.stores import append_counted, latest_version, try_read, write_version
+from harvestlake.sinks.stores import append_counted, latest_version, next_version, try_read, write_version
 from harvestlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -61,12 +61,12 @@ def merge_into_price_store(spark: SparkSession, pages: DataFrame, store: str) ->
     pages again yields the same rows.
     """
     fresh = prices.dated_records(pages)
-    version, current = latest_version(spark, store)
+    _, current = latest_version(spark, store)
     candidates = fresh.select(*prices.PRICE_STORE_COLUMNS, "row_no")
     if current is not None:
         candidates = candidates.unionByName(current.select(*prices.PRICE_STORE_COLUMNS, "row_no"))
     merged = prices.reduce_price_records_with_row(candidates)
-    target = write_version(merged, store, version + 1)
+    target = write_version(merged, store, next_version(spark, store))
     log.info("price store now at %s", target)
     return spark.read.parquet(target)
 

@@ -47,16 +47,38 @@ def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None)
         return None
 
 
+def _version_numbers(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+    """Numbers of the ``version=N`` folders of a store, read from the folder listing only."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+            if not committed or path_exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"):
+                numbers.append(int(name[8:]))
+    return numbers
+
+
 def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    """The highest version number of a versioned store and its rows (0, None when empty)."""
-    all_versions = try_read(spark, path)
-    if all_versions is None or "version" not in all_versions.columns:
-        return 0, None
-    top = all_versions.agg(F.max("version")).first()[0]
-    if top is None:
+    """The highest committed version of a versioned store and its rows (0, None when empty).
+
+    Only the newest version's files are read; a version without a commit
+    marker (a run that failed while writing) is ignored.
+    """
+    numbers = _version_numbers(spark, path)
+    if not numbers:
         return 0, None
-    rows = all_versions.where(F.col("version") == top).drop("version")
-    return int(top), rows
+    top = max(numbers)
+    return top, spark.read.parquet(f"{path.rstrip('/')}/version={top}")
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """A version number no folder of the store uses yet, committed or not."""
+    return max(_version_numbers(spark, path, committed=False), default=0) + 1
 
 
 def write_version(df: DataFrame, path: str, version: int) -> str:

@@ -35,3 +35,16 @@ def test_page_snapshots_append_once(spark, scratch):
     assert back.count() == 2
     assert {r["html"] for r in back.collect()} == {"<html>\r\n</html>", "x"}
     assert {r["capture_date"] for r in back.collect()} == {dt.date(2019, 3, 18)}
+
+
+def test_unfinished_version_is_skipped(spark, scratch):
+    import os
+
+    from harvestlake.sinks.stores import latest_version, next_version, write_version
+
+    store = f"{scratch}/store"
+    write_version(spark.range(3), store, 1)
+    os.makedirs(f"{store}/version=2")  # a run that died before committing
+    version, rows = latest_version(spark, store)
+    assert version == 1 and rows.count() == 3
+    assert next_version(spark, store) == 3
