@@ -12,13 +12,30 @@ from pyspark.sql import functions as F
 
 from harvestlake.functions.dates import java_date_text
 from harvestlake.functions.text import null_as_text
-from harvestlake.operators.common import bounded_broadcast
+from harvestlake.operators.common import bounded_broadcast, dense_index
 
 ORDER_MARKER = "greencrate.example"
 BATCH_SIZE = 500
 RECORD_SEPARATOR = "!#"
 
 
+def number_by_arrival(messages: DataFrame, order: tuple[str, ...] = ("sent_at", "path")) -> DataFrame:
+    """Replace ``seq`` with each message's 1-based arrival rank within its mailbox.
+
+    For archives whose files carry no message number. Rows are ranked over
+    the whole archive with :func:`dense_index` (no task holds a whole
+    mailbox), then each mailbox's first index is subtracted.
+    """
+    keys = [F.col("mailbox").asc(), *[F.col(c).asc_nulls_last() for c in order]]
+    indexed = dense_index(messages.drop("seq"), keys, "_ix")
+    first = indexed.groupBy("mailbox").agg(F.min("_ix").alias("_first"))
+    return (
+        indexed.join(bounded_broadcast(first), "mailbox")
+        .withColumn("seq", (F.col("_ix") - F.col("_first") + 1).cast("bigint"))
+        .drop("_ix", "_first")
+    )
+
+
 def in_seq_range(messages: DataFrame, seq_range: tuple[int, int] | None) -> DataFrame:
     """Messages whose number lies in an inclusive range (all when no range)."""
     if seq_range is None:

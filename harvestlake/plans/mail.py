@@ -53,16 +53,21 @@ def _write_order_mail(spark: SparkSession, data_dir: str, out: str, marker: str
 
 def order_mail_from_archive_job(spark: SparkSession, archive_root: str, out_dir: str | None = None,
                                 marker: str = mail.ORDER_MARKER, size: int = mail.BATCH_SIZE,
-                                seq_range: tuple[int, int] | None = None) -> DataFrame:
+                                seq_range: tuple[int, int] | None = None,
+                                number_by_arrival: bool = False) -> DataFrame:
     """The order-mail job over a raw ``.eml`` archive instead of an exported table.
 
     Messages are decoded once and written as a table (cutting the Python
     decoding out of the lineage), then batched, filtered and written exactly
     as :func:`order_mail_job` does. The message number comes from the archive
-    header named in :mod:`harvestlake.sources.mail_archive`.
+    header named in :mod:`harvestlake.sources.mail_archive`, or, with
+    ``number_by_arrival``, from each message's rank by sent time and path
+    within its mailbox.
     """
     out = run_dir(spark, "order_mail_archive", out_dir)
     decoded = read_mail_archive(spark, archive_root).where(F.col("error").isNull())
+    if number_by_arrival:
+        decoded = mail.number_by_arrival(decoded)
     write_table(conform(decoded.drop("path", "error"), "mail_messages"), f"{out}/messages")
     messages = spark.read.parquet(f"{out}/messages")
     write_table(mail.order_messages(messages, marker, size, seq_range), f"{out}/orders")

@@ -110,3 +110,13 @@ def test_latest_messages_with_sparse_and_dense_numbers(spark):
     want = sorted([("dense", 300), ("dense", 300)] + [("dense", i) for i in range(292, 300)]
                   + [("sparse", i * 1000) for i in range(41, 51)])
     assert got == want
+
+
+def test_number_by_arrival(spark):
+    import datetime as dt
+
+    rows = [("INBOX", "p3", dt.datetime(2019, 1, 3)), ("INBOX", "p1", dt.datetime(2019, 1, 1)),
+            ("INBOX", "p2", dt.datetime(2019, 1, 1)), ("Archive", "q1", None), ("Archive", "q0", dt.datetime(2018, 1, 1))]
+    df = spark.createDataFrame(rows, "mailbox string, path string, sent_at timestamp").withColumn("seq", F.lit(None).cast("bigint"))
+    got = {r["path"]: r["seq"] for r in mail.number_by_arrival(df.repartition(3)).collect()}
+    assert got == {"p1": 1, "p2": 2, "p3": 3, "q0": 1, "q1": 2}
