@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestlake.operators import catalog
 from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_table
+from harvestlake.sources.files import read_catalog_file, read_product_list
 from harvestlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,3 +49,16 @@ def price_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     products = _products(spark, data_dir)
     write_table(catalog.unmatched_products(products, entries), f"{out}/unmatched")
     return catalog.price_requests(catalog.commodity_lookup(products, entries), **params)
+
+
+def price_requests_from_files(spark: SparkSession, catalog_path: str, products_path: str,
+                              out_dir: str | None = None, **params: str) -> DataFrame:
+    """Request URLs from a ``name=code`` catalogue file and a product-list file.
+
+    Unmatched products are written apart, as in :func:`price_requests_job`.
+    """
+    out = run_dir(spark, "price_requests", out_dir)
+    entries = catalog.catalog_entries(read_catalog_file(spark, catalog_path))
+    products = read_product_list(spark, products_path)
+    write_table(catalog.unmatched_products(products, entries), f"{out}/unmatched")
+    return catalog.price_requests(catalog.commodity_lookup(products, entries), **params)

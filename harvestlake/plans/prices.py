@@ -12,6 +12,7 @@ from harvestlake.operators import catalog, prices
 from harvestlake.session import new_work_dir
 from harvestlake.sinks.files import write_table
 from harvestlake.sinks.stores import append_counted, latest_version, next_version, try_read, write_version
+from harvestlake.sources.files import read_saved_pages
 from harvestlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,22 @@ def market_prices_job(spark: SparkSession, data_dir: str, store: str | None = No
     return records
 
 
+def market_prices_from_folder(spark: SparkSession, folder: str, store: str | None = None, fmt: str = "parquet",
+                              options: dict | None = None, glob: str = "*.htm*") -> DataFrame:
+    """Price records from a folder of saved market-report pages (one HTML file per page).
+
+    The records are written once and appended to the store, as in
+    :func:`market_prices_job`.
+    """
+    out = new_work_dir(spark, "market_prices")
+    pages = read_saved_pages(spark, folder, glob, feed=prices.MARKET_FEED)
+    write_table(prices.market_prices(pages), f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    written = append_counted(records, store or f"{out}/store", fmt=fmt, options=options)
+    log.info("market prices from %s: %d records appended", folder, written)
+    return records
+
+
 def market_prices_line_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.market_prices_line_blocks(_pages(spark, data_dir))
 

@@ -51,18 +51,29 @@ def read_saved_pages(spark: SparkSession, folder: str, glob: str = "*.htm*", fee
     )
 
 
-def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
-    """A ``name=code`` catalogue file as numbered lines (line_no from 1, line).
+def read_numbered_lines(spark: SparkSession, path: str, value_col: str = "line") -> DataFrame:
+    """A small text file as numbered lines (line_no from 1, ``value_col``).
 
-    Line numbers must come from the file's own order, so each file is read
-    whole and split into lines inside its row (a catalogue is small).
+    Line numbers must come from the file's own order, so the file is read
+    whole and split into lines inside its row; this suits small lists such as
+    a catalogue or a product list, not fact data.
     """
     whole = spark.read.text(path, wholetext=True)
-    lines = whole.select(F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
-    numbered = lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = whole.select(F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", value_col))
+    numbered = lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), value_col)
     # A trailing line break leaves one empty last line, which a text editor would not show.
     last = numbered.agg(F.max("line_no")).scalar()
-    return numbered.where(~((F.col("line_no") == last) & (F.col("line") == "")))
+    return numbered.where(~((F.col("line_no") == last) & (F.col(value_col) == "")))
+
+
+def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """A ``name=code`` catalogue file as numbered lines (line_no, line)."""
+    return read_numbered_lines(spark, path, "line")
+
+
+def read_product_list(spark: SparkSession, path: str) -> DataFrame:
+    """A product list, one product per line, as (line_no, product)."""
+    return read_numbered_lines(spark, path, "product")
 
 
 def read_order_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,23 @@ def test_storefront_csv_keeps_text(spark, scratch):
     assert row["shipto_person_postal_code"] == "01234" and row["order_shipping"] == "30.00"
     assert row["order_comments"] == 'Leave at gate, "thanks"\nRing twice'
     assert row["email"] == "A@X.EXAMPLE" and row["coupon_code"] is None
+
+
+def test_jobs_over_plain_files(spark, scratch):
+    from harvestlake.plans.catalog import price_requests_from_files
+    from harvestlake.plans.prices import market_prices_from_folder
+    from test_prices import GOOD, tr
+
+    with open(f"{scratch}/catalog.properties", "w") as fh:
+        fh.write("Commodity=Value\nOnion=1\nOnion Green=6\nCoconut=2\n")
+    with open(f"{scratch}/products.txt", "w") as fh:
+        fh.write("Onion\t\nMint\nCoconut\n")
+    urls = {r["line_no"]: r["code"] for r in price_requests_from_files(
+        spark, f"{scratch}/catalog.properties", f"{scratch}/products.txt", out_dir=scratch).collect()}
+    assert urls == {1: 1, 3: 2}
+    os.makedirs(f"{scratch}/pages")
+    with open(f"{scratch}/pages/day1.html", "w") as fh:
+        fh.write("<table>\n" + tr(GOOD) + "\n</table>\n")
+    records = market_prices_from_folder(spark, f"{scratch}/pages", store=f"{scratch}/store").collect()
+    assert [r["commodity"] for r in records] == ["Onion"]
+    assert spark.read.parquet(f"{scratch}/store").count() == 1
