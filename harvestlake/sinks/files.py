@@ -42,9 +42,12 @@ def write_demand_csv(demand: DataFrame, path: str) -> None:
 def write_basket_csv(members: DataFrame, path: str, flatten_commas: bool = False) -> None:
     """One CSV with a header per basket (``basket=<name>`` folders); nulls as 'null'.
 
-    Rows of a basket are gathered into one task so each basket is one file.
-    With ``flatten_commas`` commas inside text values become spaces, as older
-    readers that split on commas expect.
+    Rows of a basket are gathered by a rebalance on the basket, so each
+    basket is written as one file; only a basket too large for one task is
+    split by adaptive execution into several files in its folder, instead of
+    funnelling it through a single writer. With ``flatten_commas`` commas
+    inside text values become spaces, as older readers that split on commas
+    expect.
     """
     out = members
     if flatten_commas:
@@ -53,7 +56,7 @@ def write_basket_csv(members: DataFrame, path: str, flatten_commas: bool = False
             for c, t in members.dtypes
         ])
     (
-        out.repartition("basket")
+        out.hint("rebalance", "basket")
         .write.mode("errorifexists")
         .partitionBy("basket")
         .option("header", True)
