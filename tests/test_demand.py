@@ -140,3 +140,18 @@ def test_storefront_demand_reads_whole_number_quantities(spark):
     got = {(r["product"], r["unit"]): (r["sum_qty"], r["lines"]) for r in demand.storefront_product_demand(df).collect()}
     assert got[("Onion", "kg")] == (2.0, 3)
     assert got[("Lemon", None)] == (None, 1)
+
+
+def test_demand_from_csv_with_inferred_integer_prices(spark, scratch):
+    from harvestlake.sources.files import csv_scan
+
+    path = f"{scratch}/orders.csv"
+    with open(path, "w") as fh:
+        fh.write("order_number,line_no,category,label,items,sku,options,item_cost,current_price\n"
+                 "1,1,Veg,Onion - 1 kg,2,,,20,30\n1,2,Veg,Onion - 500 g,,,,10,18\n")
+    df = csv_scan(spark, path)
+    assert dict(df.dtypes)["current_price"] == "int"
+    (row,) = demand.product_demand(df).collect()
+    assert row["sum_qty"] == pytest.approx(2.0) and row["unit_cost"] == pytest.approx(30.0)
+    lines = {r["line_no"]: r for r in demand.order_lines(df).collect()}
+    assert lines[2]["items"] == 0 and isinstance(lines[1]["current_price"], float)
