@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harvestlake.functions.text import unescape_line_breaks
+from harvestlake.sources.tables import schema_of
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None,
@@ -93,3 +94,16 @@ def read_order_batches(spark: SparkSession, folder: str) -> DataFrame:
         F.get(parts, 1).alias("sent_text"),
         F.get(parts, 2).alias("body"),
     )
+
+
+def read_play_log_tsv(spark: SparkSession, path: str,
+                      timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ssXXX") -> DataFrame:
+    """A tab-separated listening log without a header: user, time, artist id and name, track id and name."""
+    return (
+        spark.read.schema(schema_of("play_log"))
+        .option("sep", "\t")
+        .option("header", False)
+        .option("quote", "")
+        .option("timestampFormat", timestamp_format)
+        .csv(path)
+    )

@@ -87,3 +87,11 @@ def test_append_counts_and_versioned_store(spark, scratch):
     version, rows = stores.latest_version(spark, vstore)
     assert version == 2 and rows.count() == 2
     assert os.path.isdir(f"{vstore}/version=1")
+
+
+def test_basket_csv_can_flatten_commas(spark, scratch):
+    df = spark.createDataFrame([("a", 1, "X,Y,RAW", None)], "basket string, food_id long, description string, fat_g double")
+    out = f"{scratch}/flat"
+    files.write_basket_csv(df, out, flatten_commas=True)
+    (path,) = glob.glob(f"{out}/basket=a/part-*.csv")
+    assert open(path).read().splitlines()[1] == "1,X Y RAW,null"

@@ -88,3 +88,19 @@ def test_jobs_over_plain_files(spark, scratch):
     records = market_prices_from_folder(spark, f"{scratch}/pages", store=f"{scratch}/store").collect()
     assert [r["commodity"] for r in records] == ["Onion"]
     assert spark.read.parquet(f"{scratch}/store").count() == 1
+
+
+def test_play_log_tsv(spark, scratch):
+    from harvestlake.operators.recommend import play_counts
+
+    path = f"{scratch}/plays.tsv"
+    # Listener and track ids are made up for the test.
+    with open(path, "w") as fh:
+        fh.write("u1\t2019-05-04T23:08:57Z\ta1\tSome Artist\tt1\tA \"quoted\", title\n"
+                 "u1\t2019-05-05T10:00:00Z\ta1\tSome Artist\tt1\tA \"quoted\", title\n"
+                 "u2\t\ta2\t\tt2\t\n")
+    plays = files.read_play_log_tsv(spark, path)
+    rows = sorted(plays.collect(), key=lambda r: (r["user_id"], str(r["ts"])))
+    assert rows[0]["track_name"] == 'A "quoted", title' and rows[0]["ts"].hour == 23
+    assert rows[2]["ts"] is None and rows[2]["track_id"] == "t2"
+    assert {(r["user_id"], r["track_id"]): r["plays"] for r in play_counts(plays).collect()} == {("u1", "t1"): 2, ("u2", "t2"): 1}
