@@ -62,7 +62,9 @@ def with_batches(messages: DataFrame, size: int = BATCH_SIZE, newest_first: bool
     bounds = messages.groupBy("mailbox").agg(bound.alias("_bound"))
     joined = messages.join(bounded_broadcast(bounds), "mailbox")
     offset = (F.col("_bound") - F.col("seq")) if newest_first else (F.col("seq") - F.col("_bound"))
-    return joined.withColumn("batch_id", F.floor(offset / F.lit(size)).cast("bigint")).drop("_bound")
+    # Exact integer division: offsets are never negative, so this is the floor.
+    batch = joined.withColumn("_offset", offset).withColumn("batch_id", F.expr(f"_offset div {int(size)}"))
+    return batch.drop("_bound", "_offset")
 
 
 def message_record(subject: Column, sent_at: Column, body: Column) -> Column:
@@ -118,7 +120,7 @@ def with_running_sum(df: DataFrame, key: str, order: str, value: str, out: str,
     over block totals, so the largest window holds ``block`` rows or one row
     per block, never a whole key.
     """
-    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    blocked = df.withColumn("_block", F.expr(f"`{order}` div {int(block)}"))
     totals = blocked.groupBy(key, "_block").agg(F.sum(value).alias("_block_total"))
     before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, "_block", F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_offset"))

@@ -120,3 +120,11 @@ def test_number_by_arrival(spark):
     df = spark.createDataFrame(rows, "mailbox string, path string, sent_at timestamp").withColumn("seq", F.lit(None).cast("bigint"))
     got = {r["path"]: r["seq"] for r in mail.number_by_arrival(df.repartition(3)).collect()}
     assert got == {"p1": 1, "p2": 2, "p3": 3, "q0": 1, "q1": 2}
+
+
+def test_batches_are_exact_for_large_message_numbers(spark):
+    big = 10**15
+    rows = [("INBOX", big - i) for i in (0, 499, 500, 999, 1000)]
+    df = spark.createDataFrame(rows, "mailbox string, seq bigint")
+    got = {r["seq"]: r["batch_id"] for r in mail.with_batches(df, 500).collect()}
+    assert got == {big: 0, big - 499: 0, big - 500: 1, big - 999: 1, big - 1000: 2}
