@@ -87,7 +87,9 @@ def late_sales_report(sales: DataFrame) -> DataFrame:
     the streaming daily spend has to cover. Rows missing either time are left
     out.
     """
-    lag = F.floor((F.unix_micros("received_at") - F.unix_micros("order_date")) / F.lit(DAY_MICROS))
+    diff = F.unix_micros("received_at") - F.unix_micros("order_date")
+    # Exact floor division, also for rows received before their order time.
+    lag = (diff - F.pmod(diff, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)
     return (
         sales.where(F.col("order_date").isNotNull() & F.col("received_at").isNotNull())
         .groupBy(lag.cast("bigint").alias("lag_days"))
