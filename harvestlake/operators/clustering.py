@@ -104,8 +104,10 @@ def order_clustering(features: DataFrame, k: int = 20, seed: int = 1, max_iter:
     vec = split.withColumn("features_vec", array_to_vector(F.col("features")))
     train = vec.where("is_train")
     test = vec.where("NOT is_train")
+    # The features are short dense vectors, for which the blocked solver
+    # (matrix products per block of rows) is faster than row by row.
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features_vec",
-                   predictionCol="cluster").fit(train)
+                   predictionCol="cluster", solver="block").fit(train)
     centers = centers_frame(spark, model)
     scored = (
         model.transform(test)
