@@ -34,4 +34,4 @@ def stable_sum(c: Column) -> Column:
 def stable_avg(c: Column) -> Column:
     """Mean of the non-null values of a double column, independent of partitioning."""
     c = c.cast("double")
-    return stable_sum(c) / F.count(c)
+    return F.try_divide(stable_sum(c), F.count(c))
