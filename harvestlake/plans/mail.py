@@ -32,13 +32,12 @@ def order_mail_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     exactly one batch.
     """
     out = run_dir(spark, "order_mail", out_dir)
-    return _write_order_mail(spark, data_dir, out, marker, size, seq_range)
+    return _write_order_mail(spark, _messages(spark, data_dir), out, marker, size, seq_range)
 
 
-def _write_order_mail(spark: SparkSession, data_dir: str, out: str, marker: str = mail.ORDER_MARKER,
+def _write_order_mail(spark: SparkSession, messages: DataFrame, out: str, marker: str = mail.ORDER_MARKER,
                       size: int = mail.BATCH_SIZE, seq_range: tuple[int, int] | None = None) -> DataFrame:
     """Write the order rows, batch files and summary into ``out`` (a new run folder)."""
-    messages = _messages(spark, data_dir)
     write_table(mail.order_messages(messages, marker, size, seq_range), f"{out}/orders")
     orders = spark.read.parquet(f"{out}/orders")
     write_text_batches(orders, f"{out}/batches", ["mailbox", "batch_id"])
@@ -70,11 +69,7 @@ def order_mail_from_archive_job(spark: SparkSession, archive_root: str, out_dir:
         decoded = mail.number_by_arrival(decoded)
     write_table(conform(decoded.drop("path", "error"), "mail_messages"), f"{out}/messages")
     messages = spark.read.parquet(f"{out}/messages")
-    write_table(mail.order_messages(messages, marker, size, seq_range), f"{out}/orders")
-    orders = spark.read.parquet(f"{out}/orders")
-    write_text_batches(orders, f"{out}/batches", ["mailbox", "batch_id"])
-    write_table(mail.mail_batch_summary(messages, marker, size, seq_range), f"{out}/summary")
-    return orders
+    return _write_order_mail(spark, messages, out, marker, size, seq_range)
 
 
 def order_batch_records_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,7 +79,7 @@ def order_batch_records_job(spark: SparkSession, data_dir: str, out_dir: str | N
     batches lost nothing and that their line-break escaping reverses.
     """
     out = run_dir(spark, "order_batch_records", out_dir)
-    _write_order_mail(spark, data_dir, out)
+    _write_order_mail(spark, _messages(spark, data_dir), out)
     return read_order_batches(spark, f"{out}/batches")
 
 
