@@ -34,8 +34,14 @@ def market_prices_job(spark: SparkSession, data_dir: str, store: str | None = No
     Spark data source, such as a document-database connector, works). The
     records of this run are written once, appended from there, and counted.
     """
+    return _extract_and_append(spark, _pages(spark, data_dir), store, fmt, options)
+
+
+def _extract_and_append(spark: SparkSession, pages: DataFrame, store: str | None, fmt: str,
+                        options: dict | None) -> DataFrame:
+    """Write a run's price records once, append them to the store and count them."""
     out = new_work_dir(spark, "market_prices")
-    write_table(prices.market_prices(_pages(spark, data_dir)), f"{out}/records")
+    write_table(prices.market_prices(pages), f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     written = append_counted(records, store or f"{out}/store", fmt=fmt, options=options)
     log.info("market prices: %d records appended", written)
@@ -49,13 +55,8 @@ def market_prices_from_folder(spark: SparkSession, folder: str, store: str | Non
     The records are written once and appended to the store, as in
     :func:`market_prices_job`.
     """
-    out = new_work_dir(spark, "market_prices")
     pages = read_saved_pages(spark, folder, glob, feed=prices.MARKET_FEED)
-    write_table(prices.market_prices(pages), f"{out}/records")
-    records = spark.read.parquet(f"{out}/records")
-    written = append_counted(records, store or f"{out}/store", fmt=fmt, options=options)
-    log.info("market prices from %s: %d records appended", folder, written)
-    return records
+    return _extract_and_append(spark, pages, store, fmt, options)
 
 
 def market_prices_line_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
