@@ -251,3 +251,37 @@ def product_market_prices(lookup: DataFrame, store: DataFrame) -> DataFrame:
         F.coalesce("markets", F.lit(0)).cast("bigint").alias("markets"),
         "avg_modal", "min_price", "max_price",
     )
+
+
+SERIES_KEY = ["district", "market", "commodity", "variety", "grade"]
+
+
+def price_movers(store: DataFrame, top_n: int = 5) -> DataFrame:
+    """Per date, the ``top_n`` largest rises and falls of the modal price.
+
+    A series is one market's commodity, variety and grade. Each record is
+    compared with the series' previous dated record; the change is relative
+    to that earlier modal price. Ties are broken by the series key so the
+    report repeats. The per-series window holds one series' dates, and the
+    per-date ranking keeps only ``top_n`` rows per date and task before its
+    shuffle.
+    """
+    series = Window.partitionBy(*SERIES_KEY).orderBy("price_date")
+    changes = (
+        store.where(F.col("modal_price").isNotNull())
+        .select(*SERIES_KEY, "price_date", "modal_price",
+                F.lag("price_date").over(series).alias("prev_date"),
+                F.lag("modal_price").over(series).alias("prev_modal"))
+        .where(F.col("prev_modal").isNotNull() & (F.col("prev_modal") != 0))
+        .withColumn("pct_change", (F.col("modal_price") - F.col("prev_modal")) / F.col("prev_modal"))
+    )
+    tie = [F.col(c).asc_nulls_first() for c in SERIES_KEY]
+    ranked = []
+    for direction, order in (("gain", F.col("pct_change").desc()), ("loss", F.col("pct_change").asc())):
+        w = Window.partitionBy("price_date").orderBy(order, *tie)
+        picked = changes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+        ranked.append(picked.withColumn("direction", F.lit(direction)))
+    return ranked[0].unionByName(ranked[1]).select(
+        "price_date", "direction", F.col("rank").cast("int").alias("rank"), *SERIES_KEY,
+        "prev_date", "prev_modal", "modal_price", "pct_change",
+    )

@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "modal_price_quantiles_approx": prices.modal_price_quantiles_approx_job,
     "page_snapshot_store": prices.page_snapshot_store_job,
     "product_market_prices": prices.product_market_prices_job,
+    "price_movers": prices.price_movers_job,
     "order_mail": mail.order_mail_job,
     "order_mail_export": mail.order_mail_export_job,
     "order_batch_records": mail.order_batch_records_job,

@@ -108,6 +108,10 @@ def modal_price_quantiles_approx_job(spark: SparkSession, data_dir: str) -> Data
     return prices.modal_price_quantiles_approx(prices.market_prices(_pages(spark, data_dir)))
 
 
+def price_movers_job(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
+    return prices.price_movers(_merged(spark, data_dir), top_n)
+
+
 def product_market_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = catalog.catalog_entries(read_table(spark, data_dir, "commodity_lines"))
     lookup = catalog.commodity_lookup(read_table(spark, data_dir, "price_products"), entries)
