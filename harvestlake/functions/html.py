@@ -7,6 +7,8 @@ no per-row Python runs. Nested tables and ``rowspan`` are outside this reader.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +19,21 @@ CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
 # A header cell opens with <th>.
 HEADER_CELL_PATTERN = r"(?i)<th\b"
 
+
+def element_pattern(tags: tuple[str, ...]) -> str:
+    """Pattern for the inner HTML of elements with any of ``tags`` (any case, attributes allowed)."""
+    names = "|".join(re.escape(t) for t in tags)
+    return rf"(?is)<(?:{names})\b[^>]*>(.*?)</(?:{names})\s*>"
+
+
 # Character references decoded in cell text, '&amp;' last so '&amp;lt;' stays '&lt;'.
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
 
 
-def table_rows(html: Column) -> Column:
-    """Array of the inner HTML of every table row, in page order."""
-    return F.regexp_extract_all(html, F.lit(ROW_PATTERN), 1)
+def table_rows(html: Column, row_tags: tuple[str, ...] = ("tr",)) -> Column:
+    """Array of the inner HTML of every row element, in page order."""
+    pattern = ROW_PATTERN if row_tags == ("tr",) else element_pattern(row_tags)
+    return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
 def clean_cell(text: Column) -> Column:
@@ -38,9 +48,10 @@ def clean_cell(text: Column) -> Column:
     return F.when(out != "", out)
 
 
-def row_cells(row_html: Column) -> Column:
+def row_cells(row_html: Column, cell_tags: tuple[str, ...] = ("td", "th")) -> Column:
     """Array of cleaned cell texts of one row."""
-    return F.transform(F.regexp_extract_all(row_html, F.lit(CELL_PATTERN), 1), clean_cell)
+    pattern = CELL_PATTERN if set(cell_tags) == {"td", "th"} else element_pattern(cell_tags)
+    return F.transform(F.regexp_extract_all(row_html, F.lit(pattern), 1), clean_cell)
 
 
 def is_header_row(row_html: Column) -> Column:

@@ -28,16 +28,19 @@ RECORD_CELLS = 10
 PRICE_FIELDS = ["district", "market", "commodity", "variety", "grade"]
 
 
-def html_table_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def html_table_rows(pages: DataFrame, keep: tuple[str, ...] = (), row_tags: tuple[str, ...] = ("tr",),
+                    cell_tags: tuple[str, ...] = ("td", "th")) -> DataFrame:
     """Every table row of every page: (page_id, row_no, header, cells), plus ``keep`` page columns.
 
-    Cells are parsed inside the generator's input, so each row's cells are
-    computed once and later filters and field reads refer to them instead of
-    re-running the cell expressions.
+    Rows and cells are ``<tr>`` and ``<td>``/``<th>`` elements by default;
+    other tags (list items, say) can be named instead. Cells are parsed
+    inside the generator's input, so each row's cells are computed once and
+    later filters and field reads refer to them instead of re-running the
+    cell expressions.
     """
     parsed = F.transform(
-        table_rows(F.col("html")),
-        lambda r: F.struct(is_header_row(r).alias("header"), row_cells(r).alias("cells")),
+        table_rows(F.col("html"), row_tags),
+        lambda r: F.struct(is_header_row(r).alias("header"), row_cells(r, cell_tags).alias("cells")),
     )
     rows = spread(pages).select("page_id", *keep, F.posexplode(parsed).alias("pos", "row"))
     return rows.select(
@@ -116,32 +119,37 @@ def page_lines(pages: DataFrame) -> DataFrame:
     )
 
 
-def line_blocks(pages: DataFrame) -> DataFrame:
+def line_blocks(pages: DataFrame, open_tag: str = "<tr>", close_tag: str = "</tr>",
+                block_marker: str = "<tr>") -> DataFrame:
     """Kept lines of the line-block reading, each with its block number.
 
-    A flag per page turns on at a line holding '<TR>' (any case) and off at a
-    line holding '</TR>' (any case, tested after the opening tag). Kept lines
-    are those with the flag on after the line. Blocks count kept lines that
-    hold lower-case '<tr>', so an upper-case '<TR>' row joins the previous
-    block. The running state is a window per page ordered by line number.
+    A flag per page turns on at a line holding ``open_tag`` (any case) and
+    off at a line holding ``close_tag`` (any case, tested after the opening
+    tag). Kept lines are those with the flag on after the line. Blocks count
+    kept lines that hold ``block_marker`` exactly as written, so with the
+    defaults an upper-case '<TR>' row joins the previous block. The running
+    state is a window per page ordered by line number.
     """
     lines = page_lines(pages)
     upper = F.upper(F.col("line"))
-    event = F.when(upper.contains("</TR>"), F.lit(False)).when(upper.contains("<TR>"), F.lit(True))
+    event = (
+        F.when(upper.contains(close_tag.upper()), F.lit(False))
+        .when(upper.contains(open_tag.upper()), F.lit(True))
+    )
     per_page = Window.partitionBy("page_id").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     flagged = lines.withColumn("_on", F.last(event, ignorenulls=True).over(per_page))
     kept = flagged.where(F.col("_on"))
-    opens = F.col("line").contains("<tr>").cast("int")
+    opens = F.col("line").contains(block_marker).cast("int")
     return kept.select(
         "page_id", "line_no", "line", F.sum(opens).over(per_page).cast("bigint").alias("block")
     )
 
 
-def line_block_records(pages: DataFrame) -> DataFrame:
-    """The kept lines of each (page, block), in page order."""
-    grouped = line_blocks(pages).groupBy("page_id", "block").agg(
+def line_block_records(pages: DataFrame, **markers: str) -> DataFrame:
+    """The kept lines of each (page, block), in page order (markers as in :func:`line_blocks`)."""
+    grouped = line_blocks(pages, **markers).groupBy("page_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
     )
     return grouped.select("page_id", "block", F.col("_lines.line").alias("lines"))

@@ -116,3 +116,18 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             v = approx[commodity][col]
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (commodity, q)
+
+
+def test_rows_and_cells_of_other_tags(spark):
+    html = "<ul><li><span>Onion</span><b>20</b></li>\n<LI><span>Okra &amp; more</span></LI></ul>"
+    rows = sorted(prices.html_table_rows(pages(spark, [html]), row_tags=("li",), cell_tags=("span", "b")).collect(),
+                  key=lambda r: r["row_no"])
+    assert [r["cells"] for r in rows] == [["Onion", "20"], ["Okra & more"]]
+
+
+def test_line_block_markers(spark):
+    lines = ["<item>", "a", "</item>", "<ITEM>", "b", "</item>"]
+    df = pages(spark, ["\n".join(lines)])
+    got = {r["block"]: r["lines"] for r in prices.line_block_records(
+        df, open_tag="<item>", close_tag="</item>", block_marker="<item>").collect()}
+    assert got == {1: ["<item>", "a", "<ITEM>", "b"]}
