@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.html import (
+    PRICE_DATE_FORMAT,
     clean_cell,
     is_header_row,
     price_date,
@@ -58,29 +59,33 @@ def market_rows(pages: DataFrame, feed: str = MARKET_FEED, keep: tuple[str, ...]
     return html_table_rows(market, keep).where(~F.col("header"))
 
 
-def _record_fields(cells: Column) -> list:
-    """The nine typed fields from cells 2-10 (1-based); cell 1 is a serial number."""
+def _record_fields(cells: Column, offset: int = 1, date_format: str = PRICE_DATE_FORMAT) -> list:
+    """The nine typed fields from the cells after the first ``offset`` ones (a serial number by default)."""
     def cell(i: int) -> Column:
-        return F.get(cells, i - 1)
+        return F.get(cells, offset + i - 1)
 
     return [
-        *[cell(2 + i).alias(name) for i, name in enumerate(PRICE_FIELDS)],
-        price_value(cell(7)).alias("min_price"),
-        price_value(cell(8)).alias("max_price"),
-        price_value(cell(9)).alias("modal_price"),
-        price_date(cell(10)).alias("price_date"),
+        *[cell(1 + i).alias(name) for i, name in enumerate(PRICE_FIELDS)],
+        price_value(cell(6)).alias("min_price"),
+        price_value(cell(7)).alias("max_price"),
+        price_value(cell(8)).alias("modal_price"),
+        price_date(cell(9), date_format).alias("price_date"),
     ]
 
 
-def market_prices(pages: DataFrame, feed: str = MARKET_FEED, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed price records, one per table row with at least ten cells.
+def market_prices(pages: DataFrame, feed: str = MARKET_FEED, keep: tuple[str, ...] = (), offset: int = 1,
+                  date_format: str = PRICE_DATE_FORMAT) -> DataFrame:
+    """Typed price records, one per table row with all its cells.
 
-    Bad prices and dates become null; nothing is deduplicated, so a page
-    saved twice yields its records twice (under two page ids). ``keep``
-    names page columns to carry along (such as ``captured_at``).
+    By default a record row has a serial number and nine fields (ten
+    cells), dates read like '18 Mar 2019'; ``offset`` and ``date_format``
+    describe other layouts. Bad prices and dates become null; nothing is
+    deduplicated, so a page saved twice yields its records twice (under two
+    page ids). ``keep`` names page columns to carry along (such as
+    ``captured_at``).
     """
-    rows = market_rows(pages, feed, keep).where(F.size("cells") >= RECORD_CELLS)
-    return rows.select("page_id", "row_no", *_record_fields(F.col("cells")), *keep)
+    rows = market_rows(pages, feed, keep).where(F.size("cells") >= offset + len(PRICE_FIELDS) + 4)
+    return rows.select("page_id", "row_no", *_record_fields(F.col("cells"), offset, date_format), *keep)
 
 
 def price_row_rejects(pages: DataFrame, feed: str = MARKET_FEED) -> DataFrame:

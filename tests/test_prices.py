@@ -131,3 +131,9 @@ def test_line_block_markers(spark):
     got = {r["block"]: r["lines"] for r in prices.line_block_records(
         df, open_tag="<item>", close_tag="</item>", block_marker="<item>").collect()}
     assert got == {1: ["<item>", "a", "<ITEM>", "b"]}
+
+
+def test_record_layout_parameters(spark):
+    cells = ["North", "Central", "Onion", "Local", "FAQ", "800", "1200", "1000", "2019-03-18"]
+    recs = prices.market_prices(pages(spark, [tr(cells)]), offset=0, date_format="yyyy-MM-dd").collect()
+    assert len(recs) == 1 and recs[0]["district"] == "North" and recs[0]["price_date"] == dt.date(2019, 3, 18)
