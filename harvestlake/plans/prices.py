@@ -96,26 +96,31 @@ def price_history_merge_job(spark: SparkSession, data_dir: str, store: str | Non
     return merged.select(*prices.PRICE_STORE_COLUMNS)
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The merged price records: the latest version of ``store`` if given, else merged from all pages."""
+    if store is not None:
+        _, current = latest_version(spark, store)
+        if current is not None:
+            return current.select(*prices.PRICE_STORE_COLUMNS)
     return prices.price_history_merge(_pages(spark, data_dir))
 
 
-def commodity_daily_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prices.commodity_daily_prices(_merged(spark, data_dir))
+def commodity_daily_prices_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return prices.commodity_daily_prices(_merged(spark, data_dir, store))
 
 
 def modal_price_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.modal_price_quantiles_approx(prices.market_prices(_pages(spark, data_dir)))
 
 
-def price_movers_job(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
-    return prices.price_movers(_merged(spark, data_dir), top_n)
+def price_movers_job(spark: SparkSession, data_dir: str, top_n: int = 5, store: str | None = None) -> DataFrame:
+    return prices.price_movers(_merged(spark, data_dir, store), top_n)
 
 
-def product_market_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_market_prices_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     entries = catalog.catalog_entries(read_table(spark, data_dir, "commodity_lines"))
     lookup = catalog.commodity_lookup(read_table(spark, data_dir, "price_products"), entries)
-    return prices.product_market_prices(lookup, _merged(spark, data_dir))
+    return prices.product_market_prices(lookup, _merged(spark, data_dir, store))
 
 
 def store_page_snapshots(spark: SparkSession, pages: DataFrame, store: str) -> int:

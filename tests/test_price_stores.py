@@ -48,3 +48,13 @@ def test_unfinished_version_is_skipped(spark, scratch):
     version, rows = latest_version(spark, store)
     assert version == 1 and rows.count() == 3
     assert next_version(spark, store) == 3
+
+
+def test_summaries_read_the_store(spark, sf001, scratch):
+    from harvestlake.plans import prices as price_plans
+
+    store = f"{scratch}/store"
+    price_plans.price_history_merge_job(spark, sf001, store=store)
+    from_store = price_plans.commodity_daily_prices_job(spark, sf001, store=store)
+    from_pages = price_plans.commodity_daily_prices_job(spark, sf001)
+    assert sorted(map(str, from_store.collect())) == sorted(map(str, from_pages.collect()))
