@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +36,29 @@ def read_sales_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.csv(folder)
 
 
-def write_complete_snapshots(result: DataFrame, out: str):
-    """A foreachBatch function writing each trigger's complete result to ``out/epoch=<id>``.
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    """Subfolders of ``folder`` that hold a committed write (a ``_SUCCESS`` marker)."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted(n for n in names if path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
+def write_complete_snapshots(out: str):
+    """A foreachBatch function writing each trigger's complete result under ``out/epoch=<id>``.
 
-    A micro-batch replayed after a failure finds its committed folder and
-    writes nothing again, so each epoch is written exactly once.
+    Each attempt writes its own ``attempt=<id>`` folder. A micro-batch
+    replayed after a failure finds a committed attempt and writes nothing
+    again; an attempt cut off half-way is simply never read.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{out}/epoch={epoch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        epoch = f"{out}/epoch={epoch_id}"
+        if _committed(batch.sparkSession, epoch):
             return
-        batch.write.mode("errorifexists").parquet(target)
+        batch.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex[:12]}")
 
     return write
 
@@ -66,15 +80,26 @@ def daily_spend_stream(sales: DataFrame, out: str | None, checkpoint: str, query
         .option("checkpointLocation", checkpoint)
     )
     if sink == "snapshots":
-        return writer.foreachBatch(write_complete_snapshots(result, out))
+        return writer.foreachBatch(write_complete_snapshots(out))
     return writer.format(sink)
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The most recent complete result written by :func:`daily_spend_stream`."""
-    snapshots = spark.read.parquet(out)
-    last = snapshots.agg(F.max("epoch")).first()[0]
-    return snapshots.where(F.col("epoch") == last).drop("epoch")
+    epochs = [int(n.split("=", 1)[1]) for n in _all_epochs(spark, out)]
+    for epoch in sorted(epochs, reverse=True):
+        attempts = _committed(spark, f"{out}/epoch={epoch}")
+        if attempts:
+            return spark.read.parquet(f"{out}/epoch={epoch}/{attempts[0]}")
+    raise FileNotFoundError(f"no committed snapshot under {out}")
+
+
+def _all_epochs(spark: SparkSession, out: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith("epoch=")]
 
 
 def daily_spend_watermarked(sales: DataFrame, out: str, checkpoint: str, delay: str = "1 day",

@@ -113,3 +113,13 @@ def test_started_stream_runs_until_stopped(spark, scratch):
         assert [r["spend"] for r in sales_stream.latest_snapshot(spark, out).collect()] == [1.5]
     finally:
         query.stop()
+
+
+def test_snapshot_writer_skips_half_written_attempts(spark, scratch):
+    out = f"{scratch}/snapshots"
+    # A half-written attempt of epoch 0, as a crash during the write leaves it.
+    os.makedirs(f"{out}/epoch=0/attempt=dead/_temporary")
+    write = sales_stream.write_complete_snapshots(out)
+    write(spark.createDataFrame([("A", 1.0)], "first_name string, spend double"), 0)
+    write(spark.createDataFrame([("A", 9.0)], "first_name string, spend double"), 0)
+    assert [r["spend"] for r in sales_stream.latest_snapshot(spark, out).collect()] == [1.0]
