@@ -65,9 +65,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def shuffle_width(df: DataFrame) -> int:
-    """Partition count for a shuffle of CPU-heavy rows: the configured shuffle
-    partitions, and at least one per core."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def by_key(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition rows by ``cols`` for per-key work that follows.
+
+    A large input is repartitioned by key alone, so adaptive execution sizes
+    the partitions from the data. A small input that arrived in fewer splits
+    than there are cores gets one partition per core, because its per-key
+    work is CPU rather than bytes and would otherwise be coalesced into a
+    couple of tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *cols)
+    return df.repartition(*cols)

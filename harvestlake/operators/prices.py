@@ -22,7 +22,7 @@ from harvestlake.functions.html import (
     table_rows,
 )
 from harvestlake.functions.numbers import stable_avg
-from harvestlake.operators.common import shuffle_width, spread
+from harvestlake.operators.common import by_key, spread
 
 MARKET_FEED = "market_report"
 RECORD_CELLS = 10
@@ -111,11 +111,9 @@ def page_lines(pages: DataFrame) -> DataFrame:
 
     Pages are hash-partitioned by page id before they are split, so the
     per-page windows and groupings downstream reuse that partitioning: whole
-    pages are shuffled once instead of their many line rows. The partition
-    count is fixed (not coalesced by size) because the work per page is CPU,
-    not bytes.
+    pages are shuffled once instead of their many line rows.
     """
-    by_page = pages.repartition(shuffle_width(pages), "page_id")
+    by_page = by_key(pages, "page_id")
     exploded = by_page.select("page_id", F.posexplode(F.split(F.col("html"), "\n")).alias("pos", "line"))
     return exploded.select(
         "page_id",

@@ -39,3 +39,8 @@ def test_basket_lookup_is_broadcast(spark, sf0001):
 
     text = plan_text(ops.basket_members(read_table(spark, sf0001, "foods"), read_table(spark, sf0001, "basket_terms")))
     assert "BroadcastHashJoin" in text
+
+
+def test_line_blocks_shuffle_pages_once(spark, sf0001):
+    text = plan_text(prices.line_block_records_job(spark, sf0001))
+    assert text.count("Exchange hashpartitioning") == 1
