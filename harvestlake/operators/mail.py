@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from harvestlake.functions.dates import java_date_text
 from harvestlake.functions.text import null_as_text
 from harvestlake.operators.common import bounded_broadcast, dense_index
+from harvestlake.session import checkpoint_root
 
 ORDER_MARKER = "greencrate.example"
 BATCH_SIZE = 500
@@ -109,7 +110,11 @@ def mail_batch_summary(messages: DataFrame, marker: str = ORDER_MARKER, size: in
         F.count(F.lit(1)).alias("messages"),
         F.count_if(is_order(marker)).alias("orders"),
     )
-    return with_running_sum(summary, "mailbox", "batch_id", "orders", "running_orders")
+    # The running total reads the summary twice (block totals, then rows);
+    # the summary is one row per batch, so it is written once to the shared
+    # checkpoint folder instead of scanning the archive twice.
+    checkpoint_root(messages.sparkSession)
+    return with_running_sum(summary.checkpoint(eager=True), "mailbox", "batch_id", "orders", "running_orders")
 
 
 def with_running_sum(df: DataFrame, key: str, order: str, value: str, out: str,
