@@ -17,6 +17,7 @@ from harvestlake.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="harvestlake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))

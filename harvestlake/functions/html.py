@@ -55,6 +55,7 @@ def row_cells(row_html: Column, cell_tags: tuple[str, ...] = ("td", "th")) -> Co
 
 
 def is_header_row(row_html: Column) -> Column:
+    """Whether a row holds at least one header (``<th>``) cell."""
     return row_html.rlike(HEADER_CELL_PATTERN)
 
 

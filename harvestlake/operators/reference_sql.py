@@ -18,4 +18,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

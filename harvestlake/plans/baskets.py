@@ -37,14 +37,17 @@ def diet_baskets_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def raw_foods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foods whose description holds 'RAW' (case-sensitive, anywhere), all columns."""
     return baskets.raw_foods(read_table(spark, data_dir, "foods"))
 
 
 def basket_term_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket's normalised terms, plus the combined nutrition basket."""
     return baskets.basket_term_sets(read_table(spark, data_dir, "basket_terms"))
 
 
 def basket_member_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw foods each basket holds, 0 for empty baskets."""
     return baskets.basket_member_counts(
         read_table(spark, data_dir, "foods"), read_table(spark, data_dir, "basket_terms")
     )

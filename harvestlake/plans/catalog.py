@@ -24,18 +24,22 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's name=code lines as typed (line_no, name, code) rows."""
     return _entries(spark, data_dir)
 
 
 def catalog_key_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys claimed by several usable entries, with the code each resolves to."""
     return catalog.catalog_key_conflicts(_entries(spark, data_dir))
 
 
 def commodity_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested product with the commodity and code its first word resolves to."""
     return catalog.commodity_lookup(_products(spark, data_dir), _entries(spark, data_dir))
 
 
 def unmatched_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested products without a commodity code."""
     return catalog.unmatched_products(_products(spark, data_dir), _entries(spark, data_dir))
 
 

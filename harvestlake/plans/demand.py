@@ -42,24 +42,30 @@ def product_demand_legacy_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines with missing counts and prices set to 0."""
     return demand.order_lines(_orders(spark, data_dir))
 
 
 def pack_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: product, pack amount, unit and ordered quantity read from the label."""
     return demand.pack_quantity(_orders(spark, data_dir))
 
 
 def pack_quantity_legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: product and pack size under the legacy label rule."""
     return demand.pack_quantity_legacy(_orders(spark, data_dir))
 
 
 def line_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: quantity, price, line amount and unit cost."""
     return demand.line_amounts(_orders(spark, data_dir))
 
 
 def unparsed_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels whose pack size cannot be read, with line and item counts."""
     return demand.unparsed_labels(_orders(spark, data_dir))
 
 
 def storefront_product_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product demand from the web store's export, read from item names."""
     return demand.storefront_product_demand(read_table(spark, data_dir, "storefront_export"))

@@ -95,21 +95,26 @@ def order_mail_export_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def mail_batch_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mailbox batch: sent-date span, message and order counts, running orders."""
     return mail.mail_batch_summary(_messages(spark, data_dir))
 
 
 def mail_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels in use and how many messages carry each."""
     return mail.mail_labels(_messages(spark, data_dir))
 
 
 def label_filtered_messages_job(spark: SparkSession, data_dir: str, wanted=("Orders",),
                                 sender: str | None = None) -> DataFrame:
+    """Messages carrying every wanted label, optionally from one sender."""
     return mail.label_filtered_messages(_messages(spark, data_dir), wanted, sender)
 
 
 def latest_messages_job(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The newest ``n`` messages of each mailbox."""
     return mail.latest_messages(_messages(spark, data_dir), n)
 
 
 def duplicate_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message ids held by several rows: copies, folders and exact repeats."""
     return mail.duplicate_messages(_messages(spark, data_dir))

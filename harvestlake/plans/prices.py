@@ -23,6 +23,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_table_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table row of every saved page as cleaned cell texts."""
     return prices.html_table_rows(_pages(spark, data_dir))
 
 
@@ -60,14 +61,17 @@ def market_prices_from_folder(spark: SparkSession, folder: str, store: str | Non
 
 
 def market_prices_line_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price records found by the legacy line-block reading, for reconciliation."""
     return prices.market_prices_line_blocks(_pages(spark, data_dir))
 
 
 def line_block_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw line groups the legacy line-block reading collects per page."""
     return prices.line_block_records(_pages(spark, data_dir))
 
 
 def price_row_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market table rows that give no complete record, with the reason."""
     return prices.price_row_rejects(_pages(spark, data_dir))
 
 
@@ -106,18 +110,22 @@ def _merged(spark: SparkSession, data_dir: str, store: str | None = None) -> Dat
 
 
 def commodity_daily_prices_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Per commodity and date: markets, records and price range across markets."""
     return prices.commodity_daily_prices(_merged(spark, data_dir, store))
 
 
 def modal_price_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the modal price per commodity."""
     return prices.modal_price_quantiles_approx(prices.market_prices(_pages(spark, data_dir)))
 
 
 def price_movers_job(spark: SparkSession, data_dir: str, top_n: int = 5, store: str | None = None) -> DataFrame:
+    """Per date, the largest rises and falls of the modal price per market series."""
     return prices.price_movers(_merged(spark, data_dir, store), top_n)
 
 
 def product_market_prices_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Latest market figures for each requested product's commodity."""
     entries = catalog.catalog_entries(read_table(spark, data_dir, "commodity_lines"))
     lookup = catalog.commodity_lookup(read_table(spark, data_dir, "price_products"), entries)
     return prices.product_market_prices(lookup, _merged(spark, data_dir, store))

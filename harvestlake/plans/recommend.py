@@ -13,12 +13,15 @@ def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per (user, track) from the listening log."""
     return recommend.play_counts(_plays(spark, data_dir))
 
 
 def track_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense track ids by descending play count, ties by track id."""
     return recommend.track_index(_plays(spark, data_dir))
 
 
 def play_recommendations_job(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Top tracks per user from an implicit-feedback ALS model."""
     return recommend.play_recommendations(_plays(spark, data_dir), top_n=top_n)

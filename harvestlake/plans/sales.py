@@ -33,22 +33,27 @@ def daily_spend_job(spark: SparkSession, data_dir: str, view_name: str = SALES_V
 
 
 def daily_spend_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and sales rows per customer id and UTC day."""
     return sales.daily_spend(_sales(spark, data_dir), keys=("customer_id",), with_count=True)
 
 
 def daily_distinct_buyers_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per UTC day, with exact row counts."""
     return sales.daily_distinct_buyers_approx(_sales(spark, data_dir))
 
 
 def weekday_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays with their row counts and frequency index."""
     return sales.weekday_index(_sales(spark, data_dir))
 
 
 def sales_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustering features per sales row: unit price, quantity, one-hot weekday."""
     return clustering.sales_features(_sales(spark, data_dir))
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
+    """Seeded, repeatable training/test assignment of the feature rows."""
     features = clustering.sales_features(_sales(spark, data_dir))
     split = clustering.train_test_split(features, weights, seed, hash_cols=["sale_id", "features"])
     return split.select("sale_id", "is_train")
@@ -89,10 +94,12 @@ def order_cluster_centers_job(spark: SparkSession, data_dir: str, k: int = 20, s
 
 
 def sales_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows exported more than once, with their source files."""
     return sales.sales_copies(_sales(spark, data_dir))
 
 
 def late_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows and files per whole days between order time and arrival."""
     return sales.late_sales_report(_sales(spark, data_dir))
 
 

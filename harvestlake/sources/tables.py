@@ -59,10 +59,12 @@ SCHEMAS["storefront_export"] = ", ".join(f"{c} string" for c in STOREFRONT_COLUM
 
 
 def schema_of(name: str) -> StructType:
+    """The declared schema of a table."""
     return StructType.fromDDL(SCHEMAS[name])
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table of a data folder lives."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
