@@ -48,33 +48,45 @@ def dense_index(df: DataFrame, order: list, index_col: str = "index") -> DataFra
     )
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread CPU-heavy rows over at least ``min_partitions`` tasks.
+# An input read in fewer splits than this is small: its rows are few and
+# large (whole pages), and parsing them is CPU work worth spreading.
+SMALL_INPUT_SPLITS = 8
+# Partitions a small input is spread over: one per core, at most this many.
+SPREAD_PARTITIONS = 64
 
-    Large inputs already arrive in many file splits and are returned as they
-    are, with no shuffle. A small input that lands in fewer splits than the
-    cluster has cores (a few large pages in one Parquet row group, say) is
-    redistributed round-robin so per-row work such as regular expressions over
+
+def _spread_target(df: DataFrame) -> int | None:
+    """Partition count to spread a small, under-split input to, or None to leave it."""
+    if df.isStreaming:
+        return None
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
+    splits = df.rdd.getNumPartitions()
+    if splits < SMALL_INPUT_SPLITS and splits < target:
+        return target
+    return None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input's CPU-heavy rows over more tasks.
+
+    An input that arrives in many file splits (any large table) is returned
+    as it is, with no shuffle. One read in a handful of splits (a few large
+    pages in one Parquet row group, say) is redistributed round-robin over
+    one partition per core, so per-row work such as regular expressions over
     whole pages runs in parallel. Streaming frames are left alone.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    target = _spread_target(df)
+    return df if target is None else df.repartition(target)
 
 
 def by_key(df: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition rows by ``cols`` for per-key work that follows.
 
     A large input is repartitioned by key alone, so adaptive execution sizes
-    the partitions from the data. A small input that arrived in fewer splits
-    than there are cores gets one partition per core, because its per-key
+    the partitions from the data. A small input read in a handful of splits
+    gets one partition per core (see :func:`spread`), because its per-key
     work is CPU rather than bytes and would otherwise be coalesced into a
     couple of tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *cols)
-    return df.repartition(*cols)
+    target = _spread_target(df)
+    return df.repartition(*cols) if target is None else df.repartition(target, *cols)

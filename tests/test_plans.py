@@ -44,3 +44,14 @@ def test_basket_lookup_is_broadcast(spark, sf0001):
 def test_line_blocks_shuffle_pages_once(spark, sf0001):
     text = plan_text(prices.line_block_records_job(spark, sf0001))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_spread_only_touches_small_inputs(spark):
+    from harvestlake.operators.common import by_key, spread
+
+    many = spark.range(0, 1000, 1, 20)
+    assert spread(many) is many
+    assert "REPARTITION_BY_NUM" not in plan_text(by_key(many, "id"))
+    few = spark.range(0, 1000, 1, 1)
+    assert spread(few).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 64)
+    assert "REPARTITION_BY_NUM" in plan_text(by_key(few, "id"))
