@@ -33,12 +33,15 @@ def test_feed_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,market_report)]" in text
 
 
-def test_basket_lookup_is_broadcast(spark, sf0001):
+def test_basket_lookup_needs_no_shuffle(spark, sf0001):
     from harvestlake.operators import baskets as ops
     from harvestlake.sources.tables import read_table
 
-    text = plan_text(ops.basket_members(read_table(spark, sf0001, "foods"), read_table(spark, sf0001, "basket_terms")))
-    assert "BroadcastHashJoin" in text
+    foods, terms = read_table(spark, sf0001, "foods"), read_table(spark, sf0001, "basket_terms")
+    by_map = plan_text(ops.basket_members(foods, terms))
+    assert "Join" not in by_map and "Exchange" not in by_map
+    by_join = plan_text(ops.basket_members(foods, terms, map_lookup_limit=0))
+    assert "BroadcastHashJoin" in by_join
 
 
 def test_line_blocks_shuffle_pages_once(spark, sf0001):
