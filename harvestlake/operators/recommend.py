@@ -28,6 +28,23 @@ def user_index(plays: DataFrame) -> DataFrame:
     return indexed.select("user_id", "user_index")
 
 
+def model_ids(plays: DataFrame) -> DataFrame:
+    """Dense 0-based ids for users and tracks together: (kind, id, index).
+
+    One range-partitioned pass numbers both kinds (users first, each by
+    descending play count, ties by id); each kind's first index is then
+    subtracted, so both start at 0.
+    """
+    users = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays")).select(
+        F.lit("user").alias("kind"), F.col("user_id").alias("id"), "plays")
+    tracks = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays")).select(
+        F.lit("track").alias("kind"), F.col("track_id").alias("id"), "plays")
+    both = dense_index(users.unionByName(tracks), [F.desc("kind"), F.desc("plays"), F.asc("id")], "_ix")
+    first = both.groupBy("kind").agg(F.min("_ix").alias("_first"))
+    return both.join(F.broadcast(first), "kind").select(
+        "kind", "id", (F.col("_ix") - F.col("_first")).cast("int").alias("index"))
+
+
 def play_recommendations(plays: DataFrame, top_n: int = 10, rank: int = 10, max_iter: int = 10,
                          reg: float = 0.1, alpha: float = 1.0, seed: int = 7) -> DataFrame:
     """Top tracks per user from an implicit-preference ALS model over play counts.
@@ -37,8 +54,9 @@ def play_recommendations(plays: DataFrame, top_n: int = 10, rank: int = 10, max_
     recommendations are mapped back to the original ids.
     """
     counts = play_counts(plays)
-    tracks = track_index(plays).select("track_id", "track_index")
-    users = user_index(plays)
+    ids = model_ids(plays)
+    users = ids.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("index").alias("user_index"))
+    tracks = ids.where(F.col("kind") == "track").select(F.col("id").alias("track_id"), F.col("index").alias("track_index"))
     ratings = counts.join(users, "user_id").join(tracks, "track_id").select(
         "user_index", "track_index", F.col("plays").cast("float").alias("plays")
     )

@@ -37,3 +37,11 @@ def test_recommendations_rank_unseen_and_seen_tracks(spark):
     for u in users:
         ranks = sorted(r["rank"] for r in recs if r["user_id"] == u)
         assert ranks == [1, 2]
+
+
+def test_model_ids_are_dense_per_kind(spark):
+    ids = recommend.model_ids(plays(spark)).collect()
+    users = {r["id"]: r["index"] for r in ids if r["kind"] == "user"}
+    tracks = {r["id"]: r["index"] for r in ids if r["kind"] == "track"}
+    assert sorted(users.values()) == [0, 1, 2] and sorted(tracks.values()) == [0, 1, 2, 3]
+    assert tracks == {r["track_id"]: r["track_index"] for r in recommend.track_index(plays(spark)).collect()}
