@@ -123,3 +123,14 @@ def test_snapshot_writer_skips_half_written_attempts(spark, scratch):
     write(spark.createDataFrame([("A", 1.0)], "first_name string, spend double"), 0)
     write(spark.createDataFrame([("A", 9.0)], "first_name string, spend double"), 0)
     assert [r["spend"] for r in sales_stream.latest_snapshot(spark, out).collect()] == [1.0]
+
+
+def test_watermark_bounds_state(spark, scratch):
+    inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for day in range(1, 11):
+        write_csv(inbox, f"d{day:02d}.csv", [row(day, "A", f"2018-12-{day:02d}", 1.0, f"d{day}")], 1000 + day)
+    stream = sales_stream.read_sales_stream(spark, inbox, max_files_per_trigger=1)
+    query = run_available(sales_stream.daily_spend_watermarked(stream, out, ckpt), 300)
+    state_rows = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert state_rows <= 3
+    assert spark.read.parquet(out).count() >= 7
