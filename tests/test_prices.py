@@ -137,3 +137,15 @@ def test_record_layout_parameters(spark):
     cells = ["North", "Central", "Onion", "Local", "FAQ", "800", "1200", "1000", "2019-03-18"]
     recs = prices.market_prices(pages(spark, [tr(cells)]), offset=0, date_format="yyyy-MM-dd").collect()
     assert len(recs) == 1 and recs[0]["district"] == "North" and recs[0]["price_date"] == dt.date(2019, 3, 18)
+
+
+def test_price_movers_rank_changes_per_date(spark):
+    d1, d2 = dt.date(2019, 3, 1), dt.date(2019, 3, 2)
+    rows = [("N", "M", "Onion", "V", "G", d1, 100.0), ("N", "M", "Onion", "V", "G", d2, 150.0),
+            ("N", "M", "Okra", "V", "G", d1, 200.0), ("N", "M", "Okra", "V", "G", d2, 100.0),
+            ("N", "M", "Beet", "V", "G", d2, 80.0)]
+    store = spark.createDataFrame(rows, "district string, market string, commodity string, variety string, "
+                                        "grade string, price_date date, modal_price double")
+    got = {(r["direction"], r["rank"]): (r["commodity"], r["pct_change"], r["prev_date"])
+           for r in prices.price_movers(store, top_n=1).collect()}
+    assert got == {("gain", 1): ("Onion", 0.5, d1), ("loss", 1): ("Okra", -0.5, d1)}
