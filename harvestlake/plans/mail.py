@@ -84,13 +84,17 @@ def order_batch_records_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def order_mail_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          marker: str = mail.ORDER_MARKER) -> DataFrame:
-    """All order messages as a headerless CSV that reads back losslessly."""
+                          marker: str = mail.ORDER_MARKER, single_file: bool = False) -> DataFrame:
+    """All order messages as a headerless CSV that reads back losslessly.
+
+    The CSV is written by every task in parallel; ``single_file`` gathers it
+    into one file for small archives.
+    """
     out = run_dir(spark, "order_mail_export", out_dir)
     rows = mail.order_rows(_messages(spark, data_dir), marker).drop("record")
     write_table(rows, f"{out}/table")
     exported = spark.read.parquet(f"{out}/table")
-    write_lossless_csv(exported, f"{out}/csv")
+    write_lossless_csv(exported, f"{out}/csv", single_file)
     return exported
 
 

@@ -86,14 +86,17 @@ LOSSLESS_CSV = {
 }
 
 
-def write_lossless_csv(df: DataFrame, path: str) -> None:
+def write_lossless_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """A headerless CSV dataset that reads back to identical values.
 
     Values with commas, quotes or line breaks are quoted with doubled inner
     quotes; white space is kept; a null is an empty field and an empty string
     is written as two quotes. Read back with :func:`read_lossless_csv`.
+    ``single_file`` writes one part file through one task, which suits only
+    small exports; by default every task writes its own part.
     """
-    df.write.mode("errorifexists").options(**LOSSLESS_CSV).csv(path)
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("errorifexists").options(**LOSSLESS_CSV).csv(path)
 
 
 def read_lossless_csv(spark, path: str, schema) -> DataFrame:

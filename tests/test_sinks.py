@@ -95,3 +95,10 @@ def test_basket_csv_can_flatten_commas(spark, scratch):
     files.write_basket_csv(df, out, flatten_commas=True)
     (path,) = glob.glob(f"{out}/basket=a/part-*.csv")
     assert open(path).read().splitlines()[1] == "1,X Y RAW,null"
+
+
+def test_lossless_csv_single_file(spark, scratch):
+    df = spark.range(50).selectExpr("cast(id as string) as v").repartition(5)
+    files.write_lossless_csv(df, f"{scratch}/one", single_file=True)
+    assert len(glob.glob(f"{scratch}/one/part-*")) == 1
+    assert files.read_lossless_csv(spark, f"{scratch}/one", df.schema).count() == 50
