@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlake.sinks.fs import committed, path_exists, subfolders
+
 
 def append_counted(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
                    partition_by: list[str] | None = None) -> int:
@@ -24,14 +26,6 @@ def append_counted(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     return int(obs.get["rows"])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """Read a store, or None when it does not exist yet."""
     if not path_exists(spark, path):
@@ -47,18 +41,12 @@ def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None)
         return None
 
 
-def _version_numbers(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+def _version_numbers(spark: SparkSession, path: str, committed_only: bool = True) -> list[int]:
     """Numbers of the ``version=N`` folders of a store, read from the folder listing only."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     numbers = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
-            if not committed or path_exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"):
+    for name in subfolders(spark, path):
+        if name.startswith("version=") and name[8:].isdigit():
+            if not committed_only or committed(spark, f"{path.rstrip('/')}/{name}"):
                 numbers.append(int(name[8:]))
     return numbers
 
@@ -78,7 +66,7 @@ def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | Non
 
 def next_version(spark: SparkSession, path: str) -> int:
     """A version number no folder of the store uses yet, committed or not."""
-    return max(_version_numbers(spark, path, committed=False), default=0) + 1
+    return max(_version_numbers(spark, path, committed_only=False), default=0) + 1
 
 
 def write_version(df: DataFrame, path: str, version: int) -> str:

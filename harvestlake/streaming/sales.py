@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.operators.sales import daily_spend
-from harvestlake.sinks.stores import path_exists
+from harvestlake.sinks.fs import committed, subfolders
 from harvestlake.sources.tables import schema_of
 
 # CSV options of the daily sales files: header line, ISO timestamps with offset.
@@ -37,14 +37,8 @@ def read_sales_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def _committed(spark: SparkSession, folder: str) -> list[str]:
-    """Subfolders of ``folder`` that hold a committed write (a ``_SUCCESS`` marker)."""
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return sorted(n for n in names if path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+    """Attempt folders inside ``folder`` whose write finished."""
+    return [n for n in subfolders(spark, folder) if committed(spark, f"{folder}/{n}")]
 
 
 def write_complete_snapshots(out: str):
@@ -95,11 +89,7 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _all_epochs(spark: SparkSession, out: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(root)
-            if st.isDirectory() and st.getPath().getName().startswith("epoch=")]
+    return [n for n in subfolders(spark, out) if n.startswith("epoch=")]
 
 
 def daily_spend_watermarked(sales: DataFrame, out: str, checkpoint: str, delay: str = "1 day",
