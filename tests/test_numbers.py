@@ -1,0 +1,32 @@
+"""Exact, partition-independent sums and means of doubles."""
+
+import math
+import random
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from harvestlake.functions.numbers import stable_avg, stable_sum
+
+
+def test_stable_sum_is_exact(spark):
+    rng = random.Random(3)
+    values = [round(rng.uniform(-1e6, 1e6), rng.randint(0, 6)) for _ in range(5000)]
+    df = spark.createDataFrame([(i % 7, v) for i, v in enumerate(values)], "g int, v double")
+    for parts in (1, 13):
+        got = {r["g"]: (r["s"], r["a"]) for r in df.repartition(parts).groupBy("g").agg(
+            stable_sum(F.col("v")).alias("s"), stable_avg(F.col("v")).alias("a")).collect()}
+        for g in range(7):
+            group = [Decimal(repr(v)) for i, v in enumerate(values) if i % 7 == g]
+            exact = sum(group)
+            assert got[g][0] == float(exact)
+            assert math.isclose(got[g][1], float(exact / len(group)), rel_tol=1e-12)
+
+
+def test_unusual_values_keep_ieee_results(spark):
+    rows = [("nan", float("nan")), ("nan", 1.0), ("inf", float("inf")), ("inf", 2.0), ("none", None),
+            ("big", 1e300), ("big", 1e300)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["s"] for r in df.groupBy("g").agg(stable_sum(F.col("v")).alias("s")).collect()}
+    assert math.isnan(got["nan"]) and got["inf"] == float("inf") and got["none"] is None
+    assert got["big"] == 2e300
