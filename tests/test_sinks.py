@@ -102,3 +102,13 @@ def test_lossless_csv_single_file(spark, scratch):
     files.write_lossless_csv(df, f"{scratch}/one", single_file=True)
     assert len(glob.glob(f"{scratch}/one/part-*")) == 1
     assert files.read_lossless_csv(spark, f"{scratch}/one", df.schema).count() == 50
+
+
+def test_folder_helpers(spark, scratch):
+    from harvestlake.sinks import fs
+
+    assert not fs.path_exists(spark, f"{scratch}/missing") and fs.subfolders(spark, f"{scratch}/missing") == []
+    files.write_table(spark.range(2), f"{scratch}/t/version=1")
+    os.makedirs(f"{scratch}/t/version=2")
+    assert fs.subfolders(spark, f"{scratch}/t") == ["version=1", "version=2"]
+    assert fs.committed(spark, f"{scratch}/t/version=1") and not fs.committed(spark, f"{scratch}/t/version=2")
