@@ -43,7 +43,7 @@ def dense_index(df: DataFrame, order: list, index_col: str = "index") -> DataFra
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     return (
         ordered.join(F.broadcast(offsets), "_pid")
-        .withColumn(index_col, (F.col("_offset") + local).cast("int"))
+        .withColumn(index_col, F.col("_offset") + local)
         .drop("_pid", "_mono", "_offset")
     )
 
