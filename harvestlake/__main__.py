@@ -1,14 +1,18 @@
 """Run one job from the command line and write its result.
 
     python -m harvestlake <job> <data_dir> <output> [--format parquet] [--show 20]
+        [--option store=/data/price_store] [--option top_n=3]
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. The result is
-written to ``output`` in the given format; ``output`` must not exist yet.
+written to ``output`` in the given format; ``output`` must not exist yet. Each
+``--option name=value`` is passed to the job's parameter of that name; numbers,
+booleans and tuples are written as in Python.
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +20,17 @@ from harvestlake.plans.catalog_of_jobs import JOBS
 from harvestlake.session import build_session
 
 
+def _option(text: str) -> tuple[str, object]:
+    """A name and its value, which is a text unless it reads as a Python literal."""
+    name, given, value = text.partition("=")
+    if not given:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="harvestlake", description=__doc__,
@@ -25,11 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=0, help="also print this many result rows")
+    parser.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
 
     existing = SparkSession.getActiveSession()
     spark = existing or build_session()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **dict(args.option))
     result.write.mode("errorifexists").format(args.format).save(args.output)
     if args.show:
         spark.read.format(args.format).load(args.output).show(args.show, truncate=False)

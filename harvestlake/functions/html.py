@@ -71,5 +71,14 @@ def price_value(cell: Column) -> Column:
 
 
 def price_date(cell: Column, fmt: str = PRICE_DATE_FORMAT) -> Column:
-    """A date cell as a date, or null when it is not a real date in that format."""
-    return F.try_to_date(cell, fmt)
+    """A date cell as a date, or null when it is not a real date in that format.
+
+    The text must have the format's shape: date parsing alone would take a sign
+    or further digits in the year.
+    """
+    def shape(run: re.Match) -> str:
+        letters = len(run[0])
+        return "[A-Za-z]+" if run[0].startswith("MMM") else f"[0-9]{{{letters}}}" if letters > 1 else "[0-9]{1,2}"
+
+    pattern = re.sub(r"([A-Za-z])\1*", shape, fmt.replace(".", "[.]"))
+    return F.when(cell.rlike(rf"^{pattern}\z"), F.try_to_date(cell, fmt))

@@ -69,7 +69,7 @@ def legacy_pack_size(label: Column) -> Column:
     is added unless the label mentions kg (any case), 'Bunch' (exact case) or
     holds a dot, so '50 g' reads 0.5 and '1000 g' reads 0.1 as they always did.
     """
-    stripped = F.regexp_replace(label, "-+$", "")
+    stripped = F.regexp_replace(label, r"-+\z", "")
     last_part = F.substring_index(stripped, "-", -1)
     digits = F.regexp_replace(last_part, "[^0-9.]", "")
     keeps_scale = (

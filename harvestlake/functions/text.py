@@ -46,10 +46,10 @@ def escape_line_breaks(c: Column) -> Column:
 def unescape_line_breaks(c: Column) -> Column:
     """Undo :func:`escape_line_breaks`.
 
-    Escaped backslashes are set aside as NUL characters first, so an escaped
-    backslash followed by the letter n is not mistaken for a line break.
+    The text is cut at escaped backslashes first, so one followed by the letter
+    n is not mistaken for a line break.
     """
-    out = F.replace(c, F.lit("\\\\"), F.lit("\u0000"))
-    out = F.replace(out, F.lit("\\n"), F.lit("\n"))
-    out = F.replace(out, F.lit("\\r"), F.lit("\r"))
-    return F.replace(out, F.lit("\u0000"), F.lit("\\"))
+    def breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(c, r"\\\\"), breaks), "\\")

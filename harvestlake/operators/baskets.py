@@ -5,9 +5,7 @@ its comma-separated description tokens equals a term, or when any token
 contains the carrot marker (that rule applies to every basket). The combined
 'nutrition' basket holds the union of the diabetes and cholesterol terms.
 
-Membership is a key lookup: food tokens are matched against the (small,
-size-checked) basket term table, applied as a map inside each task or, for
-a large table, joined. The carrot rule becomes one more key instead of a
+Membership is a join of food tokens with the basket term table. The carrot rule becomes one more key instead of a
 cross product.
 """
 
@@ -68,11 +66,6 @@ def basket_names(baskets: DataFrame, combined: str = COMBINED_BASKET) -> DataFra
     ).distinct()
 
 
-# Term tables up to this many (term, basket) pairs are applied as a lookup
-# map inside each task; larger ones are joined.
-MAP_LOOKUP_LIMIT = 10_000
-
-
 def _food_keys(tokens: Column) -> Column:
     """Upper-cased description tokens, plus the any-basket key when a token holds the carrot marker."""
     return F.array_distinct(F.concat(
@@ -82,16 +75,12 @@ def _food_keys(tokens: Column) -> Column:
     ))
 
 
-def basket_members(foods: DataFrame, baskets: DataFrame, trim: bool = True,
-                   map_lookup_limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
+def basket_members(foods: DataFrame, baskets: DataFrame, trim: bool = True) -> DataFrame:
     """One row per (basket, raw food) with all food columns.
 
-    The basket side is every (term, basket) pair plus one carrot key per
-    basket. When it is small (checked with a bounded read) it becomes a
-    lookup map applied to each food row: the row's distinct baskets are
-    found and exploded in place, with no join and no shuffle. A larger term
-    table is joined instead (broadcast after its own size check), and the
-    matches are deduplicated per (basket, food_id).
+    Food tokens are joined to every (term, basket) pair plus one carrot key per
+    basket; that side is broadcast after its size is checked. A food that
+    matches a basket by several terms is in it once.
     """
     keys = basket_term_sets(baskets, trim=trim).select("basket", F.col("term").alias("key"))
     any_keys = basket_names(baskets).select("basket", F.lit(_ANY_BASKET_KEY).alias("key"))
@@ -99,23 +88,6 @@ def basket_members(foods: DataFrame, baskets: DataFrame, trim: bool = True,
     raw = raw_foods(foods)
     food_keys = _food_keys(F.split(F.col("description"), ","))
     cols = ["basket", *foods.columns]
-
-    pairs = lookup.limit(map_lookup_limit + 1).collect()
-    if len(pairs) <= map_lookup_limit:
-        by_key: dict[str, set[str]] = {}
-        for row in pairs:
-            by_key.setdefault(row["key"], set()).add(row["basket"])
-        if not by_key:
-            return raw.select(F.lit(None).cast("string").alias("basket"), *foods.columns).where(F.lit(False))
-        mapping = F.create_map(*[
-            item for key in sorted(by_key)
-            for item in (F.lit(key), F.array(*[F.lit(b) for b in sorted(by_key[key])]))
-        ])
-        matched = F.array_distinct(F.flatten(F.transform(
-            food_keys, lambda k: F.coalesce(F.try_element_at(mapping, k), F.array().cast("array<string>"))
-        )))
-        return raw.select(F.explode(matched).alias("basket"), *foods.columns).select(*cols)
-
     exploded = raw.select("*", F.explode(food_keys).alias("key"))
     joined = exploded.join(bounded_broadcast(lookup), "key").drop("key")
     return joined.dropDuplicates(["basket", "food_id"]).select(*cols)

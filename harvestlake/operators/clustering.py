@@ -1,49 +1,35 @@
 """Order clustering: k-means over unit price, quantity and weekday.
 
-The feature pipeline is MLlib's: a frequency-ordered ``StringIndexer`` on the
-weekday, a ``OneHotEncoder`` that drops the last category and a
-``VectorAssembler``. Fitting them touches only a handful of weekday counts;
-applying them is a narrow projection.
+Features are column expressions over the row and the table of weekdays, so
+computing them is a narrow projection.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from harvestlake.operators.common import bounded_broadcast
-from harvestlake.operators.sales import with_weekday
-
-
-def feature_pipeline(numeric_cols: tuple[str, ...] = ("unit_price", "quantity"),
-                     category_col: str = "weekday") -> Pipeline:
-    """Index, one-hot encode and assemble; no scaling, as the clustering expects."""
-    indexer = StringIndexer(inputCol=category_col, outputCol=f"{category_col}_index",
-                            stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCols=[f"{category_col}_index"], outputCols=[f"{category_col}_vec"],
-                            dropLast=True)
-    assembler = VectorAssembler(inputCols=[*numeric_cols, f"{category_col}_vec"],
-                                outputCol="features_vec")
-    return Pipeline(stages=[indexer, encoder, assembler])
-
-
-def sales_features(sales: DataFrame) -> DataFrame:
-    """Per sales row with an order date: weekday, its index and the feature array."""
-    rows = with_weekday(sales)
-    model = feature_pipeline().fit(rows)
-    return model.transform(rows).select(
-        "sale_id",
-        "weekday",
-        F.col("weekday_index").cast("int").alias("weekday_index"),
-        vector_to_array("features_vec").alias("features"),
-    )
+from harvestlake.operators.sales import weekday_index, with_weekday
+
+
+def sales_features(sales: DataFrame, numeric_cols: tuple[str, ...] = ("unit_price", "quantity")) -> DataFrame:
+    """Per sales row with an order date: weekday, its index and the feature array.
+
+    Features are the numbers, unscaled, and the one-hot encoded weekday without
+    its last category: W - 1 entries for W weekdays, none for a single one.
+    """
+    index = weekday_index(sales).select("weekday", "weekday_index", F.count(F.lit(1)).over(Window.partitionBy()).alias("_days"))
+    rows = with_weekday(sales).join(F.broadcast(index), "weekday")  # at most seven rows
+    places = F.filter(F.array(*[F.lit(i) for i in range(7)]), lambda i: i < F.col("_days") - 1)
+    encoded = F.transform(places, lambda i: (i == F.col("weekday_index")).cast("double"))
+    features = F.concat(F.array(*[F.col(c).cast("double") for c in numeric_cols]), encoded)
+    return rows.select("sale_id", "weekday", "weekday_index", features.alias("features"))
 
 
 def split_fraction(cols: list[str], seed: int) -> Column:
@@ -67,15 +53,15 @@ def train_test_split(rows: DataFrame, weights: tuple[float, float] = (0.8, 0.2),
 
 @dataclass
 class ClusteringResult:
-    model: KMeansModel
+    model: KMeansModel | None
     centers: DataFrame
     scored: DataFrame
     test_cost: float | None = None
 
 
-def centers_frame(spark: SparkSession, model: KMeansModel) -> DataFrame:
+def centers_frame(spark: SparkSession, model: KMeansModel | None) -> DataFrame:
     """The fitted centres as a small table (cluster, center)."""
-    rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+    rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters() if model else [])]
     schema = StructType([
         StructField("cluster", IntegerType(), False),
         StructField("center", ArrayType(DoubleType(), False), False),
@@ -104,10 +90,14 @@ def order_clustering(features: DataFrame, k: int = 20, seed: int = 1, max_iter:
     vec = split.withColumn("features_vec", array_to_vector(F.col("features")))
     train = vec.where("is_train")
     test = vec.where("NOT is_train")
-    # The features are short dense vectors, for which the blocked solver
-    # (matrix products per block of rows) is faster than row by row.
+    if train.isEmpty():  # nothing to fit: no centres, and no row can be scored
+        centers = centers_frame(spark, None)
+        scored = test.where(F.lit(False)).join(centers, F.lit(True)).select(
+            "sale_id", "features", "cluster", "center", F.lit(0.0).alias("sq_distance"))
+        return ClusteringResult(model=None, centers=centers, scored=scored)
+    # Row by row: the blocked solver fails if the rows have fewer different points than k.
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features_vec",
-                   predictionCol="cluster", solver="block").fit(train)
+                   predictionCol="cluster", solver="row").fit(train)
     centers = centers_frame(spark, model)
     scored = (
         model.transform(test)

@@ -11,13 +11,16 @@ from harvestlake.session import checkpoint_root
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, stored: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so
-    a large side costs no more than reading ``max_rows`` rows. Above the bound
-    the frame is returned unchanged and Spark plans a shuffle join.
+    ``df`` is computed once, into a checkpoint that both the count and the join
+    read. Say ``stored`` if it already is a checkpoint or a written table. Above
+    the bound the frame stays unmarked and Spark plans a shuffle join.
     """
+    if not stored:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -46,47 +49,3 @@ def dense_index(df: DataFrame, order: list, index_col: str = "index") -> DataFra
         .withColumn(index_col, F.col("_offset") + local)
         .drop("_pid", "_mono", "_offset")
     )
-
-
-# An input read in fewer splits than this is small: its rows are few and
-# large (whole pages), and parsing them is CPU work worth spreading.
-SMALL_INPUT_SPLITS = 8
-# Partitions a small input is spread over: one per core, at most this many.
-SPREAD_PARTITIONS = 64
-
-
-def _spread_target(df: DataFrame) -> int | None:
-    """Partition count to spread a small, under-split input to, or None to leave it."""
-    if df.isStreaming:
-        return None
-    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
-    splits = df.rdd.getNumPartitions()
-    if splits < SMALL_INPUT_SPLITS and splits < target:
-        return target
-    return None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input's CPU-heavy rows over more tasks.
-
-    An input that arrives in many file splits (any large table) is returned
-    as it is, with no shuffle. One read in a handful of splits (a few large
-    pages in one Parquet row group, say) is redistributed round-robin over
-    one partition per core, so per-row work such as regular expressions over
-    whole pages runs in parallel. Streaming frames are left alone.
-    """
-    target = _spread_target(df)
-    return df if target is None else df.repartition(target)
-
-
-def by_key(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition rows by ``cols`` for per-key work that follows.
-
-    A large input is repartitioned by key alone, so adaptive execution sizes
-    the partitions from the data. A small input read in a handful of splits
-    gets one partition per core (see :func:`spread`), because its per-key
-    work is CPU rather than bytes and would otherwise be coalesced into a
-    couple of tasks.
-    """
-    target = _spread_target(df)
-    return df.repartition(*cols) if target is None else df.repartition(target, *cols)

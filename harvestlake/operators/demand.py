@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.functions.labels import legacy_pack_size, legacy_product, parse_pack
-from harvestlake.functions.numbers import stable_avg, stable_sum
 from harvestlake.functions.text import trim_ws, whole_number
 
 
@@ -93,8 +92,8 @@ def _demand(lines: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.col("current_price").cast("double"), F.lit(0.0)),
     )
     agg = lines.groupBy(*keys).agg(
-        stable_sum(F.col("quantity")).alias("sum_qty"),
-        stable_avg(priced).alias("unit_cost"),
+        F.sum(F.col("quantity")).alias("sum_qty"),
+        F.avg(priced).alias("unit_cost"),
     )
     return agg.withColumn("total_cost", F.col("sum_qty") * F.col("unit_cost"))
 
@@ -150,6 +149,52 @@ def storefront_product_demand(export: DataFrame) -> DataFrame:
         (pack.amount * items.cast("double")).alias("quantity"),
     )
     return lines.groupBy("product", "unit").agg(
-        stable_sum(F.col("quantity")).alias("sum_qty"),
+        F.sum(F.col("quantity")).alias("sum_qty"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def bought_together(orders: DataFrame) -> DataFrame:
+    """Pairs of products that orders hold both of, with their lift over chance.
+
+    An order holds a product once, in any case and pack size. The lift is
+    orders_both * N / (orders_a * orders_b) over the N orders with any product;
+    above 1 the two are bought together more often than chance would have it.
+    """
+    product = F.lower(parse_pack(F.col("label")).product)
+    held = orders.select("order_number", product.alias("product")).where(
+        F.col("order_number").isNotNull() & (F.col("product") != "")).distinct()
+    counts = held.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    total = held.agg(F.count_distinct("order_number").alias("total"))
+    left = held.withColumnRenamed("product", "product_a")
+    pairs = left.join(held.withColumnRenamed("product", "product_b"), "order_number").where("product_a < product_b")
+    both = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    return (
+        both.join(counts.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(counts.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .join(F.broadcast(total), F.lit(True))  # a single row
+        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b",
+                (F.col("orders_both") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )
+
+
+def purchase_plan(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """What the ordered produce would cost at market prices, set against what the shop charges.
+
+    Covers products sold by weight. ``prices`` has one row per product with its
+    commodity, latest_date and avg_modal (per quintal of 100 kg); products
+    without a price keep their row.
+    """
+    pack = parse_pack(F.col("label"))
+    price = F.coalesce(F.col("current_price").cast("double"), F.lit(0.0))
+    lines = orders.select(pack.product.alias("product"), pack.unit.alias("unit"),
+                          (pack.amount * _items(F.col("items"))).alias("quantity"),
+                          (_items(F.col("items")) * price).alias("value")).where(F.col("unit") == "kg")
+    ordered = lines.groupBy("product").agg(F.sum("quantity").alias("quantity_kg"), F.sum("value").alias("sales_value"))
+    cost = F.col("quantity_kg") * F.col("market_price_kg")
+    return (
+        ordered.join(prices.select("product", "commodity", "latest_date", (F.col("avg_modal") / 100).alias("market_price_kg")),
+                     "product", "left")
+        .select("product", "quantity_kg", "sales_value", "commodity", "latest_date", "market_price_kg",
+                cost.alias("purchase_cost"), (F.col("sales_value") - cost).alias("margin"))
+    )

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.dates import java_date_text
+from harvestlake.functions.html import price_value
 from harvestlake.functions.text import null_as_text
 from harvestlake.operators.common import bounded_broadcast, dense_index
+from harvestlake.operators.prices import html_table_rows
 from harvestlake.session import checkpoint_root
 
 ORDER_MARKER = "greencrate.example"
@@ -76,9 +78,9 @@ def message_record(subject: Column, sent_at: Column, body: Column) -> Column:
 
 
 def order_messages(messages: DataFrame, marker: str = ORDER_MARKER, size: int = BATCH_SIZE,
-                   seq_range: tuple[int, int] | None = None) -> DataFrame:
+                   seq_range: tuple[int, int] | None = None, newest_first: bool = True) -> DataFrame:
     """Order rows of every mailbox batch, with their text record."""
-    batched = with_batches(in_seq_range(messages, seq_range), size)
+    batched = with_batches(in_seq_range(messages, seq_range), size, newest_first)
     return batched.where(is_order(marker)).select(
         "mailbox", "seq", "subject", "sent_at", "body", "batch_id",
         message_record(F.col("subject"), F.col("sent_at"), F.col("body")).alias("record"),
@@ -94,7 +96,7 @@ def order_rows(messages: DataFrame, marker: str = ORDER_MARKER) -> DataFrame:
 
 
 def mail_batch_summary(messages: DataFrame, marker: str = ORDER_MARKER, size: int = BATCH_SIZE,
-                       seq_range: tuple[int, int] | None = None) -> DataFrame:
+                       seq_range: tuple[int, int] | None = None, newest_first: bool = True) -> DataFrame:
     """Per mailbox batch: sent-date span, message and order counts, running orders.
 
     The running total is a prefix sum over batches. It is computed in two
@@ -103,7 +105,7 @@ def mail_batch_summary(messages: DataFrame, marker: str = ORDER_MARKER, size: in
     (one row per block), and each batch adds its block's offset to a running
     sum within its block.
     """
-    batched = with_batches(in_seq_range(messages, seq_range), size)
+    batched = with_batches(in_seq_range(messages, seq_range), size, newest_first)
     summary = batched.groupBy("mailbox", "batch_id").agg(
         F.min_by("sent_at", "seq").alias("first_sent"),
         F.max_by("sent_at", "seq").alias("last_sent"),
@@ -196,16 +198,12 @@ def latest_messages(messages: DataFrame, n: int = 1000, slack: int = 2) -> DataF
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Message ids held by two or more rows: copies, folders and exact repeats.
 
-    Only message ids held by more than one row are examined in full: a
-    narrow count per id finds them, and only their rows (bodies included)
-    are shuffled to count identical rows. Exact repeats fold map-side.
+    Each row is reduced to its id, mailbox and a digest of all its columns
+    before anything is shuffled, so bodies never leave their task.
     """
-    cols = messages.columns
-    repeated_ids = (
-        messages.groupBy("message_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("message_id")
-    )
-    candidates = messages.join(bounded_broadcast(repeated_ids), "message_id", "left_semi")
-    per_row = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    values = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in messages.dtypes]
+    digest = F.sha2(F.to_json(F.struct(*values)), 256)
+    per_row = messages.groupBy("message_id", "mailbox", digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy("message_id")
         .agg(
@@ -214,6 +212,33 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
             F.sum(F.col("_n") - 1).alias("exact_repeats"),
         )
         .where(F.col("copies") >= 2)
-        .select("message_id", F.col("copies").cast("bigint"), "mailboxes",
-                F.col("exact_repeats").cast("bigint"))
     )
+
+
+def _order_table_rows(messages: DataFrame, marker: str) -> DataFrame:
+    """Table rows in the bodies of order messages, each message taken once from its first folder."""
+    first = F.min_by(F.struct("subject", "sent_at", "body"), F.struct("mailbox", "seq"))
+    once = messages.where(is_order(marker)).groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
+    pages = once.select(F.col("message_id").alias("page_id"), "subject", "sent_at", F.col("body").alias("html"))
+    cell = [F.get("cells", F.lit(i)) for i in range(3)]
+    rows = html_table_rows(pages, keep=("subject", "sent_at"))
+    return rows.select(
+        F.col("page_id").alias("message_id"), F.col("row_no").alias("item_no"),
+        F.regexp_extract("subject", r"(?i)order\s*#?\s*([0-9]+)", 1).try_cast("bigint").alias("order_number"), "sent_at", "cells",
+        cell[0].alias("product"), F.when(cell[1].rlike(r"^[0-9]+\z"), cell[1].try_cast("bigint")).alias("quantity"),
+        price_value(cell[2]).alias("price"))
+
+
+def _is_item() -> Column:
+    return (F.size("cells") == 3) & F.col("product").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull()
+
+
+def order_mail_items(messages: DataFrame, marker: str = ORDER_MARKER) -> DataFrame:
+    """The ordered items in the shop's order mails: table rows of a product, a whole quantity and a price."""
+    items = _order_table_rows(messages, marker).where(_is_item())
+    return items.select("message_id", "item_no", "order_number", "sent_at", "product", "quantity", "price")
+
+
+def order_mail_item_rejects(messages: DataFrame, marker: str = ORDER_MARKER) -> DataFrame:
+    """Table rows of order mails that are no items, such as headings and totals."""
+    return _order_table_rows(messages, marker).where(~_is_item()).select("message_id", "item_no", "cells")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestlake.functions.dates import utc_date
 from harvestlake.functions.html import (
     PRICE_DATE_FORMAT,
     clean_cell,
@@ -21,8 +22,6 @@ from harvestlake.functions.html import (
     row_cells,
     table_rows,
 )
-from harvestlake.functions.numbers import stable_avg
-from harvestlake.operators.common import by_key, spread
 
 MARKET_FEED = "market_report"
 RECORD_CELLS = 10
@@ -30,20 +29,22 @@ PRICE_FIELDS = ["district", "market", "commodity", "variety", "grade"]
 
 
 def html_table_rows(pages: DataFrame, keep: tuple[str, ...] = (), row_tags: tuple[str, ...] = ("tr",),
-                    cell_tags: tuple[str, ...] = ("td", "th")) -> DataFrame:
+                    cell_tags: tuple[str, ...] = ("td", "th"), partitions: int | None = None) -> DataFrame:
     """Every table row of every page: (page_id, row_no, header, cells), plus ``keep`` page columns.
 
     Rows and cells are ``<tr>`` and ``<td>``/``<th>`` elements by default;
     other tags (list items, say) can be named instead. Cells are parsed
     inside the generator's input, so each row's cells are computed once and
     later filters and field reads refer to them instead of re-running the
-    cell expressions.
+    cell expressions. Pages that lie in a few large files can be dealt over
+    more ``partitions`` first.
     """
+    pages = pages.repartition(partitions) if partitions else pages
     parsed = F.transform(
         table_rows(F.col("html"), row_tags),
         lambda r: F.struct(is_header_row(r).alias("header"), row_cells(r, cell_tags).alias("cells")),
     )
-    rows = spread(pages).select("page_id", *keep, F.posexplode(parsed).alias("pos", "row"))
+    rows = pages.select("page_id", *keep, F.posexplode(parsed).alias("pos", "row"))
     return rows.select(
         "page_id",
         *keep,
@@ -113,12 +114,12 @@ def page_lines(pages: DataFrame) -> DataFrame:
     per-page windows and groupings downstream reuse that partitioning: whole
     pages are shuffled once instead of their many line rows.
     """
-    by_page = by_key(pages, "page_id")
+    by_page = pages.repartition("page_id")
     exploded = by_page.select("page_id", F.posexplode(F.split(F.col("html"), "\n")).alias("pos", "line"))
     return exploded.select(
         "page_id",
         (F.col("pos") + 1).alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
 
 
@@ -220,7 +221,7 @@ def commodity_daily_prices(store: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("records"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
-            stable_avg(F.col("modal_price")).alias("avg_modal"),
+            F.avg(F.col("modal_price")).alias("avg_modal"),
         )
         .select("commodity", "price_date", "markets", "records", "min_price", "max_price", "avg_modal")
     )
@@ -288,11 +289,32 @@ def price_movers(store: DataFrame, top_n: int = 5) -> DataFrame:
     )
     tie = [F.col(c).asc_nulls_first() for c in SERIES_KEY]
     ranked = []
-    for direction, order in (("gain", F.col("pct_change").desc()), ("loss", F.col("pct_change").asc())):
+    change = F.col("pct_change")
+    for direction, moved, order in (("gain", change > 0, change.desc()), ("loss", change < 0, change.asc())):
         w = Window.partitionBy("price_date").orderBy(order, *tie)
-        picked = changes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+        picked = changes.where(moved).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
         ranked.append(picked.withColumn("direction", F.lit(direction)))
     return ranked[0].unionByName(ranked[1]).select(
         "price_date", "direction", F.col("rank").cast("int").alias("rank"), *SERIES_KEY,
         "prev_date", "prev_modal", "modal_price", "pct_change",
     )
+
+
+def exchange_quotes(pages: DataFrame, market_feed: str = MARKET_FEED) -> DataFrame:
+    """One quote per exchange feed, day and symbol, from the page saved last that day.
+
+    Rows give symbol, last price, change in percent and volume; a value that
+    doesn't read as one is null. Pages saved again never add a second quote.
+    """
+    rows = html_table_rows(pages.where(F.col("feed") != market_feed), keep=("feed", "captured_at"))
+    cell = [F.get("cells", F.lit(i)) for i in range(4)]
+    size = price_value(F.regexp_replace(cell[2], "^[+-]", ""))
+    quotes = rows.where(~F.col("header") & (F.size("cells") >= 4) & cell[0].isNotNull()).select(
+        "feed", utc_date(F.col("captured_at")).alias("capture_date"), cell[0].alias("symbol"), "page_id", "row_no",
+        F.struct(price_value(cell[1]).alias("last_price"),
+                 F.when(cell[2].startswith("-"), -size).otherwise(size).alias("change_pct"),
+                 F.when(cell[3].rlike(r"^[0-9]+\z"), cell[3].try_cast("bigint")).alias("volume"),
+                 "captured_at").alias("quote"))
+    order = F.struct("quote.captured_at", "page_id", "row_no")
+    latest = quotes.groupBy("feed", "capture_date", "symbol").agg(F.max_by("quote", order).alias("quote"))
+    return latest.select("feed", "capture_date", "symbol", "quote.*")

@@ -18,14 +18,14 @@ def track_index(plays: DataFrame) -> DataFrame:
     """Dense 0-based track ids by descending play count, ties by track id."""
     counts = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
     indexed = dense_index(counts, [F.desc("plays"), F.asc("track_id")], "track_index")
-    return indexed.select("track_id", "plays", "track_index")
+    return indexed.select("track_id", "plays", F.col("track_index").cast("int").alias("track_index"))
 
 
 def user_index(plays: DataFrame) -> DataFrame:
     """Dense 0-based user ids by descending activity, ties by user id."""
     counts = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
     indexed = dense_index(counts, [F.desc("plays"), F.asc("user_id")], "user_index")
-    return indexed.select("user_id", "user_index")
+    return indexed.select("user_id", F.col("user_index").cast("int").alias("user_index"))
 
 
 def model_ids(plays: DataFrame) -> DataFrame:

@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.dates import DAY_MICROS, utc_date, utc_day_start, weekday_name
-from harvestlake.functions.numbers import stable_sum
 
 
 def daily_spend(sales: DataFrame, keys: tuple[str, ...] = ("first_name",),
                 ts_col: str = "order_date", amount_col: str = "order_subtotal",
-                with_count: bool = False) -> DataFrame:
+                with_count: bool = False, offset_minutes: int = 0) -> DataFrame:
     """Sum of the order subtotal per key and one-day tumbling UTC window.
 
+    With ``offset_minutes`` days start at midnight of a local time so far ahead
+    of UTC (330 for India).
+
     Windows are aligned to midnight UTC exactly as ``window(ts, '1 day')``;
     rows without a timestamp are kept as one group per key with a null window.
     Keys are a parameter: the feed's first name merges namesakes, the
     customer id keeps them apart.
     """
-    start = utc_day_start(F.col(ts_col))
+    start = utc_day_start(F.col(ts_col), offset_minutes)
     rows = sales.select(*keys, start.alias("window_start"), F.col(amount_col).alias("_amount"))
-    aggs = [stable_sum(F.col("_amount")).alias("spend")]
+    aggs = [F.sum(F.col("_amount")).alias("spend")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("sales"))
     out = rows.groupBy(*keys, "window_start").agg(*aggs)
@@ -108,3 +110,28 @@ def sales_copies(sales: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_set("source_file")).alias("source_files"))
         .where(F.col("copies") >= 2)
     )
+
+
+LOCAL_OFFSET_MINUTES = 330  # local time of the shop, +05:30
+
+
+def customer_retention(sales: DataFrame, offset_minutes: int = LOCAL_OFFSET_MINUTES, guest: str = "Guest") -> DataFrame:
+    """Per first-purchase month and months since then: how many customers buy again, and what they spend.
+
+    Months are calendar months of local time. Guests share one id and are left
+    out, as are rows without a customer or an order date; copies of a sale
+    (same sale_id) count once. Sales are summed per customer and month before
+    the first month is joined on, so frequent buyers don't weigh on one task.
+    """
+    known = sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+                        & ~F.col("first_name").eqNullSafe(guest)).dropDuplicates(["sale_id"])
+    month = F.trunc(utc_date(F.col("order_date"), offset_minutes), "month")
+    monthly = known.groupBy("customer_id", month.alias("month")).agg(F.sum("order_subtotal").alias("spend"))
+    cohorts = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    number = F.months_between("month", "cohort_month").cast("int")
+    report = monthly.join(cohorts, "customer_id").groupBy("cohort_month", number.alias("month_no")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("spend"))
+    return report.join(sizes, "cohort_month").select(
+        "cohort_month", "month_no", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("share"), "spend")

@@ -60,4 +60,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "play_counts": recommend.play_counts_job,
     "track_index": recommend.track_index_job,
     "play_recommendations": recommend.play_recommendations_job,
+    "bought_together": demand.bought_together_job,
+    "customer_retention": sales.customer_retention_job,
+    "exchange_quotes": prices.exchange_quotes_job,
+    "purchase_plan": prices.purchase_plan_job,
+    "order_mail_items": mail.order_mail_items_job,
 }

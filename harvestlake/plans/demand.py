@@ -69,3 +69,8 @@ def unparsed_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def storefront_product_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product demand from the web store's export, read from item names."""
     return demand.storefront_product_demand(read_table(spark, data_dir, "storefront_export"))
+
+
+def bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are ordered together more often than chance would have it."""
+    return demand.bought_together(read_table(spark, data_dir, "order_export"))

@@ -23,8 +23,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_mail_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    marker: str = mail.ORDER_MARKER, size: int = mail.BATCH_SIZE,
-                   seq_range: tuple[int, int] | None = None) -> DataFrame:
-    """Order records of every mailbox batch, newest batch first.
+                   seq_range: tuple[int, int] | None = None, newest_first: bool = True) -> DataFrame:
+    """Order records of every mailbox batch; batch 0 is the newest, or the oldest if so asked.
 
     Writes the order rows as a table, each batch's records as one text file
     (``mailbox=<m>/batch_id=<n>``, line breaks escaped) and the batch summary.
@@ -32,16 +32,17 @@ def order_mail_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     exactly one batch.
     """
     out = run_dir(spark, "order_mail", out_dir)
-    return _write_order_mail(spark, _messages(spark, data_dir), out, marker, size, seq_range)
+    return _write_order_mail(spark, _messages(spark, data_dir), out, marker, size, seq_range, newest_first)
 
 
 def _write_order_mail(spark: SparkSession, messages: DataFrame, out: str, marker: str = mail.ORDER_MARKER,
-                      size: int = mail.BATCH_SIZE, seq_range: tuple[int, int] | None = None) -> DataFrame:
+                      size: int = mail.BATCH_SIZE, seq_range: tuple[int, int] | None = None,
+                      newest_first: bool = True) -> DataFrame:
     """Write the order rows, batch files and summary into ``out`` (a new run folder)."""
-    write_table(mail.order_messages(messages, marker, size, seq_range), f"{out}/orders")
+    write_table(mail.order_messages(messages, marker, size, seq_range, newest_first), f"{out}/orders")
     orders = spark.read.parquet(f"{out}/orders")
     write_text_batches(orders, f"{out}/batches", ["mailbox", "batch_id"])
-    write_table(mail.mail_batch_summary(messages, marker, size, seq_range), f"{out}/summary")
+    write_table(mail.mail_batch_summary(messages, marker, size, seq_range, newest_first), f"{out}/summary")
     totals = spark.read.parquet(f"{out}/summary").agg(
         F.count(F.lit(1)).alias("batches"), F.sum("messages").alias("messages"), F.sum("orders").alias("orders")
     ).first()
@@ -122,3 +123,13 @@ def latest_messages_job(spark: SparkSession, data_dir: str, n: int = 1000) -> Da
 def duplicate_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message ids held by several rows: copies, folders and exact repeats."""
     return mail.duplicate_messages(_messages(spark, data_dir))
+
+
+def order_mail_items_job(spark: SparkSession, data_dir: str, marker: str = mail.ORDER_MARKER,
+                         out_dir: str | None = None) -> DataFrame:
+    """The ordered items of all order mails; table rows that are no items are written as a report."""
+    messages = _messages(spark, data_dir)
+    out = run_dir(spark, "order_mail_items", out_dir)
+    write_table(mail.order_mail_item_rejects(messages, marker), f"{out}/rejects")
+    log.info("order mail items: rows that are no items are in %s/rejects", out)
+    return mail.order_mail_items(messages, marker)

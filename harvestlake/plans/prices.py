@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.functions.dates import utc_date
-from harvestlake.operators import catalog, prices
+from harvestlake.operators import catalog, demand, prices
+from harvestlake.operators.common import bounded_broadcast
 from harvestlake.session import new_work_dir
 from harvestlake.sinks.files import write_table
 from harvestlake.sinks.stores import append_counted, latest_version, next_version, try_read, write_version
@@ -139,12 +140,15 @@ def store_page_snapshots(spark: SparkSession, pages: DataFrame, store: str) -> i
     """
     snap = pages.select("page_id", "feed", "captured_at", utc_date(F.col("captured_at")).alias("capture_date"), "html")
     existing = try_read(spark, store)
-    if existing is not None:
-        snap = snap.join(existing.select("page_id"), "page_id", "left_anti")
+    if existing is not None:  # only the days that the new pages come from are read
+        days = bounded_broadcast(snap.select("capture_date").distinct())
+        stored = existing.join(days, "capture_date", "left_semi")
+        snap = snap.join(stored.select("page_id"), "page_id", "left_anti")
     # Gather each (feed, day) into few files; adaptive execution splits a day
     # that is too large for one task instead of funnelling it through one.
-    snap = snap.hint("rebalance", "feed", "capture_date")
-    return append_counted(snap, store, partition_by=["feed", "capture_date"])
+    # Folder names lose types (feed 007 would return as 7), so the feed stays a column too.
+    snap = snap.withColumn("feed_folder", F.col("feed")).hint("rebalance", "feed_folder", "capture_date")
+    return append_counted(snap, store, partition_by=["feed_folder", "capture_date"])
 
 
 def page_snapshot_store_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -153,3 +157,20 @@ def page_snapshot_store_job(spark: SparkSession, data_dir: str, store: str | Non
     added = store_page_snapshots(spark, _pages(spark, data_dir), target)
     log.info("page snapshots: %d pages added", added)
     return spark.read.parquet(target).select("page_id", "feed", "captured_at", "capture_date", "html")
+
+
+def exchange_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed quote per exchange feed, day and symbol from the saved gainer and loser pages."""
+    return prices.exchange_quotes(_pages(spark, data_dir))
+
+
+def purchase_plan_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """What the ordered produce would cost at the latest market prices, and the margin left."""
+    orders = read_table(spark, data_dir, "order_export")
+    products = demand.product_demand(orders).where(F.col("unit") == "kg").select("product")
+    entries = catalog.catalog_entries(read_table(spark, data_dir, "commodity_lines"))
+    # The lookup trims names; the number leads back to the product as it is written.
+    numbered = products.withColumn("line_no", F.xxhash64("product"))
+    found = prices.product_market_prices(catalog.commodity_lookup(numbered, entries), _merged(spark, data_dir, store))
+    priced = numbered.join(found.drop("product"), "line_no")
+    return demand.purchase_plan(orders, priced)

@@ -20,8 +20,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_export")
 
 
-def daily_spend_job(spark: SparkSession, data_dir: str, view_name: str = SALES_VIEW) -> DataFrame:
-    """Spend per first name and UTC day.
+def daily_spend_job(spark: SparkSession, data_dir: str, view_name: str = SALES_VIEW, offset_minutes: int = 0) -> DataFrame:
+    """Spend per first name and UTC day, or local day (see :func:`sales.daily_spend`).
 
     The feed is registered as a session view and a global view (in
     ``global_temp``) so other sessions and SQL users can query it.
@@ -29,7 +29,7 @@ def daily_spend_job(spark: SparkSession, data_dir: str, view_name: str = SALES_V
     feed = _sales(spark, data_dir)
     feed.createOrReplaceTempView(view_name)
     feed.createOrReplaceGlobalTempView(view_name)
-    return sales.daily_spend(spark.table(view_name))
+    return sales.daily_spend(spark.table(view_name), offset_minutes=offset_minutes)
 
 
 def daily_spend_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def order_clustering_job(spark: SparkSession, data_dir: str, k: int = 20, seed:
     result = clustering.order_clustering(features, k=k, seed=seed)
     scored = result.scored.checkpoint(eager=True)
     cost = scored.agg(F.sum("sq_distance")).first()[0]
-    centres = [list(c) for c in result.model.clusterCenters()]
+    centres = [r["center"] for r in result.centers.collect()]
     log.info("order clustering: %d centres %s, test cost %s", len(centres), centres, cost)
     return scored
 
@@ -108,3 +108,8 @@ def table_preview_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     feed = _sales(spark, data_dir)
     log.info("sales_export schema:\n%s", preview.schema_report(feed))
     return preview.table_preview(feed, n)
+
+
+def customer_retention_job(spark: SparkSession, data_dir: str, offset_minutes: int = sales.LOCAL_OFFSET_MINUTES) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and what they spend."""
+    return sales.customer_retention(_sales(spark, data_dir), offset_minutes)

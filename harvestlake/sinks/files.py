@@ -25,17 +25,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
 def write_demand_csv(demand: DataFrame, path: str) -> None:
     """Product and total quantity as headerless, unquoted CSV.
 
-    White space around names is kept (Spark's CSV writer trims by default).
-    Each run writes a new folder, which supersedes the files of earlier runs.
+    Lines are built as text, so names are written exactly as they are, commas
+    included; a missing name or quantity is empty. Each run writes a new folder, which supersedes the files of earlier runs.
     """
     (
-        demand.select("product", "sum_qty")
+        demand.select(F.concat(F.coalesce("product", F.lit("")), F.lit(","),
+                               F.coalesce(F.col("sum_qty").cast("string"), F.lit(""))).alias("value"))
         .write.mode("errorifexists")
-        .option("header", False)
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .text(path)
     )
 
 
@@ -61,6 +58,9 @@ def write_basket_csv(members: DataFrame, path: str, flatten_commas: bool = False
         .partitionBy("basket")
         .option("header", True)
         .option("nullValue", "null")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -80,6 +80,7 @@ def write_text_batches(records: DataFrame, path: str, partition_by: list[str],
 LOSSLESS_CSV = {
     "header": "false",
     "escape": '"',
+    "lineSep": "\n",  # else a reader takes the first line break of a file for all of them
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -83,7 +83,7 @@ def read_order_batches(spark: SparkSession, folder: str) -> DataFrame:
     Returns (mailbox, batch_id, record, subject, sent_text, body) with line
     breaks unescaped; the record splits on the first two '!#' separators.
     """
-    raw = spark.read.option("basePath", folder).text(folder)
+    raw = spark.read.schema("value string, mailbox string, batch_id bigint").option("basePath", folder).text(folder)
     record = unescape_line_breaks(F.col("value"))
     parts = F.split(record, "!#", 3)
     return raw.select(

@@ -12,13 +12,16 @@ def read_storefront_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the export as CSV with a header, every column as text.
 
     Values keep their white space and leading zeros; quoted comments may hold
-    commas, quotes and line breaks (``multiLine``).
+    commas, quotes and line breaks (``multiLine``). Unquoted empty fields are
+    null, quoted ones are empty texts.
     """
     return (
         spark.read.schema(schema_of("storefront_export"))
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("lineSep", "\n")
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)

@@ -15,7 +15,10 @@ from harvestlake.sources.tables import schema_of
 SALES_CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "multiLine": "false",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -28,6 +31,8 @@ def read_sales_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     reader = (
         spark.readStream.schema(schema_of("sales_export"))
         .options(**{**SALES_CSV_OPTIONS, **(options or {})})
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000")  # only unquoted empty fields are null
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
     )

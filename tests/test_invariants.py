@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
 from harvestlake.operators import baskets, catalog, clustering, demand, mail, prices, sales
 from harvestlake.sources.tables import read_table
 
 
 def same(a, b):
-    return sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    """Equal rows, sums of doubles within the rounding that another order of adding gives."""
+    return rows_of_spark(a) == rows_of_spark(b)
 
 
 @pytest.mark.parametrize("table,op", [

@@ -38,23 +38,9 @@ def test_basket_lookup_needs_no_shuffle(spark, sf0001):
     from harvestlake.sources.tables import read_table
 
     foods, terms = read_table(spark, sf0001, "foods"), read_table(spark, sf0001, "basket_terms")
-    by_map = plan_text(ops.basket_members(foods, terms))
-    assert "Join" not in by_map and "Exchange" not in by_map
-    by_join = plan_text(ops.basket_members(foods, terms, map_lookup_limit=0))
-    assert "BroadcastHashJoin" in by_join
+    assert "BroadcastHashJoin" in plan_text(ops.basket_members(foods, terms))
 
 
 def test_line_blocks_shuffle_pages_once(spark, sf0001):
     text = plan_text(prices.line_block_records_job(spark, sf0001))
     assert text.count("Exchange hashpartitioning") == 1
-
-
-def test_spread_only_touches_small_inputs(spark):
-    from harvestlake.operators.common import by_key, spread
-
-    many = spark.range(0, 1000, 1, 20)
-    assert spread(many) is many
-    assert "REPARTITION_BY_NUM" not in plan_text(by_key(many, "id"))
-    few = spark.range(0, 1000, 1, 1)
-    assert spread(few).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 64)
-    assert "REPARTITION_BY_NUM" in plan_text(by_key(few, "id"))
