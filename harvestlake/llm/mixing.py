@@ -85,7 +85,7 @@ def mix_thresholds(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
         if level == 1:
             buckets = first
         else:  # only the documents of each source's boundary bucket
-            inside = sized.join(bounded_broadcast(state.select("key", F.col("bucket").alias("boundary"))), "key")
+            inside = sized.join(bounded_broadcast(state.select("key", F.col("bucket").alias("boundary")), stored=True), "key")
             inside = inside.where(_bits(F.col("hashed"), level - 1) == F.col("boundary"))
             buckets = inside.groupBy("key", _bits(F.col("hashed"), level).alias("bucket")).agg(F.sum("size").alias("size"))
         state = _narrow(state, buckets, last=level == LEVELS).checkpoint()
@@ -142,7 +142,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", doc
         narrow = sized.select("key", "size", "hashed").checkpoint()
     limits = mix_thresholds(narrow, weights, share, most_repeats).select(
         "key", "source_size", "target", F.col("copies").alias("whole"), F.col("bucket").alias("threshold"))
-    mixed = sized.join(bounded_broadcast(limits), "key")
+    mixed = sized.join(bounded_broadcast(limits, stored=True), "key")
     copies = F.col("whole") + (_bits(F.col("hashed"), LEVELS) < F.col("threshold")).cast("bigint")
     return mixed.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(kept)], "size", "source_size", "target",
                         copies.alias("copies"), (F.col("size") * copies).alias("taken"))

@@ -30,7 +30,7 @@ def stratified_shards(rows: DataFrame, shards: int, source: str = "source", key:
                         .alias("stratum"), F.xxhash64(rows[key], F.lit(seed)).alias("dealt"), rows[key].alias("key"))
     ranked = dense_index(dealt, ["stratum", "dealt", "key"], "place")
     strata = ranked.groupBy("stratum").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint()
-    ranked = ranked.join(bounded_broadcast(strata), "stratum")
+    ranked = ranked.join(bounded_broadcast(strata, stored=True), "stratum")
     fraction = (F.col("place") - F.col("first") + 0.5) / F.col("rows")
     mixed = dense_index(ranked.select("row", "dealt", "key", fraction.alias("fraction")), ["fraction", "dealt", "key"], "place")
     total = strata.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]

@@ -154,5 +154,5 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     labels = nodes.join(moved.withColumn("linked", F.lit(True)), "bits", "left").select(
         "bits", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("least")).alias("component_id"))
     labels = labels.checkpoint()
-    return marked.join(bounded_broadcast(labels), "bits").select(
+    return marked.join(bounded_broadcast(labels, stored=True), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

@@ -34,7 +34,7 @@ _PRIOR = 4.0  # texts that an entry is credited with at the usual rate, so that
 _STRONG = 1.0  # log-odds from which an entry counts as a hit
 _NEAR = 5  # words between a hit and a second-person word
 _SLICE = 1 << 20
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 100_000
 
 # Second-person words in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine euch ihr tu te toi ton vous votre ti tus usted ustedes".split())
@@ -142,7 +142,7 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=3)
 def _lexicon(known: tuple, texts: tuple[int, int], label: int | None) -> Lexicon:
     return Lexicon({k: (t, o) for k, t, o in known}, texts, label)
 
