@@ -34,15 +34,23 @@ def market_prices_job(spark: SparkSession, data_dir: str, store: str | None = No
 
     The store's format and options are the caller's (Parquet by default; any
     Spark data source, such as a document-database connector, works). The
-    records of this run are written once, appended from there, and counted.
+    records of this run are counted and returned.
     """
     return _extract_and_append(spark, _pages(spark, data_dir), store, fmt, options)
 
 
 def _extract_and_append(spark: SparkSession, pages: DataFrame, store: str | None, fmt: str,
                         options: dict | None) -> DataFrame:
-    """Write a run's price records once, append them to the store and count them."""
+    """Append a run's price records to the store, count them and return them.
+
+    A new store holds only this run's records, so they are read back from it. A
+    given store holds others too; there the run keeps a copy of its own.
+    """
     out = new_work_dir(spark, "market_prices")
+    if store is None and fmt == "parquet":
+        written = append_counted(prices.market_prices(pages), f"{out}/store", options=options)
+        log.info("market prices: %d records in %s/store", written, out)
+        return spark.read.parquet(f"{out}/store")
     write_table(prices.market_prices(pages), f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     written = append_counted(records, store or f"{out}/store", fmt=fmt, options=options)
