@@ -7,6 +7,12 @@
 written to ``output`` in the given format; ``output`` must not exist yet. Each
 ``--option name=value`` is passed to the job's parameter of that name; numbers,
 booleans and tuples are written as in Python.
+
+    python -m harvestlake <stream> <inbox> <output> --option checkpoint=/chk/spend
+        [--option every="5 minutes"]
+
+A stream processes the files that arrived in ``inbox`` since its last run and
+stops or, with ``every``, keeps running. Its output is added to ``output``.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ import ast
 from pyspark.sql import SparkSession
 
 from harvestlake.plans.catalog_of_jobs import JOBS
+from harvestlake.plans.streams import STREAMS
 from harvestlake.session import build_session
 
 
@@ -35,20 +42,26 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="harvestlake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir")
+    parser.add_argument("job", choices=sorted(JOBS | STREAMS))
+    parser.add_argument("data_dir", help="folder of the tables, or the inbox of a stream")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=0, help="also print this many result rows")
     parser.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
+    options = dict(args.option)
+    if args.job in STREAMS and "checkpoint" not in options:
+        parser.error("a stream needs --option checkpoint=<folder>")
 
     existing = SparkSession.getActiveSession()
     spark = existing or build_session()
-    result = JOBS[args.job](spark, args.data_dir, **dict(args.option))
-    result.write.mode("errorifexists").format(args.format).save(args.output)
-    if args.show:
-        spark.read.format(args.format).load(args.output).show(args.show, truncate=False)
+    if args.job in STREAMS:
+        STREAMS[args.job](spark, args.data_dir, args.output, **options).awaitTermination()
+    else:
+        result = JOBS[args.job](spark, args.data_dir, **options)
+        result.write.mode("errorifexists").format(args.format).save(args.output)
+        if args.show:
+            spark.read.format(args.format).load(args.output).show(args.show, truncate=False)
     if existing is None:
         spark.stop()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.operators.common import dense_index
+from harvestlake.session import checkpoint_root
 
 
 def play_counts(plays: DataFrame) -> DataFrame:
@@ -28,16 +29,16 @@ def user_index(plays: DataFrame) -> DataFrame:
     return indexed.select("user_id", F.col("user_index").cast("int").alias("user_index"))
 
 
-def model_ids(plays: DataFrame) -> DataFrame:
-    """Dense 0-based ids for users and tracks together: (kind, id, index).
+def model_ids(counts: DataFrame) -> DataFrame:
+    """Dense 0-based ids for the users and tracks of play counts together: (kind, id, index).
 
     One range-partitioned pass numbers both kinds (users first, each by
     descending play count, ties by id); each kind's first index is then
     subtracted, so both start at 0.
     """
-    users = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays")).select(
+    users = counts.groupBy("user_id").agg(F.sum("plays").alias("plays")).select(
         F.lit("user").alias("kind"), F.col("user_id").alias("id"), "plays")
-    tracks = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays")).select(
+    tracks = counts.groupBy("track_id").agg(F.sum("plays").alias("plays")).select(
         F.lit("track").alias("kind"), F.col("track_id").alias("id"), "plays")
     both = dense_index(users.unionByName(tracks), [F.desc("kind"), F.desc("plays"), F.asc("id")], "_ix")
     first = both.groupBy("kind").agg(F.min("_ix").alias("_first"))
@@ -53,8 +54,9 @@ def play_recommendations(plays: DataFrame, top_n: int = 10, rank: int = 10, max_
     model is fitted on the (user, track, plays) matrix and its
     recommendations are mapped back to the original ids.
     """
-    counts = play_counts(plays)
-    ids = model_ids(plays)
+    checkpoint_root(plays.sparkSession)
+    counts = play_counts(plays).checkpoint()  # the log is read once
+    ids = model_ids(counts)
     users = ids.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("index").alias("user_index"))
     tracks = ids.where(F.col("kind") == "track").select(F.col("id").alias("track_id"), F.col("index").alias("track_index"))
     ratings = counts.join(users, "user_id").join(tracks, "track_id").select(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from harvestlake.functions.dates import utc_date
 from harvestlake.operators import catalog, demand, prices
 from harvestlake.operators.common import bounded_broadcast
-from harvestlake.session import new_work_dir
+from harvestlake.session import checkpoint_root, new_work_dir
 from harvestlake.sinks.files import write_table
-from harvestlake.sinks.stores import append_counted, latest_version, next_version, try_read, write_version
+from harvestlake.sinks.stores import append_counted, read_days, try_read, write_days
 from harvestlake.sources.files import read_saved_pages
 from harvestlake.sources.tables import read_table
 
@@ -85,21 +85,26 @@ def price_row_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_price_store(spark: SparkSession, pages: DataFrame, store: str) -> DataFrame:
-    """Upsert the records of ``pages`` into a versioned price store.
+    """Upsert the records of ``pages`` into a price store and return all of its rows.
 
-    The current version is unioned with the new records and reduced to one
-    row per price key; the result becomes the next version. Merging the same
-    pages again yields the same rows.
+    Only the price dates of the new records are read from the store, unioned
+    with them and reduced to one row per price key. Of these dates, those whose
+    rows changed are written as the store's next version; the files of all other
+    dates stay as they are, and merging the same pages again writes nothing.
     """
-    fresh = prices.dated_records(pages)
-    _, current = latest_version(spark, store)
-    candidates = fresh.select(*prices.PRICE_STORE_COLUMNS, "row_no")
+    checkpoint_root(spark)
+    fresh = prices.reduce_price_records_with_row(prices.dated_records(pages)).checkpoint()
+    days = [r.price_date for r in fresh.select("price_date").distinct().collect()]  # at most one a calendar day
+    current = read_days(spark, store, days)
+    changed = fresh
     if current is not None:
-        candidates = candidates.unionByName(current.select(*prices.PRICE_STORE_COLUMNS, "row_no"))
-    merged = prices.reduce_price_records_with_row(candidates)
-    target = write_version(merged, store, next_version(spark, store))
-    log.info("price store now at %s", target)
-    return spark.read.parquet(target)
+        merged = prices.reduce_price_records_with_row(fresh.unionByName(current)).checkpoint()
+        changed_days = bounded_broadcast(merged.subtract(current).select("price_date").distinct())
+        changed = merged.join(changed_days, "price_date", "left_semi").select(fresh.columns)
+    if not changed.isEmpty():
+        log.info("price store: changed days written to %s", write_days(changed, store, "price_date"))
+    stored = read_days(spark, store)
+    return fresh if stored is None else stored
 
 
 def price_history_merge_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -110,11 +115,10 @@ def price_history_merge_job(spark: SparkSession, data_dir: str, store: str | Non
 
 
 def _merged(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The merged price records: the latest version of ``store`` if given, else merged from all pages."""
-    if store is not None:
-        _, current = latest_version(spark, store)
-        if current is not None:
-            return current.select(*prices.PRICE_STORE_COLUMNS)
+    """The merged price records: those of ``store`` if it has any, else merged from all pages."""
+    current = None if store is None else read_days(spark, store)
+    if current is not None:
+        return current.select(*prices.PRICE_STORE_COLUMNS)
     return prices.price_history_merge(_pages(spark, data_dir))
 
 

@@ -2,15 +2,20 @@
 
 Stores never delete or overwrite what is already there. A versioned store
 keeps each state in its own ``version=N`` folder; readers take the highest
-version, and a merge writes the next one.
+version, and a merge writes the next one. A version may also hold only the days
+that changed; readers then take each day from its newest version.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlake.sinks.files import write_table
 from harvestlake.sinks.fs import committed, path_exists, subfolders
 
 
@@ -69,8 +74,31 @@ def next_version(spark: SparkSession, path: str) -> int:
     return max(_version_numbers(spark, path, committed_only=False), default=0) + 1
 
 
-def write_version(df: DataFrame, path: str, version: int) -> str:
+def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> str:
     """Write the next state of a versioned store; fails if that version exists."""
     target = f"{path.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(target)
+    write_table(df, target, partition_by=partition_by)
     return target
+
+
+def write_days(df: DataFrame, path: str, date: str) -> str:
+    """Write a version that holds only the days of ``df``, each of them whole; see :func:`read_days`."""
+    # Folder names lose types, so the date stays a column too.
+    by_day = df.withColumn("day", F.col(date)).hint("rebalance", "day")
+    return write_version(by_day, path, next_version(df.sparkSession, path), partition_by=["day"])
+
+
+def read_days(spark: SparkSession, path: str, days: Iterable[dt.date] | None = None) -> DataFrame | None:
+    """The rows of a store written by :func:`write_days`: each day from the newest version that holds it.
+
+    Only the files of the wanted ``days`` (all by default) are read, found by
+    their folders' names. None when the store has none of them.
+    """
+    newest = {}
+    for version in sorted(_version_numbers(spark, path)):
+        folder = f"{path.rstrip('/')}/version={version}"
+        newest |= {name: f"{folder}/{name}" for name in subfolders(spark, folder) if name.startswith("day=")}
+    if days is not None:
+        wanted = {f"day={day.isoformat()}" for day in days}
+        newest = {name: folder for name, folder in newest.items() if name in wanted}
+    return spark.read.parquet(*newest.values()) if newest else None

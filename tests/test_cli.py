@@ -19,3 +19,15 @@ def test_options_reach_the_job(spark, sf0001, scratch):
     main(["latest_messages", sf0001, f"{scratch}/latest", "--option", "n=1"])
     found = spark.read.parquet(f"{scratch}/latest")
     assert found.count() == found.select("mailbox").distinct().count() > 0
+
+
+def test_streams_run_from_the_command_line(spark, sf0001, scratch):
+    inbox = f"{scratch}/inbox"
+    spark.read.parquet(f"{sf0001}/price_pages.parquet").write.parquet(inbox)
+    given = ["market_prices_stream", inbox, f"{scratch}/records", "--option", f"checkpoint={scratch}/checkpoint"]
+    main(given)
+    found = spark.read.parquet(f"{scratch}/records").count()
+    main(given)  # nothing has arrived since
+    assert spark.read.parquet(f"{scratch}/records").count() == found > 0
+    with pytest.raises(SystemExit):
+        main(given[:3])

@@ -1,6 +1,7 @@
 """Upserting price stores and page snapshots: reruns change nothing."""
 
 import datetime as dt
+from pathlib import Path
 
 from harvestlake.plans.prices import merge_into_price_store, store_page_snapshots
 
@@ -58,3 +59,26 @@ def test_summaries_read_the_store(spark, sf001, scratch):
     from_store = price_plans.commodity_daily_prices_job(spark, sf001, store=store)
     from_pages = price_plans.commodity_daily_prices_job(spark, sf001)
     assert sorted(map(str, from_store.collect())) == sorted(map(str, from_pages.collect()))
+
+
+def test_merge_writes_only_changed_days(spark, scratch):
+    later = list(GOOD)
+    later[9] = "19 Mar 2019"
+    store = f"{scratch}/store"
+
+    def files():
+        return {(str(p), p.stat().st_mtime_ns) for p in Path(store).rglob("*.parquet")}
+
+    merge_into_price_store(spark, pages(spark, [tr(GOOD)], captured=T0), store)
+    before = files()
+    both = spark.createDataFrame([(9, "market_report", "u", T0 + dt.timedelta(days=1), tr(later))], PAGE_SCHEMA)
+    assert merge_into_price_store(spark, both, store).count() == 2
+    after = files()
+    assert before < after and all("day=2019-03-19" in p for p, _ in after - before)
+    assert merge_into_price_store(spark, both, store).count() == 2
+    assert files() == after
+
+
+def test_merge_of_no_pages(spark, scratch):
+    none = pages(spark, [tr(GOOD)], captured=T0).limit(0)
+    assert merge_into_price_store(spark, none, f"{scratch}/store").count() == 0

@@ -40,7 +40,7 @@ def test_recommendations_rank_unseen_and_seen_tracks(spark):
 
 
 def test_model_ids_are_dense_per_kind(spark):
-    ids = recommend.model_ids(plays(spark)).collect()
+    ids = recommend.model_ids(recommend.play_counts(plays(spark))).collect()
     users = {r["id"]: r["index"] for r in ids if r["kind"] == "user"}
     tracks = {r["id"]: r["index"] for r in ids if r["kind"] == "track"}
     assert sorted(users.values()) == [0, 1, 2] and sorted(tracks.values()) == [0, 1, 2, 3]
