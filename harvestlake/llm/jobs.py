@@ -25,9 +25,11 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, with the text decoded from them."""
-    model = piece_encoding.read_model()
-    encoded = piece_encoding.encode_documents(read(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return encoded.select("doc_id", "n_tokens", "token_ids", piece_encoding.decode(F.col("token_ids"), model).alias("decoded"))
+    docs = read(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", piece_encoding.round_trip(docs["text"], piece_encoding.read_model()).alias("_both"))
+    encoded = encoded.select("doc_id", "_both.token_ids", "_both.decoded")
+    return encoded.select("doc_id", F.when(F.col("token_ids").isNotNull(), F.size("token_ids")).alias("n_tokens"),
+                          "token_ids", "decoded")
 
 
 def licence_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

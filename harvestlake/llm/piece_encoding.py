@@ -101,8 +101,9 @@ class PieceModel:
                     if len(word) <= _MEMO_LENGTH:
                         if len(memo) >= _MEMO_ENTRIES:
                             memo.clear()
-                        if len(self.last) >= 2 * _MEMO_ENTRIES:
-                            self.last.clear()
+                        for known in (self.last, self.follows):
+                            if len(known) >= 2 * _MEMO_ENTRIES:
+                                known.clear()
                         memo[word] = ids
                 out += ids
             start = end
@@ -256,6 +257,24 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(texts: pa.Array, pieces: PieceModel) -> pa.ListArray:
+    flat, ends = array("i"), [0]
+    for value in texts:
+        value = value.as_py()
+        if value is not None:
+            flat += pieces.encode(value)
+        ends.append(len(flat))
+    offsets = pa.array(np.asarray(ends, dtype="int32"))
+    values = pa.array(np.frombuffer(flat, dtype="int32") if flat else np.empty(0, "int32"))
+    return pa.ListArray.from_arrays(offsets, values, mask=texts.is_null())
+
+
+def _decoded(lists: pa.ListArray, pieces: PieceModel) -> pa.Array:
+    # One list at a time: the ids of a whole batch would take many times its size as Python numbers.
+    ids = (v.as_py() for v in lists)
+    return pa.array((None if v is None else pieces.decode(v) for v in ids), pa.string())
+
+
 def encode(text: Column, model: bytes) -> Column:
     """The piece ids of a text column: null for null, no ids for an empty text.
 
@@ -265,15 +284,7 @@ def encode(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        pieces, flat, ends = load_model(model), array("i"), [0]
-        for value in texts:
-            value = value.as_py()
-            if value is not None:
-                flat += pieces.encode(value)
-            ends.append(len(flat))
-        offsets = pa.array(np.asarray(ends, dtype="int32"))
-        values = pa.array(np.frombuffer(flat, dtype="int32") if flat else np.empty(0, "int32"))
-        return pa.ListArray.from_arrays(offsets, values, mask=texts.is_null())
+        return _encoded(texts, load_model(model))
 
     return ids(text)
 
@@ -283,12 +294,27 @@ def decode(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        pieces = load_model(model)
-        return pa.array([None if v is None else pieces.decode(v) for v in lists.to_pylist()], pa.string())
+        return _decoded(lists, load_model(model))
 
     return text(ids)
 
 
+def round_trip(text: Column, model: bytes) -> Column:
+    """The piece ids of a text column and the text decoded from them, as a struct (token_ids, decoded).
+
+    Both come from one pass. Decoding an encoded column instead would encode
+    every text twice, once for each of the two results.
+    """
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        pieces = load_model(model)
+        ids = _encoded(texts, pieces)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, pieces)], ["token_ids", "decoded"])
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """All columns of ``docs`` with ``token_ids`` and ``n_tokens`` added.
 
