@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +36,30 @@ _MEMO_LENGTH = 64
 _SLICE = 1 << 20
 
 
+class WordIds(dict):
+    """Maps each word to the bytes of its ids, worked out when the word is first met.
+
+    Only so many words are remembered: when the newer ones are full they become
+    the older ones, and of those only words that are met again are kept.
+    """
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        super().__init__()
+        self.work_out = work_out
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.work_out(word)
+        if len(word) <= _MEMO_LENGTH:
+            if len(self) >= _MEMO_ENTRIES:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceModel:
     """A SentencePiece vocabulary and its two directions, text to ids and ids to text."""
 
@@ -65,11 +90,15 @@ class PieceModel:
                 self.surfaces[i] = p.piece.replace(SPACE, " ")
         self.surfaces[self.unknown_id] = proto.trainer_spec.unk_surface
         self.longest = max(map(len, self.ids), default=1)
+        self.reach: dict[str, int] = {}  # the length of the longest piece that ends in two given characters
+        for piece in self.ids:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 0))
         self.suffixes = {p[i:] for p in self.ids for i in range(len(p))}
         self.unknown_score = min(self.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         # Where no piece continues past the end of a word, all paths converge there and words can be remembered.
         self.breaks_at_words = all(len(_WORDS.findall(p)) == 1 for p in self.ids)
-        self.memo: dict[str, array] = {}
+        self.codes = {p: array("i", [i]).tobytes() for p, i in self.ids.items()}
+        self.memo = WordIds(self._word_ids)
         self.last: dict[str, str] = {}
         self.follows: dict[tuple[str, str], bool] = {}
 
@@ -86,29 +115,32 @@ class PieceModel:
         if not self.breaks_at_words:
             self._search(text, out)
             return out
-        memo, start = self.memo, 0
+        start = 0
         while start < len(text):
             cut = _WORD_END.search(text, start + _SLICE)
             end = cut.start() + 1 if cut else len(text)
-            for word in _WORDS.findall(text, start, end):
-                ids = memo.get(word)
-                if ids is None:
-                    ids = array("i")
-                    if self.merging and len(word) <= _MEMO_LENGTH:
-                        self._look_back(word, ids)
-                    else:
-                        self._search(word, ids)
-                    if len(word) <= _MEMO_LENGTH:
-                        if len(memo) >= _MEMO_ENTRIES:
-                            memo.clear()
-                        for known in (self.last, self.follows):
-                            if len(known) >= 2 * _MEMO_ENTRIES:
-                                known.clear()
-                        memo[word] = ids
-                out += ids
+            out.frombytes(b"".join(map(self.memo.__getitem__, _WORDS.findall(text, start, end))))
             start = end
         return out
 
+    def _word_ids(self, word: str) -> bytes:
+        if self.merging and len(word) <= _MEMO_LENGTH:
+            # One step back; the path before the last piece is shared by all words that begin alike.
+            piece = self.last.get(word) or self._last_piece(word)
+            before = word[:-len(piece)]
+            return self.memo[before] + self._piece_ids(piece) if before else self._piece_ids(piece)
+        ids = array("i")
+        self._search(word, ids)
+        return ids.tobytes()
+
+    def _piece_ids(self, piece: str) -> bytes:
+        found = self.codes.get(piece)
+        if found is None:
+            ids = array("i")
+            self._unknown(piece, ids)
+            return ids.tobytes()
+        return found
+
     def decode(self, ids) -> str:
         """The text of a list of ids; bytes that form no character become U+FFFD."""
         text = "".join(map(self.surfaces.__getitem__, ids))
@@ -136,25 +168,14 @@ class PieceModel:
                     done = common
         self._commit(text, back, done, len(text), out)
 
-    def _look_back(self, word: str, out: array) -> None:
-        """Append the ids of a short word, following backpointers that words with the same beginning share."""
-        pieces = []
-        while word:
-            piece = self.last.get(word) or self._last_piece(word)
-            pieces.append(piece)
-            word = word[:-len(piece)]
-        for piece in reversed(pieces):
-            found = self.ids.get(piece)
-            if found is None:
-                self._unknown(piece, out)
-            else:
-                out.append(found)
-
     def _last_piece(self, text: str) -> str:
         """The piece that ends the merged form of ``text``; worked out once for each beginning of a word."""
         ids, last, follows = self.ids, self.last, self.follows
+        for known in (last, follows):
+            if len(known) >= 2 * _MEMO_ENTRIES:
+                known.clear()
         found = text[-1]
-        for start in range(max(0, len(text) - self.longest), len(text) - 1):
+        for start in range(max(0, len(text) - self.reach.get(text[-2:], 0)), len(text) - 1):
             piece = text[start:]
             if piece in ids:
                 before = text[:start]
@@ -271,7 +292,7 @@ def _encoded(texts: pa.Array, pieces: PieceModel) -> pa.ListArray:
 
 def _decoded(lists: pa.ListArray, pieces: PieceModel) -> pa.Array:
     # One list at a time: the ids of a whole batch would take many times its size as Python numbers.
-    ids = (v.as_py() for v in lists)
+    ids = (v.values.to_numpy().tolist() if v.is_valid else None for v in lists)
     return pa.array((None if v is None else pieces.decode(v) for v in ids), pa.string())
 
 
