@@ -180,18 +180,29 @@ def undisguise(text: str) -> Rewritten:
 _BRACKET = re.compile(r"(?i)[(\[{<]\s?at\s?[)\]}>]")
 
 
+# A long dash and a last word behind an address are prose; no address ends in a label with a dash.
+_AFTER_DASH = re.compile(r"[‒–—][\w‒–—-]*$")
+
+
 def personal_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """The undisguised spans of a text, and all spans: those and the disguised ones that touch none of them."""
+    """The undisguised spans of a text, and all spans: those and the disguised ones that reach beyond them."""
     base = plain_spans(text)
     plain = undisguise(text)
     if not plain.changed:
         return base, base
-    taken = sorted((start, end) for _, start, end in base)
+    taken: list[tuple[int, int]] = []  # what the undisguised spans cover, in stretches that don't touch
+    for start, end in sorted((start, end) for _, start, end in base):
+        if taken and start <= taken[-1][1]:
+            taken[-1] = taken[-1][0], max(taken[-1][1], end)
+        else:
+            taken.append((start, end))
     more = []
     for kind, start, end in plain_spans(plain.text):
         start, end = plain.source(start, end)
+        if kind == "email" and (dash := _AFTER_DASH.search(text, start, end)):
+            end = dash.start()
         i = bisect_right(taken, (start, len(text) + 1))
-        if (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or taken[i][0] >= end):
+        if i == 0 or taken[i - 1][1] < end:
             more.append((kind, start, end))
     return base, sorted([*base, *more], key=lambda s: (KINDS.index(s[0]), s[1])) if more else base
 

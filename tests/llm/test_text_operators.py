@@ -44,6 +44,21 @@ def test_disguised_data_is_found_at_its_place_in_the_source(text, kind, source):
     assert set(base) <= set(spans)
 
 
+# Made-up identifiers, disguised only in part, with what masking leaves of the text.
+PARTLY_DISGUISED = [
+    ("write to maria.k\u043evac@example.com today", "write to [EMAIL] today"),
+    ("call +49 30 1234 five six seven eight now", "call [PHONE] now"),
+    ("jo@example.c\u043em and bo@example.com", "[EMAIL] and [EMAIL]"),
+    ("write to jo@example.com\u2014and soon", "write to [EMAIL]\u2014and soon"),
+]
+
+
+@pytest.mark.parametrize(("text", "masked"), PARTLY_DISGUISED)
+def test_partly_disguised_data_is_masked_whole(text, masked):
+    base, spans = personal_spans(text)
+    assert mask(text, spans) == masked and set(base) <= set(spans)
+
+
 def test_prose_holds_no_personal_data():
     for text in ["Meet me at example.com at nine.", "One of the two dots is at the end. Three or four more follow.",
                  "Version 1.2.3 has 1234567890123456 rows", "a + b = 12", "He came at a dot of light", "", "@", "1" * 50_000]:
