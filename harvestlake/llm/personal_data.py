@@ -97,11 +97,29 @@ _SPELLED_RUN = re.compile(rf"(?i)(?<![a-z])(?:plus[ -]+)?(?:[0-9+() .-]*[0-9][ -
 _SPELLED = re.compile(rf"(?i)(?<![a-z])({_NUMBER}|plus|dot|point)(?![a-z])")
 _LABEL = r"[A-Za-z0-9-]+"
 _AT_MARK, _DOT_MARK = r"\s?[(\[{<]\s?(?:at|@)\s?[)\]}>]\s?", r"\s?[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s?"
-_ENDINGS = "com|org|net|edu|gov|info|biz|example|test|io|co|eu|uk|us|de|fr|es|it|nl|ch|at|in|ca|au"
+# All country endings, and the common general ones.
+_COUNTRIES = """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz ca cc cd
+    cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge
+    gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki
+    km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my
+    mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se
+    sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz
+    va vc ve vg vi vn vu wf ws ye yt za zm zw"""
+_GENERAL = """
+    com org net edu gov mil int arpa info biz name pro aero coop museum jobs mobi travel tel cat asia post xxx example
+    test invalid localhost local dev app page xyz online site website web shop store tech cloud blog email mail club live
+    life news world media digital agency studio design group team company solutions services systems software network
+    zone space top vip icu link wiki berlin hamburg koeln cologne bayern wien paris london amsterdam nyc tokyo gmbh
+    ltd inc llc bank finance health care academy school university science foundation ngo ong law legal consulting"""
+_ENDINGS = "|".join([*_COUNTRIES.split(), *_GENERAL.split(), "xn--[a-z0-9-]+"])
+# "Look at the dot in the middle": after an article and "dot", an ending that is also a word is that word.
+_ENDING_WORDS = "am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|name|post|live|online|page|top|link"
+_PROSE_DOT = rf"(?:the|an?|this|that|each|every|another|any|some|one)\sdot\s(?:{_ENDING_WORDS})\b"
 # A bare "at" is a disguise only if a disguised dot and a usual ending follow; "meet at example.com" is prose.
 _DISGUISED_MAIL = re.compile(
     rf"(?i)(?P<at>{_AT_MARK}|\s@\s?|@\s)(?={_LABEL}(?:(?:{_DOT_MARK}|\sdot\s|\.){_LABEL})+)"
-    rf"|(?P<word>\sat\s)(?={_LABEL}(?:\.{_LABEL})*(?:{_DOT_MARK}|\sdot\s)(?:{_LABEL}(?:{_DOT_MARK}|\sdot\s|\.))*(?:{_ENDINGS})\b)"
+    rf"|(?P<word>\sat\s)(?!{_PROSE_DOT})(?={_LABEL}(?:\.{_LABEL})*(?:{_DOT_MARK}|\sdot\s)(?:{_LABEL}(?:{_DOT_MARK}|\sdot\s|\.))*(?:{_ENDINGS})\b)"
     rf"|(?P<dot>(?<=[A-Za-z0-9])(?:{_DOT_MARK}|\sdot\s)(?={_LABEL}))|@(?={_LABEL}(?:{_DOT_MARK}|\sdot\s))")
 _DIGIT_WORDS = ("zero", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 

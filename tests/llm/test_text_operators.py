@@ -44,6 +44,18 @@ def test_disguised_data_is_found_at_its_place_in_the_source(text, kind, source):
     assert set(base) <= set(spans)
 
 
+@pytest.mark.parametrize("ending", "pl se jp br ru be dk pt me dev in it com".split())
+def test_addresses_with_a_bare_at_are_found_under_any_usual_ending(ending):
+    text = f"ask anna at firma dot {ending} today"  # a made-up address
+    assert mask(text, personal_spans(text)[1]) == "ask [EMAIL] today"
+
+
+def test_dots_in_prose_are_no_addresses():
+    for text in ["Look at the dot on the map.", "Look at the dot in the middle.", "He aimed at a dot so small that he missed.",
+                 "She stared at that dot to see it move.", "Look at the dot. It is red.", "We looked at one dot at a time."]:
+        assert personal_spans(text) == ([], [])
+
+
 # Made-up identifiers, disguised only in part, with what masking leaves of the text.
 PARTLY_DISGUISED = [
     ("write to maria.k\u043evac@example.com today", "write to [EMAIL] today"),
