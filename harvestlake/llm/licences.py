@@ -1,10 +1,14 @@
 """Scan documents for licence notices and licence texts.
 
-A unit of text (a line, a paragraph, or the whole document) is compared with
-licence templates by the Dice coefficient of their sets of word bigrams. With
-sets of sizes a and b the coefficient can't exceed 2 min(a, b) / (a + b), so a
-template is only compared with units whose size lies within the bounds that its
-own size and the threshold allow; most lines of prose meet no template at all.
+A unit of text (a line, a sentence, a paragraph, or the whole document) is
+compared with licence templates by the Dice coefficient of their sets of word
+bigrams. With sets of sizes a and b the coefficient can't exceed
+2 min(a, b) / (a + b), so a template is only compared with units whose size lies
+within the bounds that its own size and the threshold allow.
+
+A match must also share a certain part of the template's bigrams. So for each
+template a few words are chosen that it can't do without, and only units that
+hold one of them are compared; most texts hold none and are not even split.
 
 Everything is one projection of built-in functions: no shuffle, no join, and
 each document is read once.
@@ -38,8 +42,9 @@ TEMPLATES: list[tuple[str, str]] = [
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-            "subject to the following conditions: The above copyright notice and this permission notice shall be "
-            "included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", "
+            "subject to the following conditions:\n\n"
+            "The above copyright notice and this permission notice shall be "
+            "included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", "
             "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
             "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
             "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
@@ -47,7 +52,7 @@ TEMPLATES: list[tuple[str, str]] = [
             "OTHER DEALINGS IN THE SOFTWARE."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all "
-            "copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS "
+            "copies.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS "
             "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR "
             "BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER "
             "RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER "
@@ -58,8 +63,11 @@ THRESHOLD = 0.8
 
 # Words are runs of letters and digits, with dots kept between them (as in 2.0).
 _WORD = "[A-Za-z0-9]+(?:[.][A-Za-z0-9]+)*"
-_REPEATS = 1.25  # a unit's bigrams, repeats included, may exceed the bound on distinct ones by this factor
-_LONGER = 2.5  # so many times longer or shorter than a template, in characters, is no notice of it either
+_BLANK_LINE = r"\r?\n[ \t]*\r?\n"
+# The space between two sentences; "v. 2.0" is one version.
+_SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)(?<!\b[vV]er\.)\s+"
+_COMMON_WORDS = frozenset("a all an and any as at by for from in is it may not of on or other shall terms that the this to under "
+                          "use with without work".split())
 _NOTICES = "array<struct<licence:string,dice:double,unit:string>>"
 
 
@@ -69,69 +77,92 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def _joined(ranges: list[tuple[float, float]]) -> list[tuple[float, float]]:
-    """The same ranges with overlapping ones made one."""
-    out: list[tuple[float, float]] = []
-    for low, high in sorted(ranges):
-        if out and low <= out[-1][1]:
-            out[-1] = out[-1][0], max(out[-1][1], high)
-        else:
-            out.append((low, high))
-    return out
+def _needed_words(templates: list[list[str]], threshold: float) -> list[str]:
+    """Words of which every text that matches a template holds at least one.
+
+    A match lacks at most (2 - 2t) / (2 - t) of a template's bigrams, for a
+    threshold t. Words that stand in more of them can't all be missing.
+    """
+    needed: set[str] = set()
+    for own in templates:
+        left, spare = list(own), len(own) * (2 - 2 * threshold) / (2 - threshold) + 1e-9
+        words = sorted({w for gram in own for w in gram.split()}, key=lambda w: (w not in needed, w in _COMMON_WORDS, -len(w), w))
+        for word in words:
+            if len(own) - len(left) > spare:
+                break
+            needed.add(word)
+            left = [gram for gram in left if word not in gram.split()]
+    return sorted(w for w in needed if not any(o != w and o in w for o in needed))
+
 
+def _template_table(known: list[tuple[str, list[str]]], threshold: float) -> Column:
+    """The templates as one constant: licence, bigrams, and the sizes that a match can have."""
+    def quoted(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _within(value: Column, ranges: list[tuple[float, float]]) -> Column:
-    """Whether a value lies in any of the ranges; a one-element transform computes it once."""
-    return F.element_at(F.transform(F.array(value), lambda n: reduce(Column.__or__, [n.between(a, b) for a, b in ranges])), 1)
+    return F.expr("array(" + ",".join(
+        f"named_struct('licence',{quoted(name)},'grams',array({','.join(map(quoted, own))}),"
+        f"'low',{len(own) * threshold / (2 - threshold) - 1e-9:.12f}D,'high',{len(own) * (2 - threshold) / threshold + 1e-9:.12f}D)"
+        for name, own in known) + ")")
 
 
 def licence_notices(text: Column, templates: list[tuple[str, str]] | None = None,
                     threshold: float = THRESHOLD) -> Column:
     """The licence notices of a text: an array of (licence, dice, unit), the best template for each unit.
 
-    ``templates`` must be few: they become part of the plan. Units are the
-    text's lines, its paragraphs of several lines, and the text as a whole if it
-    has several paragraphs, in that order. Units that mostly repeat themselves
-    are no notices. A null text gives an empty array. Between templates of equal
-    score the greater licence id is taken.
+    ``templates`` become part of the plan; each paragraph of a template counts
+    as a template too. Units are the text's lines, the sentences of lines that
+    hold several, its paragraphs of several lines, the sentences in these that
+    run over a line's end, and the text as a whole if it has several paragraphs,
+    in that order. A piece of a sentence yields to the whole sentence if that
+    fits another licence at least as well. A null text gives an empty array.
+    Between templates of equal score the greater licence id is taken; a template
+    with an empty id stands for texts that name no known licence.
     """
-    known = [(name, template_bigrams(body)) for name, body in (TEMPLATES if templates is None else templates)]
-    # Size bounds for each template: 2 min(a, b) / (a + b) >= threshold.
-    known = [(name, own, len(own) * threshold / (2 - threshold), len(own) * (2 - threshold) / threshold)
-             for name, own in known if own]
-    lengths = _joined([(len(" ".join(own)) / 2 / _LONGER, len(" ".join(own)) / 2 * _LONGER) for _, own, _, _ in known])
-    sizes = _joined([(low, high * _REPEATS) for _, _, low, high in known])
+    parts = [(name, part) for name, body in (TEMPLATES if templates is None else templates)
+             for part in dict.fromkeys([body, *re.split(_BLANK_LINE, body)])]
+    known = [(name, own) for name, part in parts if (own := template_bigrams(part))]
     if not known:
         return F.array().cast(_NOTICES)
+    table, needed = _template_table(known, threshold), _needed_words([own for _, own in known], threshold)
+
+    def may_match(unit: Column) -> Column:
+        """Whether a unit holds a needed word; a one-element array makes it lower case once."""
+        return F.exists(F.array(F.lower(unit)), lambda u: reduce(Column.__or__, [F.contains(u, F.lit(w)) for w in needed]))
 
     def best(grams: Column) -> Column:
-        size = F.size(grams)
-        return F.array_max(F.array(*[
-            F.when(size.between(low, high), F.struct(
-                (2.0 * F.size(F.array_intersect(grams, F.array(*map(F.lit, own)))) / (size + len(own))).alias("dice"),
-                F.lit(name).alias("licence")))
-            for name, own, low, high in known]))
+        fitting = F.filter(table, lambda t: F.size(grams).between(t["low"], t["high"]))
+        return F.array_max(F.transform(fitting, lambda t: F.struct(
+            (2.0 * F.size(F.array_intersect(grams, t["grams"])) / (F.size(grams) + F.size(t["grams"]))).alias("dice"),
+            t["licence"].alias("licence"))))
 
     def bigrams(unit: Column) -> Column:
         words = F.regexp_extract_all(F.lower(unit), F.lit(_WORD), F.lit(0))
-        rest = F.size(words) - 1
+        rest = F.greatest(F.size(words) - 1, F.lit(0))
         return F.array_distinct(F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.concat(a, F.lit(" "), b)))
 
-    def sized(unit: Column) -> Column:
-        """Whether any template's bounds allow the unit; tells before a bigram is built."""
-        return F.when(_within(F.length(unit), lengths), _within(F.regexp_count(unit, F.lit(_WORD)) - 1, sizes)).otherwise(False)
+    def sentences(units: Column) -> Column:
+        """The sentences of all units that hold several."""
+        return F.flatten(F.filter(F.transform(units, lambda u: F.split(F.trim(u), _SENTENCE_END)), lambda s: F.size(s) > 1))
+
+    def is_wrapped_sentence(unit: Column) -> Column:
+        return F.contains(unit, F.lit("\n")) & ~unit.rlike(_SENTENCE_END + r"\S")
 
-    lines = F.split(text, r"\r?\n")
-    none = F.array().cast("array<string>")
-    paragraphs = F.filter(F.split(text, r"\r?\n[ \t]*\r?\n"), lambda p: F.contains(p, F.lit("\n")))
-    whole = F.when(text.rlike(r"\n[ \t]*\r?\n"), F.array(text)).otherwise(none)
-    units = F.filter(F.concat(lines, paragraphs, whole), sized)
+    lines = F.filter(F.split(text, r"\r?\n"), may_match)
+    paragraphs = F.filter(F.split(text, _BLANK_LINE), lambda p: F.contains(p, F.lit("\n")) & may_match(p))
+    wrapped = F.filter(sentences(paragraphs), lambda s: F.contains(s, F.lit("\n")))
+    whole = F.when(text.rlike(_BLANK_LINE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    units = F.filter(F.concat(lines, sentences(lines), paragraphs, wrapped, whole), may_match)
     # A one-element transform names the bigrams once, so that they are not built again for each template.
     found = F.transform(units, lambda u: F.struct(
         F.element_at(F.transform(F.array(bigrams(u)), best), 1).alias("best"), F.trim(u).alias("unit")))
     found = F.transform(F.filter(found, lambda m: m["best"]["dice"] >= threshold), lambda m: F.struct(
         m["best"]["licence"].alias("licence"), m["best"]["dice"].alias("dice"), m["unit"].alias("unit")))
-    return F.coalesce(found, F.array().cast(_NOTICES))
+    # The same for the matches, which are compared with each other.
+    found = F.flatten(F.transform(F.array(found), lambda all_: F.filter(all_, lambda m: (m["licence"] != "") & ~F.exists(
+        all_, lambda o: (o["licence"] != m["licence"]) & (o["dice"] >= m["dice"]) & (o["unit"] != m["unit"])
+        & F.contains(o["unit"], m["unit"]) & is_wrapped_sentence(o["unit"])))))
+    return F.when(may_match(text), found).otherwise(F.array().cast(_NOTICES))
 
 
 def scan_licences(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] | None = None,

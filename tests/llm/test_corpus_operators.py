@@ -2,13 +2,14 @@
 
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from harvestlake.llm.language import identify_languages, learn_languages
-from harvestlake.llm.licences import scan_licences, template_bigrams
+from harvestlake.llm.licences import TEMPLATES, scan_licences, template_bigrams
 from harvestlake.llm.mixing import mix_sources, repeat_rows
 from harvestlake.llm.sharding import stratified_shards
 
@@ -27,6 +28,22 @@ def test_licence_notices_are_found_in_lines_and_paragraphs(spark):
         (1, "Apache-2.0"), (2, "ISC"), (3,), (4,), (5,), (6, "MIT"), (6, "MIT"), (7,)]
 
 
+def licences_of(spark, texts: list[str]) -> list[list[str]]:
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    return [r.licences for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_licences_inside_larger_texts_are_found(spark):
+    prose = " ".join(f"word{i} " for i in range(300))
+    mit = next(body for name, body in TEMPLATES if name == "MIT" and "\n\n" in body)
+    wrapped = "\n\n".join(textwrap.fill(p, 70) for p in mit.split("\n\n"))
+    assert licences_of(spark, [
+        f"{prose}\n\n{wrapped}\n\n{prose}",
+        "Copyright 2020 A. Licensed under the Apache License, Version 2.0. See LICENSE for details.",
+        f"{prose}. Licensed under the Apache\nLicense, Version 2.0. {prose}",
+    ]) == [["MIT"], ["Apache-2.0"], ["Apache-2.0"]]
+
+
 def test_dice_equals_its_definition(spark):
     rng = random.Random(4)
     template = "grant of rights to use copy and share this work with others under these terms"
