@@ -17,27 +17,57 @@ each document is read once.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sentences that authors put a licence's name in.
+_FRAMES = ["Licensed under {}.", "Released under {}.", "This project is licensed under the terms of {}.", "This work is licensed under {}."]
+_CC_KINDS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+_GNU = [("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Library General", "2.0"), ("LGPL", "Lesser General", "2.1"),
+        ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")]
+
+
+def _sibling_notices() -> list[tuple[str, str]]:
+    """Notices of licences whose names differ in a word or a number, so that each is nearest to its own."""
+    names = [("MIT", "the MIT License"), ("ISC", "the ISC License"),
+             # Sentences with other names are nearest to these, and name no known licence.
+             ("", ""), ("", "the"), ("", "the license"),
+             *[(f"Apache-{v}", f"the Apache License, Version {v}") for v in ("1.0", "1.1", "2.0")],
+             *[(f"MPL-{v}", f"the Mozilla Public License, version {v}") for v in ("1.0", "1.1", "2.0")],
+             *[(f"BSD-{n}-Clause", name) for n in (2, 3) for name in (f"the BSD {n}-Clause License", f"the {n}-Clause BSD License")]]
+    spdx = ["MIT", "ISC", "Apache-1.0", "Apache-1.1", "Apache-2.0", "MPL-1.0", "MPL-1.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"]
+    texts = []
+    for kind, words in _CC_KINDS.items():
+        for version, scope in _CC_VERSIONS.items():
+            licence = f"CC-{kind}-{version}"
+            names += [(licence, f"CC {kind} {version}"), (licence, f"a Creative Commons {words} {version} {scope} License")]
+            spdx.append(licence)
+    for short, words, version in _GNU:
+        licence, number = f"{short}-{version}", version.removesuffix(".0")
+        for v in dict.fromkeys([number, version, f"v{number}"]):
+            names += [(licence, f"the GNU {words} Public License, version {v}"), (licence, f"the GNU {short}, version {v}"),
+                      (licence, f"the {short}, version {v}")]
+            names += [(licence, f"the GNU {words} Public License {v}"), (licence, f"the GNU {short} {v}"), (licence, f"the {short} {v}")]
+        names += [(licence, f"the {short}v{number}"), (licence, f"{short}-{version}")]
+        texts += [(licence, f"SPDX-License-Identifier: {licence}{end}") for end in ("", "-only", "-or-later")]
+        texts += [(licence, f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {words} "
+                            f"Public License as published by the Free Software Foundation, either version {number} of the License, or "
+                            "(at your option) any later version.") for thing in ("program", "library")]
+    texts += [(licence, f"SPDX-License-Identifier: {licence}") for licence in spdx]
+    return texts + [(licence, frame.format(name)) for licence, name in names for frame in _FRAMES]
+
+
 # Short notices as authors write them, and two complete licence texts; (licence id, text).
 TEMPLATES: list[tuple[str, str]] = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    *_sibling_notices(),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
@@ -66,7 +96,7 @@ _WORD = "[A-Za-z0-9]+(?:[.][A-Za-z0-9]+)*"
 _BLANK_LINE = r"\r?\n[ \t]*\r?\n"
 # The space between two sentences; "v. 2.0" is one version.
 _SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)(?<!\b[vV]er\.)\s+"
-_COMMON_WORDS = frozenset("a all an and any as at by for from in is it may not of on or other shall terms that the this to under "
+_COMMON_WORDS = frozenset("a all an and any as at be by for from in is it may not of on or other shall terms that the this to under "
                           "use with without work".split())
 _NOTICES = "array<struct<licence:string,dice:double,unit:string>>"
 
@@ -84,9 +114,10 @@ def _needed_words(templates: list[list[str]], threshold: float) -> list[str]:
     threshold t. Words that stand in more of them can't all be missing.
     """
     needed: set[str] = set()
+    shared = Counter(w for own in templates for w in {w for gram in own for w in gram.split()})
     for own in templates:
         left, spare = list(own), len(own) * (2 - 2 * threshold) / (2 - threshold) + 1e-9
-        words = sorted({w for gram in own for w in gram.split()}, key=lambda w: (w not in needed, w in _COMMON_WORDS, -len(w), w))
+        words = sorted({w for gram in own for w in gram.split()}, key=lambda w: (w not in needed, w in _COMMON_WORDS or len(w) < 2, -shared[w], -len(w), w))
         for word in words:
             if len(own) - len(left) > spare:
                 break

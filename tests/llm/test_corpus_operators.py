@@ -44,6 +44,26 @@ def test_licences_inside_larger_texts_are_found(spark):
     ]) == [["MIT"], ["Apache-2.0"], ["Apache-2.0"]]
 
 
+def test_sibling_licences_are_told_apart(spark):
+    cc = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+          "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    gnu = {"GPL-2.0": "General Public License, version 2", "GPL-3.0": "General Public License, version 3",
+           "LGPL-2.1": "Lesser General Public License, version 2.1", "LGPL-3.0": "Lesser General Public License, version 3",
+           "AGPL-3.0": "Affero General Public License, version 3"}
+    cases = [(f"CC-{k}-4.0", f"This work is licensed under a Creative Commons {v} 4.0 International License.") for k, v in cc.items()]
+    cases += [(f"CC-{k}-{v}", f"Licensed under CC {k} {v}.") for k in cc for v in ("3.0", "4.0")]
+    cases += [(k, f"This work is licensed under the GNU {v}.") for k, v in gnu.items()]
+    cases += [(k, f"Licensed under {k}.") for k in gnu]
+    cases += [(k, f"SPDX-License-Identifier: {k}{end}") for k in gnu for end in ("", "-only", "-or-later")]
+    cases += [(k, f"// SPDX-License-Identifier: {k}") for k in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "Apache-2.0")]
+    # Cut by a line's end, the first line alone would be nearest to another licence.
+    cases += [("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-\nNonCommercial 4.0 International License."),
+              ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public\nLicense, version 2.1.")]
+    found = licences_of(spark, [text for _, text in cases])
+    assert [(text, f) for (name, text), f in zip(cases, found) if f != [name]] == []
+    assert licences_of(spark, ["This project is licensed under the terms of the Onion license."]) == [[]]  # a made-up licence
+
+
 def test_dice_equals_its_definition(spark):
     rng = random.Random(4)
     template = "grant of rights to use copy and share this work with others under these terms"
