@@ -44,6 +44,13 @@ def test_licences_inside_larger_texts_are_found(spark):
     ]) == [["MIT"], ["Apache-2.0"], ["Apache-2.0"]]
 
 
+def test_a_licence_given_twice_is_found_as_a_whole(spark):
+    template = "grant of rights to use copy and share this work with others under these terms"
+    text = f"{template}\n\n{template}\n\n{template}"
+    found = scan_licences(spark.createDataFrame([(1, text)], "doc_id int, text string"), templates=[("X", template)]).first()
+    assert [n.unit for n in found.notices] == [template] * 3 + [text]
+
+
 def test_sibling_licences_are_told_apart(spark):
     cc = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
           "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
