@@ -19,13 +19,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one of least id, of each group of near duplicates.
+    """Keep one row, the one of least id, of each group of near duplicates.
 
-    Rows without an id can't name a group; they stay.
+    Ids may be repeated or missing: rows are told apart by a number of their own,
+    which is stored first so that it stays the same. Rows without an id come last.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    extra = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("doc_id").isNotNull())
-    return docs.join(extra.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    numbered = f"{new_work_dir(spark, 'near_duplicates')}/rows"
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.withColumn("_row", row).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    groups = simhash.near_duplicate_groups(rows, doc_id="_row")
+    extra = groups.where(F.col("doc_id.number") != F.col("component_id.number")).select(F.col("doc_id.number").alias("_number"))
+    return rows.join(extra, F.col("_row.number") == F.col("_number"), "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
