@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlake.llm import exact_search, graph_search, licences, mixing, personal_data, piece_encoding, sharding, simhash
+from harvestlake.llm import exact_search, graph_search, licences, mixing, personal_data, piece_encoding, quality, sharding, simhash
 from harvestlake.llm.language import identify_languages, learn_languages
 from harvestlake.llm.toxicity import learn_toxicity, score_toxicity
 from harvestlake.llm.vectors import usable_vectors
@@ -99,3 +99,11 @@ def graph_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors by cosine that the graph index finds for each query vector."""
     vectors = usable_vectors(read(spark, data_dir, "embeddings"))
     return graph_search.nearest(graph_search.build_index(vectors), _queries(vectors), k=5)
+
+
+def text_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are worth keeping, by plain rules and by how near they are to their language."""
+    m = F.col("measures")
+    return quality.judge_texts(read(spark, data_dir, "documents")).select(
+        "doc_id", m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words, "base_failed", "kept",
+        F.col("nearest.words").alias("word_distance"), F.col("nearest.characters").alias("character_distance"))
