@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.llm import exact_search, graph_search, licences, mixing, personal_data, piece_encoding, quality, sharding, simhash
 from harvestlake.llm.language import identify_languages, learn_languages
 from harvestlake.llm.toxicity import learn_toxicity, score_toxicity
+from harvestlake.llm.vector_codes import compress_vectors, is_finite_vector
 from harvestlake.llm.vectors import usable_vectors
+from harvestlake.operators.common import bounded_broadcast
 from harvestlake.sources.tables import table_path
 
 SHARDS = 24
@@ -107,3 +111,15 @@ def text_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_texts(read(spark, data_dir, "documents")).select(
         "doc_id", m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words, "base_failed", "kept",
         F.col("nearest.words").alias("word_distance"), F.col("nearest.characters").alias("character_distance"))
+
+
+def vector_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as the numbers of its parts' codebook entries, with what the compression loses."""
+    vectors = read(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    whole = vectors.withColumn("vector", F.transform("embedding", lambda x: F.floor(4096 * x.cast("double"))))
+    coded, books = compress_vectors(whole, keep=("vec_id", "label"))
+    errors = bounded_broadcast(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
