@@ -56,7 +56,7 @@ def plain_spans(text: str) -> list[Span]:
         at = text.find("@", max(at + 1, end))
     if "." in text:
         for m in _ADDRESS.finditer(text):
-            if m[1] and all(len(p) < 400 and int(p) <= 255 for p in m[0].split(".")):
+            if m[1] and all(len(p) <= 3 and int(p or "0") <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                 found.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := _digits(m[0])) <= 19 and _passes_luhn(digits):
@@ -92,8 +92,10 @@ def _disguised_character() -> re.Pattern:
 
 
 _NUMBER = "|".join(SPELLED_DIGITS)
-# Three spelled digits in a row, or a spelled digit next to a written one; single words stay words.
-_SPELLED_RUN = re.compile(rf"(?i)(?<![a-z])(?:plus[ -]+)?(?:[0-9+() .-]*[0-9][ -]*)?(?:{_NUMBER})(?:[ .-]+(?:{_NUMBER}|dot|point|[0-9]+)(?![a-z])){{2,}}")
+# A spelled digit and two more digits, spelled or written; single words stay words.
+_SPELLED_RUN = re.compile(rf"(?i)(?<![a-z])(?:{_NUMBER})(?:[ .-]++(?:{_NUMBER}|dot|point|[0-9]++)(?![a-z])){{2,}}")
+# What may stand between "plus" and a spelled digit: written digits.
+_AFTER_PLUS = re.compile(r"[ -]+(?:[0-9+() .-]*[0-9][ -]*)?")
 _SPELLED = re.compile(rf"(?i)(?<![a-z])({_NUMBER}|plus|dot|point)(?![a-z])")
 _LABEL = r"[A-Za-z0-9-]+"
 _AT_MARK, _DOT_MARK = r"\s?[(\[{<]\s?(?:at|@)\s?[)\]}>]\s?", r"\s?[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s?"
@@ -168,6 +170,16 @@ class Rewritten:
                 last[0] + end - self.starts[j] if last[2] else last[1])
 
 
+def _with_plus(text: str, after: int, start: int) -> int:
+    """Where a number begins whose spelled digits begin at ``start``: at the "plus" before it, if there is one."""
+    before = text[after:start]
+    head = before.rstrip("0123456789+() .-")
+    word = len(head) - 4
+    if head[-4:].lower() == "plus" and not (word and head[word - 1].isalpha()) and _AFTER_PLUS.fullmatch(before, len(head)):
+        return after + word
+    return start
+
+
 def undisguise(text: str) -> Rewritten:
     """The plain form of a text: characters first, then spelled digits, then at and dot."""
     plain = Rewritten(text)
@@ -178,14 +190,14 @@ def undisguise(text: str) -> Rewritten:
     if any(word in lower for word in _DIGIT_WORDS):
         values = SPELLED_DIGITS | {"plus": "+", "dot": ".", "point": "."}
         edits = []
+        last = 0
         for run in _SPELLED_RUN.finditer(plain.text):
-            last = None
-            for m in _SPELLED.finditer(plain.text, run.start(), run.end()):
+            for m in _SPELLED.finditer(plain.text, _with_plus(plain.text, last, run.start()), run.end()):
                 value = values[m[1].lower()]
                 # No spaces around a spelled dot or after a plus, so that addresses and numbers connect.
                 start = m.start() - (value == "." and plain.text[m.start() - 1] == " ")
                 end = m.end() + (value in ".+" and plain.text[m.end():m.end() + 1] == " ")
-                if last is None or start >= last:
+                if start >= last:
                     edits.append((start, end, value))
                     last = end
         plain.replace(edits)
@@ -198,8 +210,15 @@ def undisguise(text: str) -> Rewritten:
 _BRACKET = re.compile(r"(?i)[(\[{<]\s?at\s?[)\]}>]")
 
 
-# A long dash and a last word behind an address are prose; no address ends in a label with a dash.
-_AFTER_DASH = re.compile(r"[‒–—][\w‒–—-]*$")
+_LONG_DASH = re.compile(r"[‒–—]")
+_WORD_OR_DASH = re.compile(r"[\w‒–—-]*")
+
+
+def _without_dash(text: str, start: int, end: int) -> int:
+    """The end of an address. A long dash and a last word behind it are prose; no address ends in a label with a dash."""
+    last = _WORD_OR_DASH.match(text[start:end][::-1]).end()
+    dash = _LONG_DASH.search(text, end - last, end)
+    return dash.start() if dash else end
 
 
 def personal_spans(text: str) -> tuple[list[Span], list[Span]]:
@@ -217,8 +236,8 @@ def personal_spans(text: str) -> tuple[list[Span], list[Span]]:
     more = []
     for kind, start, end in plain_spans(plain.text):
         start, end = plain.source(start, end)
-        if kind == "email" and (dash := _AFTER_DASH.search(text, start, end)):
-            end = dash.start()
+        if kind == "email":
+            end = _without_dash(text, start, end)
         i = bisect_right(taken, (start, len(text) + 1))
         if i == 0 or taken[i - 1][1] < end:
             more.append((kind, start, end))
@@ -245,7 +264,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count all spans of a kind,
     ``spans`` lists them as kind:start:end by kind and start, and ``base_sha256``
     is the SHA-256 of the same list of only the undisguised ones. A null text
-    counts as empty.
+    counts as empty. Texts of any length are searched as a whole, in time that
+    grows with their length.
     """
     fields = ["base_sha256", "spans", *[f"n_{k}" for k in KINDS]]
 

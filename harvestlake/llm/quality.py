@@ -210,13 +210,14 @@ def judge_texts(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str =
     where no label is given only the plain rules apply. Texts of any length are
     measured as a whole. Repeated rows have repeated results.
     """
-    spark, stored = docs.sparkSession, new_work_dir(docs.sparkSession, "text_measures")
+    spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "text_measures")
     rows = docs.select(F.struct(*keep).alias("own"), docs[text].alias("text"), docs[lang].alias("lang"))
-    measure(rows, ("own", "lang")).write.parquet(stored)
-    measured = spark.read.parquet(stored)
-    references = learn_references(measured)
-    near = with_distances(measured, references)  # learn again without the texts that are far from all languages
-    judged = with_distances(measured, learn_references(near.where(~_too_far())))
+    measure(rows, ("own", "lang")).write.parquet(f"{work}/all")
+    measured = spark.read.parquet(f"{work}/all")
+    # Learn again without the texts that are far from all languages.
+    near = with_distances(measured, learn_references(measured)).where(~_too_far())
+    near.select("lang", "measures").write.parquet(f"{work}/near")
+    judged = with_distances(measured, learn_references(spark.read.parquet(f"{work}/near")))
     failed = fails_plain_rules(F.col("measures"))
     return judged.select("own.*", "measures", "nearest", failed.alias("base_failed"),
                          (~failed & ~_too_far()).alias("kept"))

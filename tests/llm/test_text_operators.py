@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 import xxhash
@@ -56,6 +57,41 @@ def test_dots_in_prose_are_no_addresses():
         assert personal_spans(text) == ([], [])
 
 
+CARD = re.compile(r"[0-9]([ -]?[0-9])+")
+PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+
+def luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_cards_and_phones_equal_a_direct_search():
+    rng = random.Random(7)
+    for _ in range(3000):
+        text = "".join(rng.choice(["1", "44", "907", "12345678", "4111111111111111", " ", "-", "+", "(", ")", ".", "x"]) for _ in range(14))
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        found = plain_spans(text)
+        assert [s[1:] for s in found if s[0] == "card"] == [
+            m.span() for m in CARD.finditer(text) if 16 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        assert [s[1:] for s in found if s[0] == "phone"] == [m.span() for m in PHONE.finditer(text) if 8 <= len(digits(m)) <= 15]
+
+
+def test_address_parts_may_be_padded():
+    text = "1.2.3." + "0" * 500 + "1 and 0256.1.1.1 and 0255.00.1.000"
+    assert plain_spans(text) == [("ip", 0, 507), ("ip", 527, 540)]
+
+
+LONG = ["two apples " + "1 " * 500_000, "1" * 1_000_000 + " two", "two—" + "—" * 1_000_000 + "@a—b.com", "one two " * 125_000,
+        "two " + "plus " * 200_000, "two " + "+1-" * 300_000, "a at b dot " * 90_000, "two" + " .-" * 330_000, "two 1.1" * 140_000]
+
+
+@pytest.mark.parametrize("text", LONG, ids=range(len(LONG)))
+def test_time_grows_with_the_length_of_a_text(text):
+    began = time.perf_counter()
+    personal_spans(text)
+    assert time.perf_counter() - began < 20  # each takes a few seconds; comparing all places with each other would take hours
+
+
 # Made-up identifiers, disguised only in part, with what masking leaves of the text.
 PARTLY_DISGUISED = [
     ("write to maria.k\u043evac@example.com today", "write to [EMAIL] today"),
