@@ -101,6 +101,13 @@ def commodity_lookup(products: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def with_commodity(rows: DataFrame, entries: DataFrame, product: str = "product") -> DataFrame:
+    """All rows with the ``commodity`` that their product resolves to, null if there is none."""
+    resolved = bounded_broadcast(resolved_catalog(entries).select("lookup_key", "commodity"))
+    keyed = rows.withColumn("lookup_key", first_word(trim_ws(F.col(product))))
+    return keyed.join(resolved, "lookup_key", "left").drop("lookup_key")
+
+
 def unmatched_products(products: DataFrame, entries: DataFrame) -> DataFrame:
     """Products with no commodity code (the complement of ``commodity_lookup``)."""
     resolved = bounded_broadcast(resolved_catalog(entries).select("lookup_key"))

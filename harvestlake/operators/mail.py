@@ -224,7 +224,7 @@ def _order_table_rows(messages: DataFrame, marker: str) -> DataFrame:
     rows = html_table_rows(pages, keep=("subject", "sent_at"))
     return rows.select(
         F.col("page_id").alias("message_id"), F.col("row_no").alias("item_no"),
-        F.regexp_extract("subject", r"(?i)order\s*#?\s*([0-9]+)", 1).try_cast("bigint").alias("order_number"), "sent_at", "cells",
+        F.regexp_extract("subject", r"(?i)order\s*#?([0-9]+)", 1).try_cast("bigint").alias("order_number"), "sent_at", "cells",
         cell[0].alias("product"), F.when(cell[1].rlike(r"^[0-9]+\z"), cell[1].try_cast("bigint")).alias("quantity"),
         price_value(cell[2]).alias("price"))
 

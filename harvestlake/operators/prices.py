@@ -206,6 +206,19 @@ def reduce_price_records_with_row(dated: DataFrame) -> DataFrame:
     )
 
 
+def price_month(date: str = "price_date") -> Column:
+    """The month of a price date, as 2019-03; the parts that price stores are divided into."""
+    return F.date_format(date, "yyyy-MM")
+
+
+def upsert_price_records(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest record per price key of both frames; ``is_new`` tells whether it replaces or adds to the stored ones."""
+    both = fresh.withColumn("is_new", F.lit(True)).unionByName(stored.select(fresh.columns).withColumn("is_new", F.lit(False)))
+    order = F.struct("captured_at", "page_id", "row_no", ~F.col("is_new"))  # a record merged again changes nothing
+    values = [c for c in both.columns if c not in PRICE_KEY]
+    return both.groupBy(*PRICE_KEY).agg(F.max_by(F.struct(*values), order).alias("r")).select(*PRICE_KEY, "r.*")
+
+
 def reduce_price_records(dated: DataFrame) -> DataFrame:
     """Keep the latest record per price key (input needs captured_at, page_id, row_no)."""
     return reduce_price_records_with_row(dated).select(*PRICE_STORE_COLUMNS)

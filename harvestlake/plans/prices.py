@@ -11,8 +11,7 @@ from harvestlake.functions.dates import utc_date
 from harvestlake.operators import catalog, demand, prices
 from harvestlake.operators.common import bounded_broadcast
 from harvestlake.session import checkpoint_root, new_work_dir
-from harvestlake.sinks.files import write_table
-from harvestlake.sinks.stores import append_counted, read_days, try_read, write_days
+from harvestlake.sinks.stores import append_counted, commit_parts, read_parts, try_read
 from harvestlake.sources.files import read_saved_pages
 from harvestlake.sources.tables import read_table
 
@@ -43,19 +42,15 @@ def _extract_and_append(spark: SparkSession, pages: DataFrame, store: str | None
                         options: dict | None) -> DataFrame:
     """Append a run's price records to the store, count them and return them.
 
-    A new store holds only this run's records, so they are read back from it. A
-    given store holds others too; there the run keeps a copy of its own.
+    They are written once. A new store holds only this run's records, so they are
+    read back from it; a given one holds others too, so there the pages are read
+    again if the result is used.
     """
-    out = new_work_dir(spark, "market_prices")
-    if store is None and fmt == "parquet":
-        written = append_counted(prices.market_prices(pages), f"{out}/store", options=options)
-        log.info("market prices: %d records in %s/store", written, out)
-        return spark.read.parquet(f"{out}/store")
-    write_table(prices.market_prices(pages), f"{out}/records")
-    records = spark.read.parquet(f"{out}/records")
-    written = append_counted(records, store or f"{out}/store", fmt=fmt, options=options)
-    log.info("market prices: %d records appended", written)
-    return records
+    records = prices.market_prices(pages)
+    target = store or f"{new_work_dir(spark, 'market_prices')}/store"
+    written = append_counted(records, target, fmt=fmt, options=options)
+    log.info("market prices: %d records appended to %s", written, target)
+    return spark.read.format(fmt).options(**(options or {})).load(target) if store is None and fmt == "parquet" else records
 
 
 def market_prices_from_folder(spark: SparkSession, folder: str, store: str | None = None, fmt: str = "parquet",
@@ -87,24 +82,27 @@ def price_row_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_price_store(spark: SparkSession, pages: DataFrame, store: str) -> DataFrame:
     """Upsert the records of ``pages`` into a price store and return all of its rows.
 
-    Only the price dates of the new records are read from the store, unioned
-    with them and reduced to one row per price key. Of these dates, those whose
-    rows changed are written as the store's next version; the files of all other
-    dates stay as they are, and merging the same pages again writes nothing.
+    Only the months of the new records are read from the store and merged with
+    them. Of these months, those whose rows changed are written as the store's
+    next version; the files of all others stay as they are, and merging the same
+    pages again writes nothing.
     """
     checkpoint_root(spark)
     fresh = prices.reduce_price_records_with_row(prices.dated_records(pages)).checkpoint()
-    days = [r.price_date for r in fresh.select("price_date").distinct().collect()]  # at most one a calendar day
-    current = read_days(spark, store, days)
-    changed = fresh
-    if current is not None:
-        merged = prices.reduce_price_records_with_row(fresh.unionByName(current)).checkpoint()
-        changed_days = bounded_broadcast(merged.subtract(current).select("price_date").distinct())
-        changed = merged.join(changed_days, "price_date", "left_semi").select(fresh.columns)
-    if not changed.isEmpty():
-        log.info("price store: changed days written to %s", write_days(changed, store, "price_date"))
-    stored = read_days(spark, store)
-    return fresh if stored is None else stored
+    month = prices.price_month()
+    months = [r.month for r in fresh.select(month.alias("month")).distinct().collect()]  # at most one a calendar month
+    stored = read_parts(spark, store, months)
+    if stored is None:
+        if months:
+            commit_parts(store, fresh, month)
+    else:
+        merged = prices.upsert_price_records(fresh, stored).checkpoint()
+        changed = [r.month for r in merged.where("is_new").select(month.alias("month")).distinct().collect()]
+        if changed:
+            commit_parts(store, merged.where(month.isin(changed)).select(fresh.columns), month)
+            log.info("price store: months %s written to %s", changed, store)
+    rows = read_parts(spark, store)
+    return fresh if rows is None else rows
 
 
 def price_history_merge_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -116,7 +114,7 @@ def price_history_merge_job(spark: SparkSession, data_dir: str, store: str | Non
 
 def _merged(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The merged price records: those of ``store`` if it has any, else merged from all pages."""
-    current = None if store is None else read_days(spark, store)
+    current = None if store is None else read_parts(spark, store)
     if current is not None:
         return current.select(*prices.PRICE_STORE_COLUMNS)
     return prices.price_history_merge(_pages(spark, data_dir))

@@ -2,23 +2,25 @@
 
 Stores never delete or overwrite what is already there. A versioned store
 keeps each state in its own ``version=N`` folder; readers take the highest
-version, and a merge writes the next one. A version may also hold only the days
-that changed; readers then take each day from its newest version.
+version, and a merge writes the next one. A version may also hold only the parts
+(such as months) that changed; its manifest then names the folder of every part.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.sinks.files import write_table
 from harvestlake.sinks.fs import committed, path_exists, subfolders
 
 
+MANIFEST = "part string, folder string"
+
+
 def append_counted(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
                    partition_by: list[str] | None = None) -> int:
     """Append rows to a store and return how many were written (counted during the write)."""
@@ -81,24 +83,39 @@ def write_version(df: DataFrame, path: str, version: int, partition_by: list[str
     return target
 
 
-def write_days(df: DataFrame, path: str, date: str) -> str:
-    """Write a version that holds only the days of ``df``, each of them whole; see :func:`read_days`."""
-    # Folder names lose types, so the date stays a column too.
-    by_day = df.withColumn("day", F.col(date)).hint("rebalance", "day")
-    return write_version(by_day, path, next_version(df.sparkSession, path), partition_by=["day"])
+def current_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The parts of a store written by :func:`commit_parts`, each with the folder that holds its present rows.
+
+    They are listed in the newest finished version's manifest, so however many
+    versions a store has, one small file is read.
+    """
+    root = path.rstrip("/")
+    finished = [n for n in _version_numbers(spark, path, committed_only=False) if committed(spark, f"{root}/version={n}/manifest")]
+    if not finished:
+        return {}
+    return {r.part: r.folder for r in spark.read.schema(MANIFEST).json(f"{root}/version={max(finished)}/manifest").collect()}
+
+
+def read_parts(spark: SparkSession, path: str, parts: Iterable[str] | None = None) -> DataFrame | None:
+    """The present rows of the named parts of a store (of all, by default); None when it has none of them."""
+    current = current_parts(spark, path)
+    folders = [current[p] for p in (current if parts is None else parts) if p in current]
+    return spark.read.parquet(*[f"{path.rstrip('/')}/{f}" for f in folders]) if folders else None
 
 
-def read_days(spark: SparkSession, path: str, days: Iterable[dt.date] | None = None) -> DataFrame | None:
-    """The rows of a store written by :func:`write_days`: each day from the newest version that holds it.
+def commit_parts(path: str, rows: DataFrame, part: Column, **tables: DataFrame) -> None:
+    """Replace parts of a store by ``rows``, divided by the text ``part``; each part must be given whole.
 
-    Only the files of the wanted ``days`` (all by default) are read, found by
-    their folders' names. None when the store has none of them.
+    ``tables`` are further parts, under their names. All are written into one new
+    version. Its manifest comes last, so a reader sees either all of them or, as
+    after a failure, none. What earlier versions wrote stays as it is.
     """
-    newest = {}
-    for version in sorted(_version_numbers(spark, path)):
-        folder = f"{path.rstrip('/')}/version={version}"
-        newest |= {name: f"{folder}/{name}" for name in subfolders(spark, folder) if name.startswith("day=")}
-    if days is not None:
-        wanted = {f"day={day.isoformat()}" for day in days}
-        newest = {name: folder for name, folder in newest.items() if name in wanted}
-    return spark.read.parquet(*newest.values()) if newest else None
+    spark, root = rows.sparkSession, path.rstrip("/")
+    version = f"version={next_version(spark, path)}"
+    write_table(rows.withColumn("part", part).hint("rebalance", "part"), f"{root}/{version}/rows", partition_by=["part"])
+    folders = {name[5:]: f"{version}/rows/{name}" for name in subfolders(spark, f"{root}/{version}/rows") if name.startswith("part=")}
+    for name, table in tables.items():
+        write_table(table, f"{root}/{version}/{name}")
+        folders[name] = f"{version}/{name}"
+    manifest = spark.createDataFrame(list((current_parts(spark, path) | folders).items()), MANIFEST)
+    write_table(manifest.coalesce(1), f"{root}/{version}/manifest", fmt="json")

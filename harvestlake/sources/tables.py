@@ -35,6 +35,10 @@ SCHEMAS: dict[str, str] = {
         "user_id string, ts timestamp, artist_id string, artist_name string, "
         "track_id string, track_name string"
     ),
+    "price_store_export": (
+        "record_id bigint, district string, market string, commodity string, variety string, grade string, "
+        "min_price double, max_price double, modal_price double, price_date date, captured_at timestamp"
+    ),
 }
 
 # The web store's order export: 46 text columns, in export order.

@@ -61,9 +61,9 @@ def test_summaries_read_the_store(spark, sf001, scratch):
     assert sorted(map(str, from_store.collect())) == sorted(map(str, from_pages.collect()))
 
 
-def test_merge_writes_only_changed_days(spark, scratch):
+def test_merge_writes_only_changed_months(spark, scratch):
     later = list(GOOD)
-    later[9] = "19 Mar 2019"
+    later[9] = "19 Apr 2019"
     store = f"{scratch}/store"
 
     def files():
@@ -74,7 +74,7 @@ def test_merge_writes_only_changed_days(spark, scratch):
     both = spark.createDataFrame([(9, "market_report", "u", T0 + dt.timedelta(days=1), tr(later))], PAGE_SCHEMA)
     assert merge_into_price_store(spark, both, store).count() == 2
     after = files()
-    assert before < after and all("day=2019-03-19" in p for p, _ in after - before)
+    assert before < after and all("part=2019-04" in p for p, _ in after - before)
     assert merge_into_price_store(spark, both, store).count() == 2
     assert files() == after
 
