@@ -9,7 +9,7 @@ one row per key and is joined to the product list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.functions.text import first_word, trim_ws, whole_number
@@ -131,3 +131,37 @@ def price_requests(matched: DataFrame, **params: str) -> DataFrame:
               f"&Tx_MarketHead={p['market_head']}"),
     )
     return matched.select("line_no", "product", "code", url.alias("url"))
+
+
+def _pieces(name: Column, number: int) -> Column:
+    """A name cut into ``number`` pieces of about equal length, each with its place from 1 and the name's length."""
+    size = F.length(name)
+    return F.transform(F.sequence(F.lit(0), F.lit(number - 1)), lambda i: F.struct(
+        size.alias("size"), i.alias("piece"), F.substring(name, F.floor(size * i / number).cast("int") + 1,
+                                                          (F.floor(size * (i + 1) / number) - F.floor(size * i / number)).cast("int")).alias("text")))
+
+
+def catalog_suggestions(products: DataFrame, entries: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Usable catalogue entries whose name is at most ``max_distance`` edits away from a product that has no code.
+
+    An entry's name is cut into one piece more than there may be edits, so one of
+    them is in the product unchanged and at most so many characters away from its
+    place. Products and entries therefore meet by pieces, and only pairs that
+    share one are compared. ``products`` has a column ``product``.
+    """
+    named = products.select(trim_ws(F.col("product")).alias("product")).where("product <> ''").distinct()
+    resolved = bounded_broadcast(resolved_catalog(entries).select("lookup_key"))
+    searched = named.withColumn("lookup_key", first_word(F.col("product"))).join(resolved, "lookup_key", "left_anti").select(
+        "product", F.lower("product").alias("lower"))
+    k, usable = max_distance, usable_entries(entries).withColumn("lower_name", F.lower("name"))
+    indexed = usable.select("line_no", "name", "code", "lower_name", F.explode(_pieces(F.col("lower_name"), k + 1)).alias("key")).select("*", "key.*").drop("key")
+    sizes = F.filter(F.transform(F.sequence(F.lit(-k), F.lit(k)), lambda d: F.length("lower") + d), lambda n: n >= 0)
+    cut = lambda n, i: F.floor(n * i / (k + 1)).cast("int")
+    keys = searched.select("product", "lower", F.explode(sizes).alias("size")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("piece")).select("*", F.explode(F.sequence(F.lit(-k), F.lit(k))).alias("shift"))
+    begin, width = cut(F.col("size"), F.col("piece")) + F.col("shift"), cut(F.col("size"), F.col("piece") + 1) - cut(F.col("size"), F.col("piece"))
+    keys = keys.where((begin >= 0) & (begin + width <= F.length("lower"))).select(
+        "product", "lower", "size", "piece", F.substring("lower", begin + 1, width).alias("text")).distinct()
+    distance = F.levenshtein("lower", "lower_name")
+    return keys.join(indexed, ["size", "piece", "text"]).select("product", "line_no", "name", "code", distance.alias("distance")).where(
+        F.col("distance") <= k).distinct()

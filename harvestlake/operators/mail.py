@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.functions.dates import java_date_text
+from harvestlake.functions.dates import java_date_text, utc_date
 from harvestlake.functions.html import price_value
-from harvestlake.functions.text import null_as_text
+from harvestlake.functions.text import null_as_text, trim_ws
 from harvestlake.operators.common import bounded_broadcast, dense_index
 from harvestlake.operators.prices import html_table_rows
 from harvestlake.session import checkpoint_root
@@ -242,3 +242,47 @@ def order_mail_items(messages: DataFrame, marker: str = ORDER_MARKER) -> DataFra
 def order_mail_item_rejects(messages: DataFrame, marker: str = ORDER_MARKER) -> DataFrame:
     """Table rows of order mails that are no items, such as headings and totals."""
     return _order_table_rows(messages, marker).where(~_is_item()).select("message_id", "item_no", "cells")
+
+
+def copies_by_message(messages: DataFrame) -> DataFrame:
+    """One row per message id: its first copy by mailbox and number, and the labels and folders of all copies."""
+    first = F.min_by(F.struct("mailbox", "seq", "subject", "sender", "sent_at", "body"), F.struct("mailbox", "seq"))
+    tags = F.concat(F.coalesce("labels", F.array().cast("array<string>")), F.array("mailbox"))
+    return messages.groupBy("message_id").agg(first.alias("first"), F.collect_set(tags).alias("tags"))
+
+
+def merged_copies(parts: DataFrame, first_seqs: DataFrame, size: int = BATCH_SIZE, marker: str = ORDER_MARKER) -> DataFrame:
+    """One row per message from the results of :func:`copies_by_message` over parts of an archive.
+
+    ``labels`` holds the distinct labels and folders of all copies in order.
+    ``first_seqs`` gives each mailbox's ``first_seq``, from which batches of
+    ``size`` numbers are counted, the oldest being 0.
+    """
+    merged = parts.groupBy("message_id").agg(
+        F.min_by("first", F.struct("first.mailbox", "first.seq")).alias("first"), F.flatten(F.collect_set("tags")).alias("tags"))
+    labels = F.array_sort(F.array_distinct(F.filter(F.flatten("tags"), lambda x: x.isNotNull())))
+    rows = merged.select("message_id", "first.*", labels.alias("labels")).join(
+        bounded_broadcast(first_seqs.select("mailbox", "first_seq"), stored=True), "mailbox")
+    return rows.withColumn("is_order", F.coalesce(is_order(marker), F.lit(False))).select(
+        "message_id", "mailbox", "seq", "subject", "sender", "sent_at", "body", "labels", "is_order",
+        F.expr(f"(seq - first_seq) div {int(size)}").alias("batch_id"))
+
+
+def order_sales_report(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items, orders and amounts by category and month, by each of them, and in total.
+
+    ``products`` lists order lines as (product, category); a product's category is
+    its most frequent one. ``level`` tells a subtotal from the group of unknown
+    categories or months, whose column is null as well.
+    """
+    named = products.select(F.lower("product").alias("_product"), F.lower(trim_ws(F.col("category"))).alias("category")).where(
+        "_product is not null and category <> ''")
+    counts = named.groupBy("_product", "category").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("_product").agg(F.min(F.struct(-F.col("n"), "category")).getField("category").alias("category"))
+    rows = items.withColumn("_product", F.lower("product")).join(usual, "_product", "left").select(
+        "category", F.trunc(utc_date(F.col("sent_at")), "month").alias("month"), "message_id", (F.col("quantity") * F.col("price")).alias("amount"))
+    by = [F.col("category"), F.col("month")]
+    levels = F.when(F.grouping_id() == 0, "category_month").when(F.grouping_id() == 1, "category").when(F.grouping_id() == 2, "month").otherwise("total")
+    report = rows.groupingSets([by, by[:1], by[1:], []], *by).agg(
+        levels.alias("level"), F.count(F.lit(1)).alias("items"), F.count_distinct("message_id").alias("orders"), F.sum("amount").alias("amount"))
+    return report.select("level", "category", "month", "items", "orders", "amount")

@@ -135,3 +135,53 @@ def customer_retention(sales: DataFrame, offset_minutes: int = LOCAL_OFFSET_MINU
     return report.join(sizes, "cohort_month").select(
         "cohort_month", "month_no", "customers", "cohort_size",
         (F.col("customers") / F.col("cohort_size")).alias("share"), "spend")
+
+
+def refund_matches(sales: DataFrame, days: int = 30, guest: str = "Guest") -> DataFrame:
+    """Each refund with the sale it most likely pays back.
+
+    That is the customer's last sale of at least the refunded amount in the
+    ``days`` before it. Sales and refunds meet in periods of that length, a
+    refund in its own and the one before, so a busy customer's rows are spread
+    over as many tasks as there are periods.
+    """
+    once = sales.select("sale_id", "first_name", "customer_id", "order_date", "order_subtotal").dropDuplicates(["sale_id"])
+    refunds = once.where("order_subtotal < 0").select("sale_id", "first_name", "customer_id", "order_date", (-F.col("order_subtotal")).alias("refund"))
+    known = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & ~F.col("first_name").eqNullSafe(guest)
+    span = days * DAY_MICROS
+    period = F.floor(F.unix_micros("order_date") / F.lit(span))
+    paid = once.where(known & (F.col("order_subtotal") > 0) & ~F.isnan("order_subtotal")).select(
+        "customer_id", period.alias("_period"), F.struct(F.col("order_date").alias("matched_date"), F.col("sale_id").alias("matched_sale_id"),
+                                                         F.col("order_subtotal").alias("matched_subtotal")).alias("sale"))
+    asked = refunds.where(known).select("sale_id", "customer_id", F.unix_micros("order_date").alias("_at"), "refund",
+                                        F.explode(F.array(period, period - 1)).alias("_period"))
+    before = F.col("_at") - F.unix_micros("sale.matched_date")
+    matches = asked.join(paid, ["customer_id", "_period"]).where(
+        (before > 0) & (before <= span) & (F.col("sale.matched_subtotal") >= F.col("refund"))).groupBy("sale_id").agg(F.max("sale").alias("sale"))
+    return refunds.join(matches, "sale_id", "left").select(
+        "sale_id", "customer_id", "order_date", "refund", "sale.matched_sale_id", "sale.matched_date", "sale.matched_subtotal")
+
+
+def buyer_summaries(sales: DataFrame) -> DataFrame:
+    """A sketch of each UTC day's customers, from which the number of different ones over any days can be estimated."""
+    return sales.where(F.col("order_date").isNotNull()).groupBy(utc_date(F.col("order_date")).alias("sale_date")).agg(
+        F.hll_sketch_agg("customer_id", SKETCH_SIZE).alias("buyers"))
+
+
+SKETCH_SIZE = 14  # 2^14 registers estimate to about 1%
+
+
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    """One sketch per day from several; a customer who is in more than one counts once."""
+    return summaries.groupBy("sale_date").agg(F.hll_union_agg("buyers").alias("buyers"))
+
+
+def distinct_buyers(summaries: DataFrame, days: dict[str, int]) -> DataFrame:
+    """For each day the customers of the days up to it: one column per name in ``days``, with its number of days."""
+    dates = summaries.select("sale_date").distinct()
+    spread = summaries.select("buyers", F.col("sale_date").alias("_day"), F.explode(
+        F.sequence("sale_date", F.date_add("sale_date", max(days.values()) - 1))).alias("sale_date"))
+    age = F.datediff("sale_date", "_day")
+    counts = spread.groupBy("sale_date").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < n, F.col("buyers")))).alias(name) for name, n in days.items()])
+    return dates.join(counts, "sale_date")

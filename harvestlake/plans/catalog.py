@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from harvestlake.functions.labels import parse_pack
 from harvestlake.operators import catalog
 from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_table
@@ -66,3 +68,9 @@ def price_requests_from_files(spark: SparkSession, catalog_path: str, products_p
     products = read_product_list(spark, products_path)
     write_table(catalog.unmatched_products(products, entries), f"{out}/unmatched")
     return catalog.price_requests(catalog.commodity_lookup(products, entries), **params)
+
+
+def catalog_suggestions_job(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Catalogue entries with nearly the name of an ordered or requested product that has no commodity code."""
+    ordered = read_table(spark, data_dir, "order_export").select(parse_pack(F.col("label")).product.alias("product"))
+    return catalog.catalog_suggestions(ordered.unionByName(_products(spark, data_dir).select("product")), _entries(spark, data_dir), max_distance)

@@ -7,9 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlake.functions.labels import parse_pack
 from harvestlake.operators import mail
-from harvestlake.session import run_dir
+from harvestlake.operators.common import bounded_broadcast
+from harvestlake.session import checkpoint_root, new_work_dir, run_dir
 from harvestlake.sinks.files import write_lossless_csv, write_table, write_text_batches
+from harvestlake.sinks.stores import commit_parts, current_parts, read_parts
 from harvestlake.sources.files import read_order_batches
 from harvestlake.sources.mail_archive import read_mail_archive
 from harvestlake.sources.tables import conform, read_table
@@ -133,3 +136,52 @@ def order_mail_items_job(spark: SparkSession, data_dir: str, marker: str = mail.
     write_table(mail.order_mail_item_rejects(messages, marker), f"{out}/rejects")
     log.info("order mail items: rows that are no items are in %s/rejects", out)
     return mail.order_mail_items(messages, marker)
+
+
+def load_messages(spark: SparkSession, messages: DataFrame, store: str, size: int = mail.BATCH_SIZE, batches: int = 10_000,
+                  steps: int | None = None) -> DataFrame:
+    """Load an archive into a message store, each mailbox from its oldest message; return one row per message.
+
+    A step takes the next ``batches`` batches of every mailbox. What it loaded and
+    how far it got are stored together, so a load that was stopped goes on after
+    its last whole step, and a later load takes only what arrived since. ``steps``
+    ends a load early.
+    """
+    checkpoint_root(spark)
+    bounds = messages.groupBy("mailbox").agg(F.min("seq").alias("low"), F.max("seq").alias("high")).checkpoint()
+    while steps is None or steps > 0:
+        progress = read_parts(spark, store, ["progress"])
+        if progress is None:
+            progress = spark.createDataFrame([], "mailbox string, first_seq bigint, loaded_to bigint")
+        ahead = bounds.join(progress, "mailbox", "full").select(
+            "mailbox", F.coalesce("first_seq", "low").alias("first_seq"), F.coalesce("loaded_to", F.col("low") - 1).alias("loaded"),
+            F.greatest("high", "loaded_to").alias("high"))
+        stop = F.expr(f"first_seq + ((loaded + 1 - first_seq) div {int(size)} + {int(batches)}) * {int(size)} - 1")
+        ahead = ahead.withColumn("loaded_to", F.least("high", stop)).checkpoint()
+        if ahead.where("loaded < high").isEmpty():
+            break
+        part = messages.join(bounded_broadcast(ahead.select("mailbox", "loaded", "loaded_to"), stored=True), "mailbox").where(
+            "seq > loaded and seq <= loaded_to")
+        number = sum(name.startswith("step-") for name in current_parts(spark, store))
+        commit_parts(store, mail.copies_by_message(part), F.lit(f"step-{number}"),
+                     progress=ahead.select("mailbox", "first_seq", "loaded_to").coalesce(1))
+        log.info("message store: step %d loaded into %s", number, store)
+        steps = steps and steps - 1
+    loaded = [name for name in current_parts(spark, store) if name.startswith("step-")]
+    parts, progress = read_parts(spark, store, loaded), read_parts(spark, store, ["progress"])
+    if parts is None:  # an empty archive
+        parts, progress = mail.copies_by_message(messages), bounds.select("mailbox", F.col("low").alias("first_seq"))
+    return mail.merged_copies(parts, progress, size)
+
+
+def message_store_job(spark: SparkSession, data_dir: str, store: str | None = None, size: int = mail.BATCH_SIZE,
+                      batches: int = 10_000) -> DataFrame:
+    """The archive as one row per message, labelled by its folders too; a ``store`` is kept and resumed."""
+    return load_messages(spark, _messages(spark, data_dir), store or f"{new_work_dir(spark, 'message_store')}/store", size, batches)
+
+
+def order_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales from the shop's order mails by category and month, with subtotals and a grand total."""
+    orders = read_table(spark, data_dir, "order_export")
+    products = orders.select(parse_pack(F.col("label")).product.alias("product"), "category")
+    return mail.order_sales_report(mail.order_mail_items(_messages(spark, data_dir)), products)

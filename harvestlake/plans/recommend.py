@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestlake.operators import recommend
+from harvestlake.operators import listening, recommend
 from harvestlake.sources.tables import read_table
 
 
@@ -25,3 +25,8 @@ def track_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_recommendations_job(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Top tracks per user from an implicit-feedback ALS model."""
     return recommend.play_recommendations(_plays(spark, data_dir), top_n=top_n)
+
+
+def listening_sessions_job(spark: SparkSession, data_dir: str, gap_minutes: float = listening.GAP_MINUTES) -> DataFrame:
+    """Each user's plays in sessions without a pause of ``gap_minutes``."""
+    return listening.listening_sessions(_plays(spark, data_dir), gap_minutes)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlake.operators import clustering, preview, sales
-from harvestlake.session import checkpoint_root
+from harvestlake.session import checkpoint_root, new_work_dir
+from harvestlake.sinks.stores import commit_parts, read_parts
 from harvestlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -113,3 +114,31 @@ def table_preview_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 def customer_retention_job(spark: SparkSession, data_dir: str, offset_minutes: int = sales.LOCAL_OFFSET_MINUTES) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months, and what they spend."""
     return sales.customer_retention(_sales(spark, data_dir), offset_minutes)
+
+
+def refund_matches_job(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each refund with the sale of at most ``days`` days before that it most likely pays back."""
+    return sales.refund_matches(_sales(spark, data_dir), days)
+
+
+def add_buyer_summaries(spark: SparkSession, new_sales: DataFrame, store: str) -> DataFrame:
+    """Add sales to a store of one summary per day and return all summaries.
+
+    Only the months that the sales date from are read and written. Sales that
+    were added before change nothing.
+    """
+    checkpoint_root(spark)
+    fresh = sales.buyer_summaries(new_sales).checkpoint()
+    month = F.date_format("sale_date", "yyyy-MM")
+    months = [r.month for r in fresh.select(month.alias("month")).distinct().collect()]  # at most one a calendar month
+    stored = read_parts(spark, store, months)
+    if months:
+        commit_parts(store, fresh if stored is None else sales.merged_summaries(fresh.unionByName(stored)), month)
+    summaries = read_parts(spark, store)
+    return fresh if summaries is None else summaries
+
+
+def active_buyers_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """About how many different customers bought in the week and in the month up to each day."""
+    summaries = add_buyer_summaries(spark, _sales(spark, data_dir), store or f"{new_work_dir(spark, 'active_buyers')}/store")
+    return sales.distinct_buyers(summaries, {"buyers_7d": 7, "buyers_30d": 30})
