@@ -142,36 +142,35 @@ def load_messages(spark: SparkSession, messages: DataFrame, store: str, size: in
                   steps: int | None = None) -> DataFrame:
     """Load an archive into a message store, each mailbox from its oldest message; return one row per message.
 
-    A step takes the next ``batches`` batches of every mailbox. What it loaded and
-    how far it got are stored together, so a load that was stopped goes on after
-    its last whole step, and a later load takes only what arrived since. ``steps``
-    ends a load early.
+    A step takes the next ``batches`` batches of every mailbox that hold messages.
+    What it loaded and how far it got are stored together, so a load that was
+    stopped goes on after its last whole step, and a later load takes only what
+    arrived since. ``steps`` ends a load early.
     """
     checkpoint_root(spark)
-    bounds = messages.groupBy("mailbox").agg(F.min("seq").alias("low"), F.max("seq").alias("high")).checkpoint()
-    while steps is None or steps > 0:
-        progress = read_parts(spark, store, ["progress"])
-        if progress is None:
-            progress = spark.createDataFrame([], "mailbox string, first_seq bigint, loaded_to bigint")
-        ahead = bounds.join(progress, "mailbox", "full").select(
-            "mailbox", F.coalesce("first_seq", "low").alias("first_seq"), F.coalesce("loaded_to", F.col("low") - 1).alias("loaded"),
-            F.greatest("high", "loaded_to").alias("high"))
-        stop = F.expr(f"first_seq + ((loaded + 1 - first_seq) div {int(size)} + {int(batches)}) * {int(size)} - 1")
-        ahead = ahead.withColumn("loaded_to", F.least("high", stop)).checkpoint()
-        if ahead.where("loaded < high").isEmpty():
-            break
-        part = messages.join(bounded_broadcast(ahead.select("mailbox", "loaded", "loaded_to"), stored=True), "mailbox").where(
-            "seq > loaded and seq <= loaded_to")
-        number = sum(name.startswith("step-") for name in current_parts(spark, store))
-        commit_parts(store, mail.copies_by_message(part), F.lit(f"step-{number}"),
-                     progress=ahead.select("mailbox", "first_seq", "loaded_to").coalesce(1))
-        log.info("message store: step %d loaded into %s", number, store)
-        steps = steps and steps - 1
+    done = read_parts(spark, store, ["progress"])
+    if done is None:
+        done = spark.createDataFrame([], "mailbox string, first_seq bigint, loaded_to bigint")
+    lowest = messages.groupBy("mailbox").agg(F.min("seq").alias("low")).join(done, "mailbox", "left").select(
+        "mailbox", F.coalesce("first_seq", "low").alias("first_seq"), "loaded_to")
+    ahead = messages.select("mailbox", "seq").join(bounded_broadcast(lowest), "mailbox").where("loaded_to is null or seq > loaded_to")
+    numbered = ahead.groupBy("mailbox", "first_seq", F.expr(f"(seq - first_seq) div {int(size)}").alias("batch")).agg(
+        F.min("seq").alias("begin"), F.max("seq").alias("end"))
+    step = F.expr(f"(row_number() over (partition by mailbox order by batch) - 1) div {int(batches)}")  # one row a batch
+    ranges = numbered.withColumn("step", step).groupBy("mailbox", "first_seq", "step").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("loaded_to")).checkpoint()
+    last = ranges.agg(F.max("step")).first()[0]
+    before = sum(name.startswith("step-") for name in current_parts(spark, store))
+    for i in range(0 if last is None else min(last + 1, steps or last + 1)):
+        part = messages.join(bounded_broadcast(ranges.where(F.col("step") == i), stored=True), "mailbox").where("seq between begin and loaded_to")
+        progress = done.unionByName(ranges.where(F.col("step") <= i).select(done.columns)).groupBy("mailbox").agg(
+            F.min("first_seq").alias("first_seq"), F.max("loaded_to").alias("loaded_to"))
+        commit_parts(store, mail.copies_by_message(part), F.lit(f"step-{before + i}"), progress=progress.coalesce(1))
+        log.info("message store: step %d loaded into %s", before + i, store)
     loaded = [name for name in current_parts(spark, store) if name.startswith("step-")]
-    parts, progress = read_parts(spark, store, loaded), read_parts(spark, store, ["progress"])
-    if parts is None:  # an empty archive
-        parts, progress = mail.copies_by_message(messages), bounds.select("mailbox", F.col("low").alias("first_seq"))
-    return mail.merged_copies(parts, progress, size)
+    if not loaded:  # an empty archive
+        return mail.merged_copies(mail.copies_by_message(messages), lowest.checkpoint(), size)
+    return mail.merged_copies(read_parts(spark, store, loaded), read_parts(spark, store, ["progress"]), size)
 
 
 def message_store_job(spark: SparkSession, data_dir: str, store: str | None = None, size: int = mail.BATCH_SIZE,

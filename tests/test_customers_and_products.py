@@ -186,8 +186,12 @@ def test_message_store_resumes(spark, data_root, folder, scratch):
     expected = message_store_of(messages.collect(), 50)
     assert rows_of(mail_plans.message_store_job(spark, path, size=50)) == expected
     stopped = mail_plans.load_messages(spark, messages, f"{scratch}/store", size=50, batches=3, steps=2)
-    oldest = messages.join(messages.groupBy("mailbox").agg(F.min("seq").alias("low")), "mailbox").where("seq < low + 300").drop("low")
-    assert rows_of(stopped) == message_store_of(oldest.select(messages.columns).collect(), 50)
+    batches = defaultdict(lambda: defaultdict(list))
+    for m in sorted(messages.collect(), key=lambda m: m.seq):
+        own = batches[m.mailbox]
+        own[(m.seq - (next(iter(own.values()))[0].seq if own else m.seq)) // 50].append(m)
+    oldest = [m for own in batches.values() for batch in sorted(own)[:6] for m in own[batch]]
+    assert rows_of(stopped) == message_store_of(oldest, 50)
     for _ in range(2):
         assert rows_of(mail_plans.load_messages(spark, messages, f"{scratch}/store", size=50, batches=100)) == expected
 
