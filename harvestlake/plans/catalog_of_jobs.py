@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestlake.plans import baskets, catalog, demand, mail, prices, recommend, sales, storefront
+from harvestlake.plans import baskets, catalog, demand, mail, price_series, prices, recommend, sales, storefront
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_demand": demand.product_demand_job,
@@ -65,4 +65,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "exchange_quotes": prices.exchange_quotes_job,
     "purchase_plan": prices.purchase_plan_job,
     "order_mail_items": mail.order_mail_items_job,
+    "price_forecast": price_series.price_forecast_job,
+    "price_store_updates": price_series.price_store_updates_job,
+    "order_item_market_prices": price_series.order_item_market_prices_job,
+    "message_store": mail.message_store_job,
+    "order_sales_report": mail.order_sales_report_job,
+    "refund_matches": sales.refund_matches_job,
+    "active_buyers": sales.active_buyers_job,
+    "listening_sessions": recommend.listening_sessions_job,
+    "catalog_suggestions": catalog.catalog_suggestions_job,
 }

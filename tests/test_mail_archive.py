@@ -99,3 +99,19 @@ def test_order_mail_from_archive_numbered_by_arrival(spark, scratch):
                                          size=2, number_by_arrival=True)
     got = sorted((r["subject"], r["seq"], r["batch_id"]) for r in orders.collect())
     assert got == [("Order a at shop.example", 1, 1), ("Order b at shop.example", 2, 0), ("Order c at shop.example", 3, 0)]
+
+
+def test_odd_dates_and_numbers_stay_in_their_row(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/INBOX")
+    dates = ["Fri, 31 Dec 9999 23:59:59 +0000", "Fri, 31 Dec 9999 23:59:59 -1200", "Mon, 01 Jan 1500 00:00:00 +0100", "31 Foo 2019", "Sat, 01 Dec 2018 10:00:00 -0000"]
+    for i, (date, seq) in enumerate([*((d, 7) for d in dates), (dates[-1], "9" * 20), (dates[-1], "\u00b2")]):  # made up for the test
+        raw = eml("s", body_text="x", seq=0).replace(b"Sat, 01 Dec 2018 10:00:00 +0530", date.encode()).replace(b"X-Archive-Seq: 0", f"X-Archive-Seq: {seq}".encode())
+        with open(f"{scratch}/INBOX/{i}.eml", "wb") as f:
+            f.write(raw)
+    rows = {int(r.path[-5]): r for r in read_mail_archive(spark, scratch).collect()}
+    assert len(rows) == 7
+    assert all(rows[i].error for i in (0, 1, 2, 3, 5))
+    assert rows[4].error is None and rows[4].seq == 7 and rows[4].sent_at is not None
+    assert rows[6].error is None and rows[6].seq is None
