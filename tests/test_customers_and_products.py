@@ -14,7 +14,7 @@ from harvestlake.plans import mail as mail_plans
 from harvestlake.plans import recommend as recommend_plans
 from harvestlake.plans import sales as sales_plans
 from harvestlake.plans import streams
-from harvestlake.sources.tables import read_table
+from harvestlake.sources.tables import SCHEMAS, read_table
 from harvestlake.streaming.sales import latest_snapshot
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -210,3 +210,12 @@ def test_silent_series_are_reported_once(spark, sf001, scratch):
         streams.start_silent_series_alerts(spark, f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/checkpoint")
     assert rows_of(spark.read.parquet(f"{scratch}/out")) == sorted(map(norm, expected), key=str)
     assert expected
+
+
+def test_order_numbers_in_subjects(spark):
+    subjects = {"New order 123456 - greencrate.example": 123456, "ORDER#12 greencrate.example": 12, "order #7 greencrate.example": 7,
+                "Order # 5 greencrate.example": None, "greencrate.example": None, f"order {'9' * 20} greencrate.example": None}
+    body = "<table><tr><td>Onion</td><td>2</td><td>30.5</td></tr></table>"
+    rows = [("INBOX", i, str(i), subject, None, None, body, []) for i, subject in enumerate(subjects)]
+    found = mail.order_mail_items(spark.createDataFrame(rows, SCHEMAS["mail_messages"])).collect()
+    assert {int(r.message_id): r.order_number for r in found} == dict(enumerate(subjects.values()))
