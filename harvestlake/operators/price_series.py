@@ -31,6 +31,31 @@ def priced_records(captures: DataFrame) -> DataFrame:
     return current_records(captures).where(F.col("modal_price").isNotNull() & ~F.isnan("modal_price"))
 
 
+def price_unit_errors(captures: DataFrame, days: int = 30) -> DataFrame:
+    """Prices that were entered per kg instead of per quintal (100 kg), with the corrected price.
+
+    A record's ``usual_price`` is the median of the series' other records at most
+    ``days`` days from it. It is reported if a hundred times its price lies between
+    half and twice that. Records without others nearby are never reported, and wrong
+    ones count in the medians of others like any record.
+
+    A series has one record a day, so a window holds at most ``2 * days + 1`` of them.
+    """
+    day = F.datediff("price_date", F.lit("1970-01-01"))
+    nearby = Window.partitionBy(*SERIES_KEY).orderBy(day).rangeBetween(-days, days)
+    near = F.collect_list(F.struct("modal_price", "price_date")).over(nearby)
+    others = F.array_sort(F.filter("near", lambda r: r["price_date"] != F.col("price_date")))["modal_price"]
+    n = F.size("others")
+    middle = (F.get("others", F.floor((n - 1) / 2).cast("int")) + F.get("others", F.floor(n / 2).cast("int"))) / 2
+    corrected = F.col("modal_price") * 100
+    return (
+        priced_records(captures).withColumn("near", near).withColumn("others", others)
+        .withColumns({"usual_price": F.when(n > 0, middle), "corrected_price": corrected})
+        .where(F.col("corrected_price").between(F.col("usual_price") / 2, F.col("usual_price") * 2))
+        .select("record_id", *PRICE_KEY, "modal_price", "usual_price", "corrected_price")
+    )
+
+
 #: A price counts half as much for a forecast as one so many days later.
 HALF_LIFE_DAYS = 1.0
 #: Prices that differ from the series' middle price by more than this factor are taken for errors, such as prices per kg.

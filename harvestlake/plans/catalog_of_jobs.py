@@ -74,4 +74,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "active_buyers": sales.active_buyers_job,
     "listening_sessions": recommend.listening_sessions_job,
     "catalog_suggestions": catalog.catalog_suggestions_job,
+    "price_unit_errors": price_series.price_unit_errors_job,
+    "storefront_orders": storefront.storefront_orders_job,
 }

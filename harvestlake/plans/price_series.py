@@ -27,6 +27,11 @@ def price_forecast_job(spark: SparkSession, data_dir: str, as_of: str | None = N
     return price_series.price_forecast(_captures(spark, data_dir), as_of and dt.date.fromisoformat(as_of), horizon)
 
 
+def price_unit_errors_job(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Market prices entered per kg instead of per quintal, with the corrected price."""
+    return price_series.price_unit_errors(_captures(spark, data_dir), days)
+
+
 def load_price_captures(spark: SparkSession, captures: DataFrame, store: str) -> DataFrame:
     """Bring a price store up to date with all capture days that it doesn't hold yet; return its report of all days.
 

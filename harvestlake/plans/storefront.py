@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvestlake.operators.storefront import storefront_orders
 from harvestlake.session import run_dir
 from harvestlake.sinks.files import write_table
 from harvestlake.sources.storefront import read_storefront_csv, storefront_columns
@@ -21,3 +22,8 @@ def storefront_export_load_job(spark: SparkSession, data_dir: str, csv_path: str
     out = run_dir(spark, "storefront_export", out_dir)
     write_table(storefront_columns(export), f"{out}/table")
     return spark.read.parquet(f"{out}/table")
+
+
+def storefront_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web store's orders, one a row, with their items and the fields on which their lines disagree."""
+    return storefront_orders(read_table(spark, data_dir, "storefront_export"))

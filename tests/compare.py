@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "sales_export", "order_export", "foods", "basket_terms", "price_pages", "commodity_lines",
     "price_products", "mail_messages", "play_log", "storefront_export",
+    "price_store_export",
 ]
 
 
