@@ -8,6 +8,10 @@ written to ``output`` in the given format; ``output`` must not exist yet. Each
 ``--option name=value`` is passed to the job's parameter of that name; numbers,
 booleans and tuples are written as in Python.
 
+    python -m harvestlake import_csv <exports> <data_dir>/order_export.parquet --option table=order_export
+
+Import jobs turn exported files into the tables that the other jobs read.
+
     python -m harvestlake <stream> <inbox> <output> --option checkpoint=/chk/spend
         [--option every="5 minutes"]
 
@@ -22,7 +26,7 @@ import ast
 
 from pyspark.sql import SparkSession
 
-from harvestlake.plans.catalog_of_jobs import JOBS
+from harvestlake.plans.catalog_of_jobs import FILE_JOBS, JOBS
 from harvestlake.plans.streams import STREAMS
 from harvestlake.session import build_session
 
@@ -42,8 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="harvestlake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS | STREAMS))
-    parser.add_argument("data_dir", help="folder of the tables, or the inbox of a stream")
+    parser.add_argument("job", choices=sorted(JOBS | FILE_JOBS | STREAMS))
+    parser.add_argument("data_dir", help="folder of the tables, exported files, or the inbox of a stream")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=0, help="also print this many result rows")
@@ -58,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in STREAMS:
         STREAMS[args.job](spark, args.data_dir, args.output, **options).awaitTermination()
     else:
-        result = JOBS[args.job](spark, args.data_dir, **options)
+        result = (JOBS | FILE_JOBS)[args.job](spark, args.data_dir, **options)
         result.write.mode("errorifexists").format(args.format).save(args.output)
         if args.show:
             spark.read.format(args.format).load(args.output).show(args.show, truncate=False)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestlake.plans import baskets, catalog, demand, mail, price_series, prices, recommend, sales, storefront
+from harvestlake.plans import baskets, catalog, demand, imports, mail, price_series, prices, recommend, sales, sales_files, storefront
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_demand": demand.product_demand_job,
@@ -77,3 +77,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_unit_errors": price_series.price_unit_errors_job,
     "storefront_orders": storefront.storefront_orders_job,
 }
+
+# Jobs that read exported files: a folder or file takes the place of the data folder.
+FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
+    "import_csv": imports.import_csv_job,
+    "import_saved_pages": imports.import_saved_pages_job,
+    "import_mail_archive": imports.import_mail_archive_job,
+    "import_mailboxes": imports.import_mailboxes_job,
+    "sales_file_load": sales_files.load_sales_files,
+}
