@@ -169,6 +169,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([scaled, np.zeros((1, vectors.shape[1]))]).astype("float32")
 
 
+def _in_range(vectors: np.ndarray) -> np.ndarray:
+    """The vectors times powers of two, which change no cosine, so that products neither overflow nor vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(-1, keepdims=True))[1])
+
+
 def nearest(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = SEARCH_BEAM) -> DataFrame:
     """The ``k`` nearest vectors found for every query, by cosine: (query_id, rank from 1, vec_id, score).
 
@@ -203,7 +208,7 @@ def _search_shard(shard: dict, asked: np.ndarray, wanted: np.ndarray, k: int, be
         out = []
         for name, row, nodes in zip(names, rows, found):
             nodes = nodes[nodes < len(vectors)][:4 * k]
-            near = vectors[nodes]
+            near, row = _in_range(vectors[nodes]), _in_range(row)
             width = min(len(row), shard["width"])
             scores = near[:, :width] @ row[:width] / (np.linalg.norm(near, axis=1) * np.linalg.norm(row))
             # A node's least k + 1 ids are enough, as one may be the query itself.

@@ -20,18 +20,18 @@ Queries = tuple[np.ndarray, np.ndarray]  # ids and one row for each vector
 
 
 def usable_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """(vec_id, vector) of all rows whose vector is neither null nor empty and holds only finite numbers."""
+    """(vec_id, vector) of all rows whose vector isn't null and holds only finite numbers."""
     values = df[vector].cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return df.select(df[vec_id].cast("bigint").alias("vec_id"), values.alias("vector")).where(
-        F.col("vec_id").isNotNull() & (F.size(values) > 0) & finite)
+        F.col("vec_id").isNotNull() & finite)
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A list column as a matrix; shorter vectors are filled up with zeros."""
+    """A list column as a matrix of at least one column; shorter vectors are filled up with zeros."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     lengths = np.diff(vectors.offsets.to_numpy())
-    flat, width = vectors.flatten().to_numpy(zero_copy_only=False), int(lengths.max(initial=0))
+    flat, width = vectors.flatten().to_numpy(zero_copy_only=False), int(lengths.max(initial=1))
     if (lengths == width).all():
         return flat.reshape(len(lengths), width)
     out = np.zeros((len(lengths), width))
