@@ -29,7 +29,6 @@ from harvestlake.session import checkpoint_root
 #: At most about so many labelled rows are learned from, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 TOXIC_FROM = 0.7
-LEXICON_ENTRIES = 50_000
 _PRIOR = 4.0  # texts that an entry is credited with at the usual rate, so that rare entries weigh little
 _STRONG = 1.0  # log-odds from which an entry counts as a hit
 _NEAR = 5  # words between a hit and a second-person word
@@ -196,10 +195,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
 
     entries = sample.select("text", "toxic").mapInArrow(count, "entry string, toxic bigint, other bigint")
     entries = entries.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    # Entries more frequent in toxic texts; the strongest, should a language have very many.
+    # Entries more frequent in toxic texts; the bounded sample bounds them too.
     telling = entries.where((F.col("toxic") >= 2) & (F.col("toxic") * texts[1] > 2 * F.col("other") * texts[0]))
-    rows = telling.orderBy(F.desc(F.col("toxic") / (F.col("other") + 1)), "entry").limit(LEXICON_ENTRIES).collect()
-    known = {r["entry"]: (r["toxic"], r["other"]) for r in rows}
+    known = {r["entry"]: (r["toxic"], r["other"]) for r in telling.collect()}
 
     learned = _with_features(sample, known, texts, "text", "toxic").select(
         F.col("_features").alias("features"), F.col("toxic").cast("double").alias("label"),
