@@ -1,6 +1,7 @@
 """Decoding raw message files into rows."""
 
 import os
+from email.headerregistry import HeaderRegistry
 from email.message import EmailMessage
 
 from harvestlake.sources.mail_archive import decode_message, read_mail_archive
@@ -115,3 +116,15 @@ def test_odd_dates_and_numbers_stay_in_their_row(spark, scratch):
     assert all(rows[i].error for i in (0, 1, 2, 3, 5))
     assert rows[4].error is None and rows[4].seq == 7 and rows[4].sent_at is not None
     assert rows[6].error is None and rows[6].seq is None
+
+
+def test_repeated_headers_are_parsed_once(monkeypatch):
+    parsed = []
+    parse = HeaderRegistry.__call__
+    monkeypatch.setattr(HeaderRegistry, "__call__", lambda self, name, value: parsed.append(name) or parse(self, name, value))
+    rows = [decode_message(eml("Order", "<p>hi</p>", "hi", seq=i)) for i in range(20)]
+    assert [r["seq"] for r in rows] == list(range(20)) and {r["body"] for r in rows} == {"<p>hi</p>\n"}
+    parsed.clear()
+    again = [decode_message(eml("Order", "<p>hi</p>", "hi", seq=i).replace(b"Content-Type", b"content-type")) for i in range(20)]
+    # Making the messages parses their headers too, so only those of the decoded ones, which are in small letters, are counted.
+    assert again == rows and parsed.count("content-type") <= 3 * 20
