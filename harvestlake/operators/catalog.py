@@ -146,22 +146,25 @@ def catalog_suggestions(products: DataFrame, entries: DataFrame, max_distance: i
 
     An entry's name is cut into one piece more than there may be edits, so one of
     them is in the product unchanged and at most so many characters away from its
-    place. Products and entries therefore meet by pieces, and only pairs that
-    share one are compared. ``products`` has a column ``product``.
+    place. Products and names therefore meet by pieces, and only pairs that share
+    one are compared. Each text is compared once, however many entries have it as
+    their name. ``products`` has a column ``product``.
     """
     named = products.select(trim_ws(F.col("product")).alias("product")).where("product <> ''").distinct()
     resolved = bounded_broadcast(resolved_catalog(entries).select("lookup_key"))
     searched = named.withColumn("lookup_key", first_word(F.col("product"))).join(resolved, "lookup_key", "left_anti").select(
         "product", F.lower("product").alias("lower"))
-    k, usable = max_distance, usable_entries(entries).withColumn("lower_name", F.lower("name"))
-    indexed = usable.select("line_no", "name", "code", "lower_name", F.explode(_pieces(F.col("lower_name"), k + 1)).alias("key")).select("*", "key.*").drop("key")
+    searched = bounded_broadcast(searched)  # stored, so that the products are read once
+    k, usable = max_distance, usable_entries(entries).select("line_no", "name", "code", F.lower("name").alias("lower_name")).distinct()
+    indexed = usable.select("lower_name").distinct().select("lower_name", F.explode(_pieces(F.col("lower_name"), k + 1)).alias("key")).select("lower_name", "key.*")
     sizes = F.filter(F.transform(F.sequence(F.lit(-k), F.lit(k)), lambda d: F.length("lower") + d), lambda n: n >= 0)
     cut = lambda n, i: F.floor(n * i / (k + 1)).cast("int")
-    keys = searched.select("product", "lower", F.explode(sizes).alias("size")).select(
+    keys = searched.select("lower").distinct().select("lower", F.explode(sizes).alias("size")).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("piece")).select("*", F.explode(F.sequence(F.lit(-k), F.lit(k))).alias("shift"))
     begin, width = cut(F.col("size"), F.col("piece")) + F.col("shift"), cut(F.col("size"), F.col("piece") + 1) - cut(F.col("size"), F.col("piece"))
     keys = keys.where((begin >= 0) & (begin + width <= F.length("lower"))).select(
-        "product", "lower", "size", "piece", F.substring("lower", begin + 1, width).alias("text")).distinct()
-    distance = F.levenshtein("lower", "lower_name")
-    return keys.join(indexed, ["size", "piece", "text"]).select("product", "line_no", "name", "code", distance.alias("distance")).where(
+        "lower", "size", "piece", F.substring("lower", begin + 1, width).alias("text")).distinct()
+    near = keys.join(indexed, ["size", "piece", "text"]).select("lower", "lower_name", F.levenshtein("lower", "lower_name").alias("distance")).where(
         F.col("distance") <= k).distinct()
+    found = bounded_broadcast(near.join(searched, "lower"))
+    return usable.join(found, "lower_name").select("product", "line_no", "name", "code", "distance")

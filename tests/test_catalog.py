@@ -1,5 +1,7 @@
 """Catalogue parsing and product lookup on a hand-made catalogue."""
 
+from pyspark.sql import functions as F
+
 from harvestlake.operators import catalog
 
 LINES = ["Commodity=Value", "Onion=1", "Coconut=2", "Bottle gourd=3", "Coconut=4", "Mint(Leaves)=5",
@@ -52,3 +54,18 @@ def test_request_urls(spark):
     )
     custom = catalog.price_requests(catalog.commodity_lookup(products, entries), state="TN", date_to="2020-01-05")
     assert "Tx_State=TN" in custom.first()["url"] and "To_Date=05-Jan-2020" in custom.first()["url"]
+
+
+def test_suggestions_compare_a_repeated_name_once(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def distance(a, b):
+        compared.add(1)
+        return 1
+
+    monkeypatch.setattr(catalog.F, "levenshtein", lambda a, b: F.udf(distance, "int")(a, b))
+    entries = spark.createDataFrame([(i, "Onion", 7) for i in range(200)], "line_no bigint, name string, code int")
+    products = spark.createDataFrame([("Onions",), ("Onions",), ("onions",)], "product string")
+    rows = catalog.catalog_suggestions(products, entries).collect()
+    assert sorted((r.product, r.line_no) for r in rows) == sorted((p, i) for p in ("Onions", "onions") for i in range(200))
+    assert compared.value < 50
