price_unit_errors: shuffle only the columns that the check needs

Symptom: Finding prices per kg shuffled 42 MB for 512,500 captures of 12 MB, and sorted a window of structs many times for each record.
Evidence: The first shuffle carried the capture time and record id twice and all three prices; the second carried each price and date twice, since Spark adds computed window arguments as columns. The window's stage took most of the CPU time.
Fix: Captures keep only the needed columns, each once; the window runs over plain columns; medians are taken only for records whose hundredfold price isn't above twice the highest price nearby.
Effect: at 1 GB of input CPU 870 -> 324 s, shuffle 0.53 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 4668 -> 1114 s, shuffle 3.25 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.51 GB, longest task 276 -> 61 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1041 -> 324 s, shuffle 0.53 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 90 -> 12 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -22,13 +22,16 @@ _PRICES = ["min_price", "max_price", "modal_price"]
 def current_records(captures: DataFrame) -> DataFrame:
     """The record captured last for each series and price date, ties to the higher record id; undated ones are left out."""
     values = [c for c in captures.columns if c not in PRICE_KEY]
-    latest = F.max_by(F.struct(*values), F.struct("captured_at", "record_id"))
-    return captures.where(F.col("price_date").isNotNull()).groupBy(*PRICE_KEY).agg(latest.alias("r")).select(*PRICE_KEY, "r.*")
+    order = ["captured_at", "record_id"]
+    latest = F.max(F.struct(*order, *[c for c in values if c not in order]))
+    return captures.where(F.col("price_date").isNotNull()).groupBy(*PRICE_KEY).agg(latest.alias("r")).select(
+        *PRICE_KEY, *[f"r.{c}" for c in values])
 
 
 def priced_records(captures: DataFrame) -> DataFrame:
-    """The current records that have a modal price."""
-    return current_records(captures).where(F.col("modal_price").isNotNull() & ~F.isnan("modal_price"))
+    """The current records that have a modal price, with their record id, capture time and that price."""
+    needed = captures.select("record_id", *PRICE_KEY, "modal_price", "captured_at")
+    return current_records(needed).where(F.col("modal_price").isNotNull() & ~F.isnan("modal_price"))
 
 
 def price_unit_errors(captures: DataFrame, days: int = 30) -> DataFrame:
@@ -41,16 +44,18 @@ def price_unit_errors(captures: DataFrame, days: int = 30) -> DataFrame:
 
     A series has one record a day, so a window holds at most ``2 * days + 1`` of them.
     """
-    day = F.datediff("price_date", F.lit("1970-01-01"))
-    nearby = Window.partitionBy(*SERIES_KEY).orderBy(day).rangeBetween(-days, days)
-    near = F.collect_list(F.struct("modal_price", "price_date")).over(nearby)
-    others = F.array_sort(F.filter("near", lambda r: r["price_date"] != F.col("price_date")))["modal_price"]
+    # The window takes plain columns only: Spark would shuffle computed ones as further columns.
+    near = F.expr(f"collect_list(modal_price) OVER (PARTITION BY {', '.join(SERIES_KEY)} ORDER BY price_date "
+                  f"RANGE BETWEEN {days} PRECEDING AND {days} FOLLOWING)")
+    prices, own = F.sort_array("near"), F.array_position(F.sort_array("near"), F.col("modal_price"))
+    others = F.concat(F.slice(prices, 1, own - 1), F.slice(prices, own + 1, F.size(prices)))
     n = F.size("others")
     middle = (F.get("others", F.floor((n - 1) / 2).cast("int")) + F.get("others", F.floor(n / 2).cast("int"))) / 2
     corrected = F.col("modal_price") * 100
     return (
-        priced_records(captures).withColumn("near", near).withColumn("others", others)
-        .withColumns({"usual_price": F.when(n > 0, middle), "corrected_price": corrected})
+        priced_records(captures).withColumn("near", near)
+        .where(corrected <= F.array_max("near") * 2)  # no median is higher than that; most records need none
+        .withColumn("others", others).withColumns({"usual_price": F.when(n > 0, middle), "corrected_price": corrected})
         .where(F.col("corrected_price").between(F.col("usual_price") / 2, F.col("usual_price") * 2))
         .select("record_id", *PRICE_KEY, "modal_price", "usual_price", "corrected_price")
     )

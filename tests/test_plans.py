@@ -2,7 +2,7 @@
 
 import pytest
 
-from harvestlake.plans import baskets, catalog, demand, mail, prices, sales
+from harvestlake.plans import baskets, catalog, demand, mail, price_series, prices, sales
 
 
 def plan_text(df) -> str:
@@ -44,3 +44,9 @@ def test_basket_lookup_needs_no_shuffle(spark, sf0001):
 def test_line_blocks_shuffle_pages_once(spark, sf0001):
     text = plan_text(prices.line_block_records_job(spark, sf0001))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_unit_errors_shuffle_only_needed_columns(spark, sf0001):
+    text = plan_text(price_series.price_unit_errors_job(spark, sf0001))
+    assert "min_price" not in text and "struct(modal_price" not in text
+    assert text.count("Exchange hashpartitioning") == 2
