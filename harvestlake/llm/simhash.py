op8_simhash: split texts into words as bytes

Symptom: Finding near duplicates took 403 CPU seconds per GB of texts, 364 of them in Python.
Evidence: Over 10,000 texts, lowering letters and splitting words took 6.1 of the 10.6 seconds that their fingerprints took: str.translate goes through a text character by character if it isn't all ASCII.
Fix: Texts are lowered and split as UTF-8 bytes, which change ASCII letters and split at ASCII spaces only, just as before; the hash function takes the bytes as they are.
Effect: at 0.6 GB of input CPU 548 -> 410 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 3243 -> 1414 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 75 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 320 -> 343 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -39,8 +39,6 @@ MOST_BITS = 2
 PIVOTS = 16
 BUCKET_PAIRS = 16  # buckets with more fingerprints are linked through their neighbourhoods
 _SLICE_WORDS = 1 << 16
-_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
-_SPACES = str.maketrans({chr(c): " " for c in range(9, 14)})
 
 
 def fingerprint_of(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -49,7 +47,7 @@ def fingerprint_of(text: str | None, words: int = SHINGLE_WORDS) -> int:
     A bit is set if it is set in more than half of the shingles' hashes (XXH64,
     seed 42). Shorter texts are one shingle; a text without words has 0.
     """
-    found = [w for w in (text or "").translate(_LOWER).translate(_SPACES).split(" ") if w]
+    found = (text or "").encode().lower().split()  # bytes know only ASCII letters and spaces
     total = max(len(found) - words + 1, 1 if found else 0)
     if not total:
         return 0
@@ -57,7 +55,7 @@ def fingerprint_of(text: str | None, words: int = SHINGLE_WORDS) -> int:
     for start in range(0, total, _SLICE_WORDS):
         stop = min(total, start + _SLICE_WORDS)
         part = found[start:stop + words - 1]
-        shingles = map(" ".join, zip(*(part[i:] for i in range(words)))) if len(part) >= words else [" ".join(part)]
+        shingles = map(b" ".join, zip(*(part[i:] for i in range(words)))) if len(part) >= words else [b" ".join(part)]
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(42)), "uint64", stop - start)
         ones += np.unpackbits(hashes.view("uint8").reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype="int64")
     return int(np.packbits(2 * ones > total, bitorder="little").view("int64")[0])

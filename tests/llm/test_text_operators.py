@@ -140,6 +140,14 @@ def test_fingerprints_equal_their_definition():
     assert fingerprint_of(None) == 0
 
 
+def test_only_ascii_letters_and_spaces_count_for_words():
+    same = fingerprint_of("one two three É four")
+    assert fingerprint_of("\x0bONE\ttwo\f\r\n Three É  FOUR\n") == same != fingerprint_of("one two three é four")
+    # Made-up texts: separators and spaces beyond ASCII, and control characters, belong to a word.
+    for text in ["a\x1cb c d e", "a\xa0b c d e", "a\u2003b c d e", "a\x85b c d e", "a\x00b c d e", "İ ẞ K Å ſ"]:
+        assert fingerprint_of(text) % (1 << 64) == direct_fingerprint(text) != fingerprint_of("a b c d e") % (1 << 64)
+
+
 def classes(pairs, nodes):
     """Least member of each node's component, by plain union-find."""
     parent = {n: n for n in nodes}
